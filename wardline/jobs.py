@@ -26,7 +26,7 @@ from wardline.plans.layers import Refresh
 from wardline.plans.merge import MergeStore, merge_changes
 from wardline.sources.documents import documents_replace, rows_to_documents
 from wardline.sources.layout import Layout
-from wardline.sources.tables import read_admission_extract, read_envelope, read_run_log, table_path
+from wardline.sources.tables import read_admission_extract, read_envelope, read_run_log
 from wardline.streaming.upsert import hospital_counts, run_upsert_stream
 from wardline.streaming.volume import hourly_volume, run_hourly_volume_stream
 
@@ -135,21 +135,23 @@ def restore_run(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFA
 def silver_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the envelope into a current table of live documents."""
     layout = Layout.fresh(spark, "upsert-stream")
-    state, _ = run_upsert_stream(spark, table_path(tables_dir, "patient_docs"), layout.root)
+    state, _ = run_upsert_stream(spark, tables_dir, layout.root, file_glob="patient_docs.parquet")
     return state.current()
 
 
 def hospital_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the envelope into per-hospital counts over current live documents."""
     layout = Layout.fresh(spark, "counts-stream")
-    _, counts = run_upsert_stream(spark, table_path(tables_dir, "patient_docs"), layout.root, with_counts=True)
+    _, counts = run_upsert_stream(
+        spark, tables_dir, layout.root, with_counts=True, file_glob="patient_docs.parquet"
+    )
     return hospital_counts(counts)
 
 
 def hourly_sync_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the envelope into changes, deletes and documents per UTC hour."""
     layout = Layout.fresh(spark, "hourly-stream")
-    run_hourly_volume_stream(spark, table_path(tables_dir, "patient_docs"), layout.root)
+    run_hourly_volume_stream(spark, tables_dir, layout.root, file_glob="patient_docs.parquet")
     return hourly_volume(spark, layout.root)
 
 

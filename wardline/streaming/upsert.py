@@ -35,12 +35,16 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def envelope_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Reads Parquet envelope files under ``path`` as a stream."""
+def envelope_stream(
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Reads the Parquet envelope files in ``folder`` (those matching ``file_glob``) as a stream."""
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def latest_versions(stream: DataFrame) -> DataFrame:
@@ -122,12 +126,22 @@ class UpsertSink:
     """
 
     state: MergeStore
+    staging: str
     counts: CountsStore | None = None
 
+    def stage(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Writes the batch's changed documents once; later steps read them back.
+
+        The stateful step then runs once per batch, and a replay of the batch
+        replaces its own staging folder.
+        """
+        path = f"{self.staging}/batch_id={batch_id}"
+        batch.select("_id", "data", "_deleted", "_synced_at").write.mode("overwrite").parquet(path)
+        return self.state.spark.read.parquet(path)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        # The batch feeds several writes; keep it so the stateful step runs once.
-        changed = batch.select("_id", "data", "_deleted", "_synced_at").persist()
+        changed = self.stage(batch, batch_id)
         before = self.state.current(before=version)
         upserts = silver_with_id(changed)
         if self.counts is not None:
@@ -142,17 +156,17 @@ class UpsertSink:
             self.counts.commit(totals, version)
         kept = before.join(changed.select("_id"), on="_id", how="left_anti")
         self.state.commit(kept.unionByName(upserts), None, version)
-        changed.unpersist()
 
 
 def run_upsert_stream(
     spark: SparkSession,
-    source_path: str,
+    source_folder: str,
     work_path: str,
     with_counts: bool = False,
+    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> tuple[MergeStore, CountsStore | None]:
-    """Runs the upsert stream over everything available under ``source_path`` and stops.
+    """Runs the upsert stream over everything available in ``source_folder`` and stops.
 
     Progress and state live in ``<work_path>/checkpoint``; running again after a
     stop resumes from there.
@@ -160,9 +174,9 @@ def run_upsert_stream(
     state = MergeStore(spark, f"{work_path}/current")
     counts = CountsStore(spark, f"{work_path}/hospital_counts") if with_counts else None
     query = (
-        latest_versions(envelope_stream(spark, source_path, max_files_per_trigger))
+        latest_versions(envelope_stream(spark, source_folder, file_glob, max_files_per_trigger))
         .writeStream.outputMode("update")
-        .foreachBatch(UpsertSink(state, counts))
+        .foreachBatch(UpsertSink(state, f"{work_path}/staging", counts))
         .option("checkpointLocation", f"{work_path}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -48,10 +48,14 @@ def _document_increments(batch: DataFrame, batch_id: int, path: str) -> None:
 
 
 def run_hourly_volume_stream(
-    spark: SparkSession, source_path: str, work_path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_folder: str,
+    work_path: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    """Processes everything available under ``source_path`` and stops; state lives under ``work_path``."""
-    stream = envelope_stream(spark, source_path, max_files_per_trigger).select(
+    """Processes everything available in ``source_folder`` and stops; state lives under ``work_path``."""
+    stream = envelope_stream(spark, source_folder, file_glob, max_files_per_trigger).select(
         utc_hour_start(F.col("_synced_at")).alias("window_start"), "_id", "_deleted"
     )
     changes_path = f"{work_path}/hourly_changes"
