@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import strict_date
+from wardline.sources.layout import workspace_root
 
 
 def admission_anomalies(silver: DataFrame, z_threshold: float = 3.0, key: str = "hospital_name") -> DataFrame:
@@ -14,23 +15,24 @@ def admission_anomalies(silver: DataFrame, z_threshold: float = 3.0, key: str =
     Counts per (hospital, day) come from a partial aggregation; the mean and
     population deviation then run as a window over that daily grain, whose
     size per hospital is bounded by the calendar, not by the row count.
-    Rows without a valid yyyy-MM-dd admission date are ignored; a hospital with
-    zero deviation yields nothing.
+    Rows without a valid yyyy-MM-dd admission date form a NULL day that the
+    statistics skip and the output drops; a hospital with zero deviation
+    yields nothing. Filtering only after the window keeps the JSON parse of a
+    lazily derived silver frame from being evaluated twice.
     """
-    days = silver.select(key, strict_date(F.col("admission_date")).alias("admission_day")).where(
-        F.col("admission_day").isNotNull()
-    )
-    daily = days.groupBy(key, "admission_day").agg(F.count(F.lit(1)).alias("patient_count"))
+    day = strict_date(F.col("admission_date"))
+    daily = silver.groupBy(key, day.alias("admission_day")).agg(F.count(F.lit(1)).alias("patient_count"))
+    valid_count = F.when(F.col("admission_day").isNotNull(), F.col("patient_count"))
     per_key = Window.partitionBy(key)
-    mean = F.avg("patient_count").over(per_key)
-    sd = F.stddev_pop("patient_count").over(per_key)
+    mean = F.avg(valid_count).over(per_key)
+    sd = F.stddev_pop(valid_count).over(per_key)
     scored = daily.select(
         key,
         "admission_day",
         "patient_count",
         F.when(sd > 0, (F.col("patient_count") - mean) / sd).alias("z_score"),
     )
-    return scored.where(F.abs(F.col("z_score")) > z_threshold)
+    return scored.where(F.col("admission_day").isNotNull() & (F.abs(F.col("z_score")) > z_threshold))
 
 
 def admission_trend(silver: DataFrame, key: str = "hospital_name") -> DataFrame:
@@ -39,18 +41,17 @@ def admission_trend(silver: DataFrame, key: str = "hospital_name") -> DataFrame:
     Months run from the hospital's first to its last month with admissions,
     empty months counting 0. With x = 0..m-1 the sums over x are closed forms
     and the sums over counts are plain aggregates, so the fit is a single
-    partial aggregation per hospital with no calendar to generate.
+    partial aggregation per hospital with no calendar to generate. Rows
+    without a valid date are skipped by the aggregates themselves.
     """
     day = strict_date(F.col("admission_date"))
-    months = silver.select(key, (F.year(day) * 12 + F.month(day) - 1).cast("bigint").alias("mi")).where(
-        F.col("mi").isNotNull()
-    )
-    agg = months.groupBy(key).agg(
-        F.min("mi").alias("first"),
-        F.max("mi").alias("last"),
-        F.count(F.lit(1)).cast("double").alias("sy"),
-        F.sum("mi").alias("smi"),
-    )
+    mi = (F.year(day) * 12 + F.month(day) - 1).cast("bigint")
+    agg = silver.groupBy(key).agg(
+        F.min(mi).alias("first"),
+        F.max(mi).alias("last"),
+        F.count(mi).cast("double").alias("sy"),
+        F.sum(mi).alias("smi"),
+    ).where(F.col("first").isNotNull())
     m = (F.col("last") - F.col("first") + 1).cast("double")
     sx = m * (m - 1) / 2
     sxx = (m - 1) * m * (2 * m - 1) / 6
@@ -103,8 +104,13 @@ def bill_training_rows(silver: DataFrame) -> DataFrame:
     admit = strict_date(F.col("admission_date"))
     discharge = strict_date(F.col("discharge_date"))
     stay = F.datediff(discharge, admit)
+    # Feature names cannot be empty, so NULL and '' categories get names of their own.
+    categories = [
+        F.when(F.col(c).isNull(), "(null)").when(F.col(c) == "", "(empty)").otherwise(F.col(c)).alias(c)
+        for c in BILL_FEATURES_CATEGORICAL
+    ]
     return silver.select(
-        *BILL_FEATURES_CATEGORICAL,
+        *categories,
         F.col("age").cast("double").alias("age"),
         F.when((stay >= 0) & (stay <= 365), stay).otherwise(F.lit(-1)).cast("double").alias("stay_days"),
         F.col("bill_amount").cast("double").alias("label"),
@@ -124,9 +130,12 @@ def bill_prediction_model(silver: DataFrame, test_share: float = 0.2, seed: int
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
+    workspace_root(silver.sparkSession)
     rows = bill_training_rows(silver)
     bucket = F.abs(F.xxhash64(*rows.columns, F.lit(seed))) % 1000
-    rows = rows.withColumn("_holdout", bucket < int(test_share * 1000))
+    # Fitting and scoring read the rows several times: materialise them once in
+    # the checkpoint directory instead of parsing the documents on every pass.
+    rows = rows.withColumn("_holdout", bucket < int(test_share * 1000)).checkpoint(eager=True)
     train = rows.where(~F.col("_holdout"))
     test = rows.where(F.col("_holdout"))
 
