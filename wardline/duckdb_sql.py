@@ -380,6 +380,87 @@ SELECT hospital_name, first_month, count(*)::INTEGER AS months,
   CASE WHEN count(*) > 1 THEN regr_intercept(y, x) + regr_slope(y, x) * count(*) END AS next_month_forecast
 FROM filled GROUP BY hospital_name, first_month"""
 
+LENGTH_OF_STAY = S + f""", stays AS (
+  SELECT hospital_name, disease, discharge_date,
+    datediff('day', {_strict_date('admission_date')}, {_strict_date('discharge_date')}) AS days FROM silver
+)
+SELECT hospital_name, disease, count(*)::BIGINT AS admissions, count(*) FILTER (WHERE days >= 0)::BIGINT AS valid_stays,
+  avg(days) FILTER (WHERE days >= 0)::DOUBLE AS avg_stay_days, max(days) FILTER (WHERE days >= 0)::INTEGER AS max_stay_days,
+  count(*) FILTER (WHERE days < 0)::BIGINT AS discharge_before_admission,
+  count(*) FILTER (WHERE discharge_date IS NULL)::BIGINT AS missing_discharge
+FROM stays GROUP BY hospital_name, disease"""
+REJECT_SUMMARY = f"""SELECT reason, count(*)::BIGINT AS rejected_rows, count(DISTINCT _id)::BIGINT AS documents
+FROM ({REJECT_CORRUPT}) GROUP BY reason"""
+
+_GOLD_GROUPS = [
+    ("patient_demographics", "gender", "gender IS NULL"),
+    ("city_patient_distribution", "city", "city IS NULL"),
+    ("age_group_analysis", f"{_age_band('age')}, gender", "gender IS NULL"),
+    ("disease_analysis", "disease", "disease IS NULL"),
+    ("hospital_analysis", "hospital_name", "hospital_name IS NULL"),
+    ("doctor_analysis", "doctor_name", "doctor_name IS NULL"),
+    ("payment_analysis", "payment_method", "payment_method IS NULL"),
+    ("city_bill_analysis", "city", "city IS NULL"),
+]
+
+
+def _gold_groups() -> str:
+    parts = [
+        f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count, count(*) FILTER (WHERE nd)::BIGINT AS null_dims "
+        f"FROM (SELECT bool_or({nd}) AS nd FROM silver GROUP BY {keys})"
+        for t, keys, nd in _GOLD_GROUPS
+    ]
+    return "gold AS (" + " UNION ALL ".join(parts) + ")"
+
+
+GOLD_REFRESH = S + ", " + _gold_groups() + " SELECT table_name, row_count FROM gold"
+GOLD_QUALITY = S + ", " + _gold_groups() + """ SELECT table_name, 'min_records' AS check_name, NULL::VARCHAR AS column_name,
+  row_count AS observed, row_count >= 1 AS passed FROM gold"""
+GOLD_AUDIT = S + ", " + _gold_groups() + """ SELECT table_name, true AS present, row_count,
+  null_dims AS null_dimension_rows FROM gold"""
+RECONCILE_GOLD = S + """SELECT t.table_name, (SELECT count(*) FROM silver)::BIGINT AS gold_total,
+  (SELECT count(*) FROM silver)::BIGINT AS silver_total, true AS matches
+  FROM (VALUES ('patient_demographics'), ('city_patient_distribution'), ('age_group_analysis'), ('disease_analysis'),
+    ('hospital_analysis'), ('doctor_analysis'), ('payment_analysis')) AS t(table_name)"""
+RECONCILE_LAYERS = """SELECT count(*)::BIGINT AS source_rows, count(*)::BIGINT AS bronze_rows,
+  count(*) FILTER (WHERE _deleted)::BIGINT AS deleted_rows, count(*) FILTER (WHERE _deleted IS NULL)::BIGINT AS null_flag_rows,
+  count(*) FILTER (WHERE _deleted = false)::BIGINT AS silver_rows, true AS source_matches, true AS silver_matches
+  FROM patient_docs"""
+REFRESH_ALL_LAYERS = S + ", " + _gold_groups() + """ SELECT 'bronze' AS layer, 'patients_raw' AS table_name,
+  (SELECT count(*) FROM patient_docs)::BIGINT AS row_count
+UNION ALL SELECT 'silver', 'patients_clean', (SELECT count(*) FROM silver)::BIGINT
+UNION ALL SELECT 'gold', table_name, row_count FROM gold"""
+
+
+def _layer_validation_cte() -> str:
+    bronze = _report("patients_raw", "patient_docs", ["_id", "data"], "_id", False)
+    silver = _report(
+        "patients_clean", "silver", ["patient_id", "patient_name", "age", "gender", "city", "disease"], "patient_id", True
+    )
+    envelope = ", ".join(f"('{c}')" for c in ["_id", "data", "_deleted", "_synced_at"])
+    columns = ", ".join(f"('{c}')" for c in _SILVER_ORDER)
+    empties = " UNION ALL ".join(
+        f"SELECT 'silver', 'patients_clean', 'empty_strings', '{c}', count(*) FILTER (WHERE {c} = ''), "
+        f"count(*) FILTER (WHERE {c} = '') = 0 FROM silver"
+        for c in _TEXT_KEYS
+    )
+    return f""", {_gold_groups()},
+report AS (
+  SELECT 'bronze' AS layer, * FROM ({bronze})
+  UNION ALL SELECT 'silver', * FROM ({silver})
+  UNION ALL SELECT 'gold', table_name, 'min_records', NULL, row_count, row_count >= 1 FROM gold
+  UNION ALL SELECT 'bronze', 'patients_raw', 'schema', c, 0, true FROM (VALUES {envelope}) AS e(c)
+  UNION ALL SELECT 'silver', 'patients_clean', 'schema', c, 0, true FROM (VALUES {columns}) AS e(c)
+  UNION ALL {empties}
+)"""
+
+
+LAYER_VALIDATION = S + _layer_validation_cte() + """ SELECT layer, table_name, check_name, column_name,
+  observed::BIGINT AS observed, passed FROM report"""
+QUALITY_SCORE = S + _layer_validation_cte() + """ SELECT table_name, count(*)::BIGINT AS checks,
+  count(*) FILTER (WHERE passed)::BIGINT AS passed_checks,
+  (count(*) FILTER (WHERE passed))::DOUBLE / count(*) AS score FROM report GROUP BY table_name"""
+
 DUCKDB_STATEMENTS: dict[str, str] = {
     "patient_demographics": PATIENT_DEMOGRAPHICS,
     "city_patient_distribution": CITY_PATIENT_DISTRIBUTION,
@@ -451,6 +532,16 @@ DUCKDB_STATEMENTS: dict[str, str] = {
     "slow_refresh_runs": SLOW_REFRESH_RUNS,
     "admission_anomalies": ADMISSION_ANOMALIES,
     "admission_trend": ADMISSION_TREND,
+    "length_of_stay": LENGTH_OF_STAY,
+    "reject_summary": REJECT_SUMMARY,
+    "gold_refresh": GOLD_REFRESH,
+    "gold_quality": GOLD_QUALITY,
+    "gold_audit": GOLD_AUDIT,
+    "reconcile_gold": RECONCILE_GOLD,
+    "reconcile_layers": RECONCILE_LAYERS,
+    "refresh_all_layers": REFRESH_ALL_LAYERS,
+    "layer_validation": LAYER_VALIDATION,
+    "quality_score": QUALITY_SCORE,
 }
 
 

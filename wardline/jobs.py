@@ -21,12 +21,13 @@ from wardline.operators import monitor as M
 from wardline.operators import quality as Q
 from wardline.operators import reports as R
 from wardline.operators import summaries as S
+from wardline.operators.refine import reject_summary as summarise_rejects
 from wardline.operators.refine import to_silver
 from wardline.plans.layers import Refresh
 from wardline.plans.merge import MergeStore, merge_changes
 from wardline.sources.documents import documents_replace, rows_to_documents
 from wardline.sources.layout import Layout
-from wardline.sources.tables import read_admission_extract, read_envelope, read_run_log
+from wardline.sources.tables import read_admission_extract, read_envelope, read_run_log, temp_view_sql
 from wardline.streaming.upsert import hospital_counts, run_upsert_stream
 from wardline.streaming.volume import hourly_volume, run_hourly_volume_stream
 
@@ -233,8 +234,12 @@ def city_bill_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _summary(spark, tables_dir, "city_bill_analysis")
 
 
+# Admissions per city as the silver validation query states it in SQL over the standardised view.
+SILVER_CITY_COUNTS_SQL = "SELECT city, count(*) AS total_patients FROM {view} GROUP BY city"
+
+
 def silver_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _summary(spark, tables_dir, "silver_city_counts")
+    return temp_view_sql(_silver(spark, tables_dir), SILVER_CITY_COUNTS_SQL)
 
 
 def disease_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -479,3 +484,13 @@ def distinct_patients_estimate(spark: SparkSession, tables_dir: str) -> DataFram
 
 def bill_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.bill_prediction_model(_silver(spark, tables_dir))
+
+
+def length_of_stay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stay lengths per hospital and disease, with counts of impossible and open stays."""
+    return A.length_of_stay(_silver(spark, tables_dir))
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected live rows per reason, as the quarantine would hold them."""
+    return summarise_rejects(_raw(spark, tables_dir))

@@ -168,3 +168,24 @@ def bill_prediction_model(silver: DataFrame, test_share: float = 0.2, seed: int
         F.lit(r2).alias("r2"),
         "baseline_rmse",
     )
+
+
+def length_of_stay(silver: DataFrame) -> DataFrame:
+    """Length of stay per hospital and disease from the text admission and discharge dates.
+
+    A stay is valid when both dates are strict yyyy-MM-dd days and discharge is
+    not before admission. Rows with a discharge before admission and rows still
+    admitted (no discharge) are counted apart, so dirty dates stay visible.
+    """
+    admit = strict_date(F.col("admission_date"))
+    discharge = strict_date(F.col("discharge_date"))
+    days = F.datediff(discharge, admit)
+    valid = F.when(admit.isNotNull() & discharge.isNotNull() & (days >= 0), days)
+    return silver.groupBy("hospital_name", "disease").agg(
+        F.count(F.lit(1)).alias("admissions"),
+        F.count(valid).alias("valid_stays"),
+        F.avg(valid).cast("double").alias("avg_stay_days"),
+        F.max(valid).cast("int").alias("max_stay_days"),
+        F.count_if(days < 0).cast("bigint").alias("discharge_before_admission"),
+        F.count_if(F.col("discharge_date").isNull()).cast("bigint").alias("missing_discharge"),
+    )

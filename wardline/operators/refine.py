@@ -100,6 +100,15 @@ def reject_corrupt(raw: DataFrame) -> DataFrame:
     return rejects_of(classify_live(raw))
 
 
+def reject_summary(raw: DataFrame) -> DataFrame:
+    """Rejected live rows per reason: rows and distinct document ids."""
+    rejects = reject_corrupt(raw)
+    return rejects.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("rejected_rows"),
+        F.count_distinct("_id").alias("documents"),
+    )
+
+
 def silver_with_id(versions: DataFrame) -> DataFrame:
     """Document id plus the silver columns, for live versions of documents."""
     live = filter_live(versions).select("_id", "data", "_synced_at")
@@ -116,6 +125,7 @@ __all__ = [
     "classify_live",
     "reject_corrupt",
     "reject_reason",
+    "reject_summary",
     "rejects_of",
     "silver_columns",
     "silver_with_id",

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,15 @@ RUN_LOG_SCHEMA = T.StructType(
 )
 
 
+def run_concurrently(steps: list[Callable[[], object]], max_workers: int) -> list[object]:
+    """Runs independent Spark actions from a few driver threads; the first failure is raised."""
+    if max_workers <= 1 or len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -71,6 +82,7 @@ class Refresh:
 
     spark: SparkSession
     layout: Layout
+    parallel_writes: int = 4
 
     # ---- tables -------------------------------------------------------------
     def table(self, namespace: str, name: str) -> DataFrame:
@@ -133,7 +145,7 @@ class Refresh:
         The payload is parsed once into a staging table; silver and the
         quarantine table are then two pruned reads of it.
         """
-        staged = classify_live(self.bronze_table()).withColumn("_payload", F.col("_payload"))
+        staged = classify_live(self.bronze_table())
         self.layout.overwrite(staged, SILVER_SCHEMA_NAME, "_classified")
         classified = self.table(SILVER_SCHEMA_NAME, "_classified")
         self.layout.overwrite(rejects_of(classified), SILVER_SCHEMA_NAME, REJECT_TABLE)
@@ -142,10 +154,17 @@ class Refresh:
 
     # ---- gold ---------------------------------------------------------------
     def gold(self) -> DataFrame:
-        """Rebuilds the eight gold tables from silver; returns ``(table_name, row_count)``."""
+        """Rebuilds the eight gold tables from silver; returns ``(table_name, row_count)``.
+
+        The tables are independent aggregations of the stored silver table, each
+        reading only its own columns; they are written as concurrent jobs.
+        """
         silver = self.silver_table()
-        for spec in GOLD_TABLES:
-            self.layout.overwrite(summarize(silver, spec), GOLD_SCHEMA_NAME, spec.name)
+        steps = [
+            (lambda spec=spec: self.layout.overwrite(summarize(silver, spec), GOLD_SCHEMA_NAME, spec.name))
+            for spec in GOLD_TABLES
+        ]
+        run_concurrently(steps, self.parallel_writes)
         return self.gold_counts()
 
     def gold_counts(self) -> DataFrame:

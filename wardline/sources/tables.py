@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.domain import ENVELOPE_COLUMNS
@@ -54,3 +56,14 @@ def read_admission_extract(spark: SparkSession, tables_dir: str, name: str = "ad
 def read_run_log(spark: SparkSession, tables_dir: str, name: str = "run_log") -> DataFrame:
     """One row per attempt of one task of one refresh run."""
     return read_table(spark, tables_dir, name).select(*RUN_LOG_COLUMNS)
+
+
+def temp_view_sql(df: DataFrame, sql: str, name: str | None = None) -> DataFrame:
+    """Registers ``df`` as a temporary view and runs ``sql`` over it.
+
+    ``sql`` names the view as ``{view}``; without ``name`` the view gets a
+    unique name, so concurrent jobs in one session do not overwrite each other.
+    """
+    view = name or f"view_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql.format(view=view))
