@@ -94,10 +94,11 @@ def test_merge_rerun_after_partial_write(spark, small):
     raw = read_envelope(spark, small)
     store = MergeStore(spark, tempfile.mkdtemp(prefix="wardline-merge-") + "/state")
     merge_changes(store, raw, until=dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc))
-    # A stopped merge leaves data of the next version without its marker row.
-    partial = store.current().limit(5).withColumn("_hwm", F.lit(None).cast("timestamp")).withColumn("version", F.lit(2).cast("bigint"))
-    partial.write.mode("append").partitionBy("version").parquet(store.path)
+    # A stopped merge leaves folders of the next version without its commit row.
+    partial = store.current().limit(5)
+    store.state.write_buckets(partial, list(range(store.buckets)), 2)
     assert store.committed_version() == 1
+    assert store.current().count() > 5
     merge_changes(store, raw)
     full = MergeStore(spark, tempfile.mkdtemp(prefix="wardline-merge-") + "/state")
     merge_changes(full, raw)

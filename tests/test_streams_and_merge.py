@@ -86,3 +86,20 @@ def test_merge_same_for_every_mark_and_idempotent(spark, small, mark):
     merge_changes(store, raw)
     same(store.current(), small, INCREMENTAL_MERGE)
     assert store.committed_version() == 3
+
+
+def test_small_change_rewrites_one_bucket(spark, small):
+    raw = read_envelope(spark, small)
+    store = MergeStore(spark, tempfile.mkdtemp(prefix="wardline-merge-") + "/state", buckets=16)
+    merge_changes(store, raw)
+    before = store.state.latest_versions()
+    assert set(before.values()) == {1}
+    one = raw.where("_deleted = false").orderBy("_synced_at").limit(1).collect()[0]
+    later = spark.createDataFrame(
+        [(one._id, None, True, dt.datetime(2031, 1, 1, tzinfo=UTC))], "_id string, data string, _deleted boolean, _synced_at timestamp"
+    )
+    merge_changes(store, later)
+    after = store.state.latest_versions()
+    assert sum(1 for b in after if after[b] == 2) == 1
+    assert store.current().where(f"_id = '{one._id}'").count() == 0
+    assert store.high_water_mark() == dt.datetime(2031, 1, 1)

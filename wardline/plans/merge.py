@@ -1,13 +1,15 @@
 """Incremental merge of envelope changes into the current state of live documents.
 
-The state is one table partitioned by ``version``. A merge reads the newest
-committed version and its high-water mark, takes the envelope rows synced
-after that mark, keeps the latest version of each changed document, drops
-the changed ids from the state (a left anti join), appends the live ones, and
-writes the result as the next version. The new mark travels in the same
-write as a marker row (``_id`` NULL), so data and mark commit together; a
-version without its marker never counts as committed, and a rerun replaces
-it through dynamic partition overwrite.
+The state (``_id`` plus the silver columns) is a
+:class:`~wardline.plans.state.VersionedState` bucketed by document id. A
+merge reads the high-water mark of the newest committed version, takes the
+envelope rows synced after it, keeps the latest version of each changed
+document, and rewrites only the buckets those documents fall in: the
+bucket's current rows minus the changed ids (a left anti join), plus the
+changed documents that are live. The new mark is stored in the commit row
+that makes the new version visible, so data and mark commit together; a
+merge stopped before its commit leaves nothing visible and its rerun
+replaces the partial folders.
 
 Rows after the mark are always newer than every row in the state, so the
 latest change of a document wins without comparing with the state, and
@@ -16,7 +18,7 @@ applying the same changes twice gives the same state.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,68 +27,49 @@ from pyspark.sql import types as T
 from wardline.domain import SILVER_SCHEMA
 from wardline.operators.envelope import dedup_latest
 from wardline.operators.refine import silver_with_id
+from wardline.plans.state import VersionedState
 
-CURRENT_COLUMNS = ["_id"] + [f.name for f in SILVER_SCHEMA.fields]
-STATE_SCHEMA = T.StructType(
-    [T.StructField("_id", T.StringType())]
-    + list(SILVER_SCHEMA.fields)
-    + [T.StructField("_hwm", T.TimestampType()), T.StructField("version", T.LongType())]
-)
+CURRENT_SCHEMA = T.StructType([T.StructField("_id", T.StringType())] + list(SILVER_SCHEMA.fields))
+CURRENT_COLUMNS = CURRENT_SCHEMA.fieldNames()
 
 
 @dataclass
 class MergeStore:
-    """A versioned state table of current live documents under ``path``."""
+    """Current live documents under ``path``, bucketed by document id and versioned."""
 
     spark: SparkSession
     path: str
+    buckets: int = 64
     fmt: str = "parquet"
+    state: VersionedState = field(init=False)
 
-    def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.format(self.fmt).schema(STATE_SCHEMA).load(self.path)
-        except Exception:
-            return None
+    def __post_init__(self) -> None:
+        self.state = VersionedState(self.spark, self.path, CURRENT_SCHEMA, "_id", self.buckets, self.fmt)
 
     def committed_version(self, before: int | None = None) -> int | None:
-        """Newest version (below ``before``) that holds its marker row; None if there is none."""
-        df = self._all()
-        if df is None:
-            return None
-        markers = df.where(F.col("_id").isNull())
-        if before is not None:
-            markers = markers.where(F.col("version") < before)
-        return markers.agg(F.max("version")).first()[0]
+        return self.state.committed_version(before)
 
     def high_water_mark(self):
         """The sync time up to which changes are applied; None when nothing is applied yet."""
-        v = self.committed_version()
-        if v is None:
-            return None
-        df = self._all()
-        return df.where((F.col("version") == v) & F.col("_id").isNull()).agg(F.max("_hwm")).first()[0]
+        return self.state.high_water_mark()
 
     def current(self, before: int | None = None) -> DataFrame:
-        """Live documents of the newest committed version (below ``before``): ``_id`` plus silver columns."""
-        v = self.committed_version(before)
-        if v is None:
-            return self.spark.createDataFrame([], STATE_SCHEMA).select(*CURRENT_COLUMNS)
-        return self._all().where((F.col("version") == v) & F.col("_id").isNotNull()).select(*CURRENT_COLUMNS)
-
-    def commit(self, rows: DataFrame, hwm, version: int) -> None:
-        marker = self.spark.createDataFrame([(hwm,)], "_hwm timestamp").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_SCHEMA.fields if f.name not in ("_hwm", "version")],
-            F.col("_hwm"),
-        )
-        data = rows.select(*CURRENT_COLUMNS, F.lit(None).cast("timestamp").alias("_hwm"))
-        out = data.unionByName(marker).withColumn("version", F.lit(version).cast("bigint"))
-        (
-            out.write.format(self.fmt)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .save(self.path)
-        )
+        """Live documents of the newest committed versions (below ``before``): ``_id`` plus silver columns."""
+        return self.state.read(before).select(*CURRENT_COLUMNS)
+
+    def apply(self, latest: DataFrame, version: int, hwm=None, touched: list[int] | None = None) -> list[int]:
+        """Writes and commits ``version``: the latest versions of changed documents replace their old rows.
+
+        ``latest`` holds one envelope row per changed document. Returns the
+        buckets rewritten.
+        """
+        touched = touched if touched is not None else self.state.touched_buckets(latest)
+        base = self.state.read(before=version, only=touched)
+        kept = base.join(latest.select("_id"), on="_id", how="left_anti").select(*CURRENT_COLUMNS)
+        upserts = silver_with_id(latest)
+        self.state.write_buckets(kept.unionByName(upserts), touched, version)
+        self.state.commit(touched, version, hwm)
+        return touched
 
 
 def merge_changes(store: MergeStore, envelope: DataFrame, until=None) -> DataFrame:
@@ -105,9 +88,6 @@ def merge_changes(store: MergeStore, envelope: DataFrame, until=None) -> DataFra
     else:
         newest = changes.agg(F.max("_synced_at")).first()[0]
         new_hwm = newest if newest is not None else hwm
-    latest = dedup_latest(changes)
-    upserts = silver_with_id(latest)
-    kept = store.current().join(latest.select("_id"), on="_id", how="left_anti")
     version = (store.committed_version() or 0) + 1
-    store.commit(kept.unionByName(upserts), new_hwm, version)
+    store.apply(dedup_latest(changes), version, new_hwm)
     return store.current()

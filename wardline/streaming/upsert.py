@@ -5,9 +5,10 @@ store: a streaming ``groupBy(_id)`` of ``max(struct(sync time, flag rank,
 payload))``, the same rule as the batch de-duplication. Rows may arrive in
 any order and any batches; an older late version never wins. In update mode
 each micro-batch emits only the documents whose latest version changed, and
-``foreachBatch`` applies them to a versioned current table (version = batch
-id). A batch that is replayed after a failure rebuilds its version from the
-last version before it, so nothing is lost or applied twice.
+``foreachBatch`` applies them to a current table bucketed by document id and
+versioned by batch id, rewriting only the buckets the batch touches. A batch
+that is replayed after a failure rebuilds its version from the versions
+committed before it, so nothing is lost or applied twice.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from wardline.domain import ENVELOPE_SCHEMA
 from wardline.operators.envelope import version_rank
 from wardline.operators.refine import silver_with_id
 from wardline.plans.merge import MergeStore
+from wardline.plans.state import VersionedState, bucket_of
 
 COUNTS_SCHEMA = T.StructType(
     [
@@ -29,8 +31,6 @@ COUNTS_SCHEMA = T.StructType(
         T.StructField("patient_count", T.LongType()),
         T.StructField("bill_sum", T.LongType()),
         T.StructField("bill_n", T.LongType()),
-        T.StructField("_marker", T.BooleanType()),
-        T.StructField("version", T.LongType()),
     ]
 )
 
@@ -62,54 +62,14 @@ def latest_versions(stream: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class CountsStore:
-    """Versioned per-hospital running totals: rows, bill sum and number of bills."""
-
-    spark: SparkSession
-    path: str
-    fmt: str = "parquet"
-
-    def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.format(self.fmt).schema(COUNTS_SCHEMA).load(self.path)
-        except Exception:
-            return None
-
-    def committed_version(self, before: int | None = None) -> int | None:
-        df = self._all()
-        if df is None:
-            return None
-        markers = df.where(F.col("_marker"))
-        if before is not None:
-            markers = markers.where(F.col("version") < before)
-        return markers.agg(F.max("version")).first()[0]
-
-    def totals(self, before: int | None = None) -> DataFrame:
-        v = self.committed_version(before)
-        if v is None:
-            return self.spark.createDataFrame([], COUNTS_SCHEMA).select("hospital_name", "patient_count", "bill_sum", "bill_n")
-        return (
-            self._all()
-            .where((F.col("version") == v) & ~F.col("_marker"))
-            .select("hospital_name", "patient_count", "bill_sum", "bill_n")
-        )
-
-    def commit(self, totals: DataFrame, version: int) -> None:
-        marker = self.spark.createDataFrame([(None, 0, 0, 0)], "hospital_name string, patient_count bigint, bill_sum bigint, bill_n bigint")
-        out = totals.withColumn("_marker", F.lit(False)).unionByName(marker.withColumn("_marker", F.lit(True)))
-        (
-            out.withColumn("version", F.lit(version).cast("bigint"))
-            .write.format(self.fmt)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .save(self.path)
-        )
+def counts_store(spark: SparkSession, path: str, buckets: int = 64) -> VersionedState:
+    """Per-hospital running totals, kept per document bucket: rows, bill sum and number of bills."""
+    return VersionedState(spark, path, COUNTS_SCHEMA, "hospital_name", buckets)
 
 
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:
     return rows.select(
+        "bucket",
         "hospital_name",
         F.lit(sign).cast("bigint").alias("patient_count"),
         (F.col("bill_amount").cast("bigint") * sign).alias("bill_sum"),
@@ -121,13 +81,16 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
 class UpsertSink:
     """``foreachBatch`` target: applies a batch of changed documents to the current table.
 
-    With a :class:`CountsStore` it also moves the per-hospital totals: the
-    replaced versions' contributions are subtracted and the new live ones added.
+    Only the buckets holding changed documents are rewritten. With a counts
+    store it also moves the per-hospital totals of those buckets: the replaced
+    versions' contributions are subtracted and the new live ones added. Each
+    batch reads the versions committed before it, so a replayed batch gives
+    the same result.
     """
 
     state: MergeStore
     staging: str
-    counts: CountsStore | None = None
+    counts: VersionedState | None = None
 
     def stage(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Writes the batch's changed documents once; later steps read them back.
@@ -142,20 +105,28 @@ class UpsertSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         changed = self.stage(batch, batch_id)
-        before = self.state.current(before=version)
-        upserts = silver_with_id(changed)
+        touched = self.state.state.touched_buckets(changed)
         if self.counts is not None:
+            buckets = self.state.buckets
+            before = self.state.state.read(before=version, only=touched)
             replaced = before.join(changed.select("_id"), on="_id", how="left_semi")
+            upserts = silver_with_id(changed).withColumn("bucket", bucket_of(F.col("_id"), buckets))
             deltas = _contributions(replaced, -1).unionByName(_contributions(upserts, 1))
-            merged = self.counts.totals(before=version).unionByName(deltas)
-            totals = merged.groupBy("hospital_name").agg(
-                F.sum("patient_count").alias("patient_count"),
-                F.sum("bill_sum").alias("bill_sum"),
-                F.sum("bill_n").alias("bill_n"),
-            ).where(F.col("patient_count") != 0)
-            self.counts.commit(totals, version)
-        kept = before.join(changed.select("_id"), on="_id", how="left_anti")
-        self.state.commit(kept.unionByName(upserts), None, version)
+            old = self.counts.read(before=version, only=touched)
+            totals = (
+                old.unionByName(deltas)
+                .groupBy("bucket", "hospital_name")
+                .agg(
+                    F.sum("patient_count").alias("patient_count"),
+                    F.sum("bill_sum").alias("bill_sum"),
+                    F.sum("bill_n").alias("bill_n"),
+                )
+                .where(F.col("patient_count") != 0)
+            )
+            self.counts.write_buckets(totals, touched, version)
+        self.state.apply(changed, version, touched=touched)
+        if self.counts is not None:
+            self.counts.commit(touched, version)
 
 
 def run_upsert_stream(
@@ -165,14 +136,15 @@ def run_upsert_stream(
     with_counts: bool = False,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> tuple[MergeStore, CountsStore | None]:
+    buckets: int = 64,
+) -> tuple[MergeStore, VersionedState | None]:
     """Runs the upsert stream over everything available in ``source_folder`` and stops.
 
     Progress and state live in ``<work_path>/checkpoint``; running again after a
     stop resumes from there.
     """
-    state = MergeStore(spark, f"{work_path}/current")
-    counts = CountsStore(spark, f"{work_path}/hospital_counts") if with_counts else None
+    state = MergeStore(spark, f"{work_path}/current", buckets)
+    counts = counts_store(spark, f"{work_path}/hospital_counts", buckets) if with_counts else None
     query = (
         latest_versions(envelope_stream(spark, source_folder, file_glob, max_files_per_trigger))
         .writeStream.outputMode("update")
@@ -185,10 +157,15 @@ def run_upsert_stream(
     return state, counts
 
 
-def hospital_counts(counts: CountsStore) -> DataFrame:
-    """Per hospital: current live documents and their mean bill."""
-    return counts.totals().select(
+def hospital_counts(counts: VersionedState) -> DataFrame:
+    """Per hospital: current live documents and their mean bill, summed over the buckets."""
+    totals = counts.read().groupBy("hospital_name").agg(
+        F.sum("patient_count").alias("patient_count"),
+        F.sum("bill_sum").alias("bill_sum"),
+        F.sum("bill_n").alias("bill_n"),
+    )
+    return totals.where(F.col("patient_count") > 0).select(
         "hospital_name",
-        "patient_count",
+        F.col("patient_count").cast("bigint").alias("patient_count"),
         F.try_divide(F.col("bill_sum").cast("double"), F.col("bill_n").cast("double")).alias("avg_bill"),
     )
