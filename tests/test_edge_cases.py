@@ -183,3 +183,20 @@ def test_rejects_plus_accepted_equal_live(spark, sf001):
 def test_average_age_rounds_halves_away_from_zero(spark):
     silver = spark.createDataFrame([(0, 1), (0, 1), (0, 1), (1, 1)], "age int, bill_amount int")
     assert R.dash_kpis(silver).first().average_age == 0.3
+
+
+def test_null_label_and_unstandardised_silver(spark):
+    df = spark.createDataFrame([(None,), (5,)], "age int")
+    assert [r[0] for r in df.select(age_band(F.col("age"), "unknown")).collect()] == ["unknown", "0-17"]
+    p = '{"patient_id": 1, "gender": " male", "city": "new DELHI"}'
+    raw = to_silver(live(spark, [p]), standardize=False)
+    assert raw.columns == SILVER_COLUMNS[:-1]
+    row = raw.first()
+    assert (row.gender, row.city) == (" male", "new DELHI")
+
+
+def test_row_counts_and_schema_profile(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), (None, None)], "k string, v int")
+    assert Q.row_count(df).first().total_records == 3
+    assert Q.distinct_row_count(df).first().distinct_records == 2
+    assert [tuple(r) for r in Q.schema_profile(df).collect()] == [(1, "k", "string"), (2, "v", "int")]

@@ -369,9 +369,7 @@ def dashboard_widgets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position, name and short type name of every silver column; needs no scan."""
-    fields = _silver(spark, tables_dir).schema.fields
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
-    return spark.createDataFrame(rows, "position int, column_name string, data_type string")
+    return Q.schema_profile(_silver(spark, tables_dir))
 
 
 def check_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:

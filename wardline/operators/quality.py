@@ -81,6 +81,22 @@ def quality_report(df: DataFrame, table_name: str, rules: Rules) -> DataFrame:
     return stats.select(F.inline(F.array(*rows))).select(*REPORT_COLUMNS)
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: ``total_records``, the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("total_records"))
+
+
+def distinct_row_count(df: DataFrame) -> DataFrame:
+    """One row: ``distinct_records``, the number of distinct whole rows (NULLs equal)."""
+    return df.agg(F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("distinct_records"))
+
+
+def schema_profile(df: DataFrame) -> DataFrame:
+    """Position (1-based), name and short type name of every column; reads no data."""
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(rows, "position int, column_name string, data_type string")
+
+
 def check_nulls(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """NULL count per column (all columns when ``columns`` is None): ``column_name, null_count``."""
     cols = list(columns) if columns is not None else df.columns

@@ -57,6 +57,17 @@ class MergeStore:
         """Live documents of the newest committed versions (below ``before``): ``_id`` plus silver columns."""
         return self.state.read(before).select(*CURRENT_COLUMNS)
 
+    def stage(self, latest: DataFrame, version: int) -> DataFrame:
+        """Writes the changed documents of ``version`` once and reads them back.
+
+        Finding the touched buckets and rewriting them both read the change
+        set; staging it computes the de-duplication once, and a rerun of the
+        version replaces its own staging folder.
+        """
+        path = f"{self.path}/staging/version={version}"
+        latest.write.format(self.fmt).mode("overwrite").save(path)
+        return self.spark.read.format(self.fmt).load(path)
+
     def apply(self, latest: DataFrame, version: int, hwm=None, touched: list[int] | None = None) -> list[int]:
         """Writes and commits ``version``: the latest versions of changed documents replace their old rows.
 
@@ -78,16 +89,20 @@ def merge_changes(store: MergeStore, envelope: DataFrame, until=None) -> DataFra
     Returns the new current state. With ``until`` the new mark is ``until``
     itself, otherwise the greatest sync time applied.
     """
-    hwm = store.high_water_mark()
+    commits = store.state.commits()
+    hwm = commits[-1][2] if commits else None
+    version = (commits[-1][0] if commits else 0) + 1
     changes = envelope
     if hwm is not None:
         changes = changes.where(F.col("_synced_at") > F.lit(hwm))
     if until is not None:
         changes = changes.where(F.col("_synced_at") <= F.lit(until))
+    latest = store.stage(dedup_latest(changes), version)
+    if until is not None:
         new_hwm = until
     else:
-        newest = changes.agg(F.max("_synced_at")).first()[0]
+        # The newest latest version is the newest change: one scan of the staged set.
+        newest = latest.agg(F.max("_synced_at")).first()[0]
         new_hwm = newest if newest is not None else hwm
-    version = (store.committed_version() or 0) + 1
-    store.apply(dedup_latest(changes), version, new_hwm)
+    store.apply(latest, version, new_hwm)
     return store.current()

@@ -120,9 +120,13 @@ class VersionedState:
             "bucket",
             F.lit(True).alias("_marker"),
         )
+        # Rebalancing on the bucket lets adaptive execution size the files:
+        # one per small bucket, several for a large one, instead of one per
+        # task and bucket.
         (
             data.unionByName(markers)
             .withColumn("version", F.lit(version).cast("bigint"))
+            .hint("rebalance", "bucket")
             .write.format(self.fmt)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
