@@ -42,6 +42,9 @@ PARSE_CASES = [
     ('{"patient_id":1} trailing text', None, None),
     ('{"patient_id":-0,"age":2147483647}', 0, 2147483647),
     ('{"patient_id":"12","age":7}', None, 7),
+    ('{"patient_id":1,"age":45,"age":"x"}', 1, None),
+    ('{"patient_id":1,"age":"x","age":45}', 1, 45),
+    ('{"patient_id":1,"age":45,"age":null}', 1, None),
 ]
 
 
@@ -165,9 +168,19 @@ def test_reject_reasons(spark):
         '{"age": 45}',
         '{"patient_id": 7, "ward": "A"}',
         '{"patient_id": 1} tail',
+        '{"patient_id": 1, "age": 45, "age": "x"}',
+        '{"patient_id": 1, "age": "x", "age": 45}',
     ]
-    reasons = [r.reason for r in reject_corrupt(live(spark, payloads)).orderBy("_id").collect()]
-    assert reasons == ["missing_payload", "missing_payload", "corrupt_payload", "corrupt_payload", "missing_key", "corrupt_payload"]
+    out = {r._id: r.reason for r in reject_corrupt(live(spark, payloads)).collect()}
+    assert out == {
+        "d0": "missing_payload",
+        "d1": "missing_payload",
+        "d2": "corrupt_payload",
+        "d3": "corrupt_payload",
+        "d4": "missing_key",
+        "d6": "corrupt_payload",
+        "d7": "corrupt_payload",
+    }
 
 
 def test_rejects_plus_accepted_equal_live(spark, sf001):

@@ -61,10 +61,21 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+TYPED_PARSE = "from_json(StructField(patient_id,IntegerType"
+TEXT_PARSE = "THEN from_json(StructField(patient_id,StringType"
+
+
+def _parses_once(plan):
+    # The typed parse runs on every row once; the text re-read, when an integer
+    # field is used at all, only on rows the first parse flagged.
+    rereads = plan.count(TEXT_PARSE)
+    return plan.count(TYPED_PARSE) == 1 and rereads <= 1 and plan.count("from_json") == 1 + rereads
+
+
 def test_silver_parses_once_and_prunes(spark, sf001):
     silver = to_silver(read_envelope(spark, sf001))
     plan = _plan(S.summary(silver, "hospital_analysis"))
-    assert plan.count("from_json") == 1
+    assert _parses_once(plan)
     assert "PushedFilters: [IsNotNull(_deleted), Not(EqualTo(_deleted,true))]" in plan
     assert "ReadSchema: struct<data:string,_deleted:boolean>" in plan
     assert "PythonEval" not in plan and "ArrowEval" not in plan
@@ -74,7 +85,7 @@ def test_silver_parses_once_and_prunes(spark, sf001):
     "name", ["admission_anomalies", "admission_trend", "monthly_admissions", "payment_method_trend", "silver_quality"]
 )
 def test_derived_jobs_parse_once(spark, sf001, name):
-    assert _plan(getattr(jobs, name)(spark, sf001)).count("from_json") == 1
+    assert _parses_once(_plan(getattr(jobs, name)(spark, sf001)))
 
 
 def test_dedup_is_one_aggregation_with_partial_merge(spark, sf001):

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.domain import CORRUPT_COLUMN, PAYLOAD_SCHEMA
+from wardline.domain import CORRUPT_COLUMN, INTEGER_KEYS, PAYLOAD_SCHEMA
 
 # JSON white space: space, tab, line feed, carriage return.
 _JSON_SPACE = " \t\n\r"
 
 PARSE_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
 
+# The integer keys read as text: a text field never fails to convert, so this
+# parse keeps the last occurrence of each key and flags only malformed text.
+_TEXT_INTS_SCHEMA = T.StructType(
+    [T.StructField(k, T.StringType()) for k in INTEGER_KEYS] + [T.StructField(CORRUPT_COLUMN, T.StringType())]
+)
+
 
 def is_blank(data: Column) -> Column:
     """True for NULL, empty or white-space-only text."""
@@ -29,18 +35,58 @@ def payload_is_object_text(data: Column) -> Column:
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
-def parse_payload(data: Column) -> Column:
-    """Permissive parse of the payload into a struct of the declared fields.
+def _typed_parse(data: Column) -> Column:
+    parsed = F.from_json(data, PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"})
+    shaped = payload_is_object_text(data)
+    marked = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in PAYLOAD_SCHEMA.fields], data.alias(CORRUPT_COLUMN))
+    return F.when(is_blank(data), F.lit(None).cast(PARSE_SCHEMA)).when(shaped, parsed).otherwise(marked)
+
+
+def with_parsed_payload(df: DataFrame, data: str = "data", out: str = "_payload") -> DataFrame:
+    """Adds the parsed payload as struct column ``out``.
 
     Keys match case-sensitively and a repeated key keeps its last value.
     Integer fields accept JSON integers within 32 bits, anything else becomes
     NULL without touching the other fields; text fields take strings unchanged
     and other JSON values as their JSON text. NULL, blank, non-object or
-    malformed text gives a NULL struct. The extra field ``_corrupt_record`` holds
-    the raw text when any field failed to convert or the text is not a JSON
-    object; all fields stay in the schema so that every type error is seen.
+    malformed text gives NULL fields. The extra field ``_corrupt_record`` holds
+    the raw text when the text is not a JSON object or the last occurrence of
+    an integer key holds another kind of value; all fields stay in the parse
+    schema so that every type error is seen.
+
+    Spark's reader keeps the last value that converted and flags a row when
+    any occurrence fails. Only for the rows it flags are the integer keys read
+    a second time, as text, which gives their last occurrence: a field whose
+    last value is not that integer becomes NULL, and a row whose only failures
+    were earlier occurrences is not corrupt. Nearly all rows are parsed once.
+    A last value that is the quoted text of the same integer
+    (``"age": 45, "age": "45"``) cannot be told apart and keeps 45.
+
+    The steps are separate projections; Spark does not merge projections that
+    would repeat an expensive expression, so each parse runs once per row.
     """
-    parsed = F.from_json(data, PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"})
-    shaped = payload_is_object_text(data)
-    marked = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in PAYLOAD_SCHEMA.fields], data.alias(CORRUPT_COLUMN))
-    return F.when(is_blank(data), F.lit(None).cast(PARSE_SCHEMA)).when(shaped, parsed).otherwise(marked)
+    typed, text = f"{out}_typed", f"{out}_text"
+    text_opts = {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    step = df.withColumn(typed, _typed_parse(F.col(data)))
+    flagged = F.col(typed)[CORRUPT_COLUMN].isNotNull()
+    step = step.withColumn(text, F.when(flagged, F.from_json(F.col(data), _TEXT_INTS_SCHEMA, text_opts)))
+    return step.withColumn(out, _refine_flagged(F.col(typed), F.col(text), F.col(data))).drop(typed, text)
+
+
+def _refine_flagged(typed: Column, text: Column, data: Column) -> Column:
+    flagged = typed[CORRUPT_COLUMN].isNotNull()
+    malformed = text[CORRUPT_COLUMN].isNotNull() | ~payload_is_object_text(data)
+    fields = []
+    bad = F.lit(False)
+    for f in PAYLOAD_SCHEMA.fields:
+        value = typed[f.name]
+        if f.name in INTEGER_KEYS:
+            last = text[f.name]
+            agrees = last.try_cast("int").eqNullSafe(value) & value.isNotNull()
+            bad = bad | (last.isNotNull() & ~agrees)
+            value = F.when(~flagged, value).when(agrees, value)
+        fields.append(value.alias(f.name))
+    corrupt = F.when(flagged & (malformed | bad), typed[CORRUPT_COLUMN])
+    return F.when(typed.isNull(), F.lit(None).cast(PARSE_SCHEMA)).otherwise(
+        F.struct(*fields, corrupt.alias(CORRUPT_COLUMN))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.domain import CORRUPT_COLUMN, INTEGER_KEYS, PAYLOAD_SCHEMA, SILVER_COLUMNS
-from wardline.functions import is_blank, life_stage, parse_payload, payload_is_object_text, title_case, upper_text
+from wardline.functions import is_blank, life_stage, payload_is_object_text, title_case, upper_text, with_parsed_payload
 from wardline.operators.envelope import filter_live
 
 PARSED = "_payload"
@@ -20,9 +20,9 @@ def with_payload(df: DataFrame, data: str = "data") -> DataFrame:
     """Adds the parsed payload struct as column ``_payload``.
 
     The parse is its own projection; Spark keeps it apart from the field
-    extractions that follow, so ``from_json`` runs once per row.
+    extractions that follow, so the document is parsed once per row.
     """
-    return df.withColumn(PARSED, parse_payload(F.col(data)))
+    return with_parsed_payload(df, data, PARSED)
 
 
 def payload_fields(standardize: bool = True) -> list[Column]:
@@ -71,7 +71,7 @@ def reject_reason(data: str = "data", payload: str = PARSED) -> Column:
     ``missing_key`` when no patient id was parsed.
     """
     text, parsed = F.col(data), F.col(payload)
-    corrupt = parsed[CORRUPT_COLUMN].isNotNull() | ~payload_is_object_text(text)
+    corrupt = parsed[CORRUPT_COLUMN].isNotNull()
     return (
         F.when(is_blank(text), F.lit(MISSING_PAYLOAD))
         .when(corrupt, F.lit(CORRUPT_PAYLOAD))
