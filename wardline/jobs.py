@@ -10,6 +10,7 @@ directory and return what they wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from wardline.sources.tables import read_admission_extract, read_envelope, read_
 from wardline.streaming.upsert import hospital_counts, run_upsert_stream
 from wardline.streaming.volume import hourly_volume, run_hourly_volume_stream
 
+log = logging.getLogger(__name__)
+
 # Default parameters of the jobs that need a moment in time.
 DEFAULT_LOAD_TIME = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 DEFAULT_HIGH_WATER_MARK = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -66,7 +69,8 @@ def extract_to_documents(spark: SparkSession, tables_dir: str, load_time: dt.dat
     layout = Layout.fresh(spark, "landing")
     envelope = rows_to_documents(read_admission_extract(spark, tables_dir), load_time)
     path = layout.path("landing", "patient_docs")
-    documents_replace(envelope, path)
+    written = documents_replace(envelope, path)
+    log.info("wrote %d documents to %s", written, path)
     return spark.read.parquet(path)
 
 
