@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from wardline import jobs
 from wardline.operators import analytics as A

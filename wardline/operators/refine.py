@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.domain import CORRUPT_COLUMN, INTEGER_KEYS, PAYLOAD_SCHEMA, SILVER_COLUMNS
-from wardline.functions import is_blank, life_stage, payload_is_object_text, title_case, upper_text, with_parsed_payload
+from wardline.functions import is_blank, life_stage, title_case, upper_text, with_parsed_payload
 from wardline.operators.envelope import filter_live
 
 PARSED = "_payload"

@@ -120,8 +120,13 @@ class Refresh:
     def bronze_with_checks(self, source: DataFrame) -> DataFrame:
         """Bronze copy, then its profile and quality report stored beside it."""
         out = self.bronze(source)
-        self.layout.overwrite(self.bronze_profile(), BRONZE_SCHEMA_NAME, PROFILE_TABLE)
-        self.store_report(self.bronze_quality(), "bronze")
+        run_concurrently(
+            [
+                lambda: self.layout.overwrite(self.bronze_profile(), BRONZE_SCHEMA_NAME, PROFILE_TABLE),
+                lambda: self.store_report(self.bronze_quality(), "bronze"),
+            ],
+            self.parallel_writes,
+        )
         return out
 
     # ---- silver -------------------------------------------------------------
