@@ -138,6 +138,12 @@ def bill_prediction_model(silver: DataFrame, test_share: float = 0.2, seed: int
     rows = rows.withColumn("_holdout", bucket < int(test_share * 1000)).checkpoint(eager=True)
     train = rows.where(~F.col("_holdout"))
     test = rows.where(F.col("_holdout"))
+    n_train, n_test = train.count(), test.count()
+    spark = silver.sparkSession
+    out_schema = "model string, n_train bigint, n_test bigint, rmse double, mae double, r2 double, baseline_rmse double"
+    if n_train == 0 or n_test == 0:
+        # Nothing to fit or to score: the counts say so and the errors stay NULL.
+        return spark.createDataFrame([("linear_regression", n_train, n_test, None, None, None, None)], out_schema)
 
     indexed = [f"{c}_idx" for c in BILL_FEATURES_CATEGORICAL]
     encoded = [f"{c}_vec" for c in BILL_FEATURES_CATEGORICAL]
@@ -161,7 +167,7 @@ def bill_prediction_model(silver: DataFrame, test_share: float = 0.2, seed: int
     )
     return base.select(
         F.lit("linear_regression").alias("model"),
-        F.lit(train.count()).cast("bigint").alias("n_train"),
+        F.lit(n_train).cast("bigint").alias("n_train"),
         "n_test",
         F.lit(rmse).alias("rmse"),
         F.lit(mae).alias("mae"),

@@ -31,6 +31,7 @@ from wardline.domain import (
     RUN_LOG_TABLE,
     SILVER_COLUMNS,
     SILVER_RULES,
+    SILVER_SCHEMA,
     SILVER_SCHEMA_NAME,
     SILVER_TABLE,
     SILVER_TEXT_COLUMNS,
@@ -298,7 +299,10 @@ class Refresh:
         return self.history_run(cutoff)
 
     def history_run(self, cutoff) -> DataFrame:
-        history = self.table(SILVER_SCHEMA_NAME, HISTORY_TABLE)
+        # A run without rows writes no partition, so the schema is given, not inferred.
+        schema = T.StructType(SILVER_SCHEMA.fields + [T.StructField("run_id", T.LongType())])
+        path = self.layout.path(SILVER_SCHEMA_NAME, HISTORY_TABLE)
+        history = self.spark.read.format(self.layout.fmt).schema(schema).load(path)
         return history.where(F.col("run_id") == F.lit(_micros(cutoff))).select(*SILVER_COLUMNS)
 
     def restore(self, cutoff) -> DataFrame:

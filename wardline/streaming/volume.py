@@ -77,12 +77,24 @@ def run_hourly_volume_stream(
     q2.awaitTermination()
 
 
+_CHANGES_SCHEMA = "window_start timestamp, changes bigint, deletes bigint, batch_id bigint"
+_DOCUMENTS_SCHEMA = "window_start timestamp, documents bigint, batch_id bigint"
+
+
+def _increments(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    # Batches without rows write no files; the schema is given so an empty stream reads as empty.
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
 def hourly_volume(spark: SparkSession, work_path: str) -> DataFrame:
     """Per hour: changes, deletes and distinct documents so far."""
-    changes = spark.read.parquet(f"{work_path}/hourly_changes").select(
+    changes = _increments(spark, f"{work_path}/hourly_changes", _CHANGES_SCHEMA).select(
         "window_start", "changes", "deletes", F.lit(0).cast("bigint").alias("documents")
     )
-    docs = spark.read.parquet(f"{work_path}/hourly_documents").select(
+    docs = _increments(spark, f"{work_path}/hourly_documents", _DOCUMENTS_SCHEMA).select(
         "window_start",
         F.lit(0).cast("bigint").alias("changes"),
         F.lit(0).cast("bigint").alias("deletes"),
