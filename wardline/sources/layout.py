@@ -51,18 +51,23 @@ class Layout:
         return f"{self.root}/{namespace}/{table}"
 
     def create_schemas(self, spark: SparkSession, namespaces: list[str]) -> None:
-        """Creates each namespace in the session catalog if it is absent."""
+        """Creates each namespace in the session catalog if it is absent.
+
+        A new namespace is located under the layout's root, never in a local
+        default warehouse folder; its tables all have their own paths.
+        """
         if not self.register:
             return
         for ns in namespaces:
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{ns}`")
+            location = f"{self.root}/{ns}".replace("'", "\\'")
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{ns}` LOCATION '{location}'")
 
     def overwrite(self, df: DataFrame, namespace: str, table: str) -> None:
         """Replaces a table's rows and schema with ``df``."""
         writer = df.write.format(self.fmt).mode("overwrite").option("path", self.path(namespace, table))
         if self.register:
             spark = df.sparkSession
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}`")
+            self.create_schemas(spark, [namespace])
             spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
             writer.saveAsTable(f"`{namespace}`.`{table}`")
         else:
