@@ -1,50 +1,88 @@
 """Streaming change volume per UTC hour of sync time.
 
-Two streaming queries read the same envelope files:
-
-* a stateless one whose micro-batches add their rows and deletes per hour;
-* one that drops repeated ``(hour, _id)`` pairs in the state store and adds
-  the new pairs per hour, which counts distinct documents exactly.
-
-Each writes its per-batch increments into a table partitioned by batch id;
-a replayed batch overwrites its own partition, so restarts never double
-count. No watermark is set: a late row counts in the hour of its sync time
-however late it arrives. The hourly result sums the increments.
+One stateless streaming query reads the envelope files; each micro-batch, in
+``foreachBatch``:
+
+* adds its rows and deletes per hour to an increments table;
+* takes its distinct ``(hour, _id)`` pairs, keeps those not seen in an
+  earlier batch (a left anti join against the stored pairs of the hours the
+  batch touches only, found by partition pruning), and appends them.
+
+Both steps aggregate map-side before shuffling, so a document holding a third
+of a batch's rows still sends one row per task. The pairs table is
+partitioned by hour and batch id; increments by batch id. A replayed batch
+overwrites its own partitions and reads only earlier batches, so restarts
+never double count. No watermark is set: a late row counts in the hour of its
+sync time however late it arrives. Documents per hour is the number of stored
+pairs of that hour.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions import utc_hour_start
 from wardline.streaming.upsert import envelope_stream
 
+_MICROS_PER_HOUR = 3_600_000_000
+_CHANGES_SCHEMA = "hour_id bigint, changes bigint, deletes bigint, batch_id bigint"
+_PAIRS_SCHEMA = "_id string, hour_id bigint, batch_id bigint"
 
-def _writer(path: str, fmt: str = "parquet"):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.format(fmt)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .save(path)
-        )
 
-    return write
+def _hour_id(ts: str) -> F.Column:
+    return F.floor(F.unix_micros(F.col(ts)) / _MICROS_PER_HOUR).cast("bigint")
 
 
-def _change_increments(batch: DataFrame, batch_id: int, path: str) -> None:
-    per_hour = batch.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("changes"), F.count_if(F.col("_deleted")).cast("bigint").alias("deletes")
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    # Batches without rows write no files; the schema is given so nothing reads as empty.
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
+def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .parquet(path)
     )
-    _writer(path)(per_hour, batch_id)
 
 
-def _document_increments(batch: DataFrame, batch_id: int, path: str) -> None:
-    per_hour = batch.groupBy("window_start").agg(F.count(F.lit(1)).alias("documents"))
-    _writer(path)(per_hour, batch_id)
+@dataclass
+class HourlyVolumeSink:
+    """``foreachBatch`` target adding one micro-batch to the hourly increments and seen pairs."""
+
+    spark: SparkSession
+    work_path: str
+
+    @property
+    def changes_path(self) -> str:
+        return f"{self.work_path}/hourly_changes"
+
+    @property
+    def pairs_path(self) -> str:
+        return f"{self.work_path}/hourly_pairs"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(_hour_id("_synced_at").alias("hour_id"), "_id", "_deleted")
+        per_hour = rows.groupBy("hour_id").agg(
+            F.count(F.lit(1)).alias("changes"), F.count_if(F.col("_deleted")).cast("bigint").alias("deletes")
+        )
+        _write(per_hour.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.changes_path, ["batch_id"])
+
+        pairs = rows.select("hour_id", "_id").distinct()
+        hours = [r.hour_id for r in pairs.select("hour_id").distinct().collect()]
+        if not hours:
+            return
+        seen = _read(self.spark, self.pairs_path, _PAIRS_SCHEMA).where(
+            F.col("hour_id").isin(hours) & (F.col("batch_id") < batch_id)
+        )
+        new = pairs.join(seen.select("hour_id", "_id"), on=["hour_id", "_id"], how="left_anti")
+        _write(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.pairs_path, ["hour_id", "batch_id"])
 
 
 def run_hourly_volume_stream(
@@ -54,52 +92,32 @@ def run_hourly_volume_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Processes everything available in ``source_folder`` and stops; state lives under ``work_path``."""
-    stream = envelope_stream(spark, source_folder, file_glob, max_files_per_trigger).select(
-        utc_hour_start(F.col("_synced_at")).alias("window_start"), "_id", "_deleted"
-    )
-    changes_path = f"{work_path}/hourly_changes"
-    docs_path = f"{work_path}/hourly_documents"
-    q1 = (
-        stream.writeStream.foreachBatch(lambda b, i: _change_increments(b, i, changes_path))
-        .option("checkpointLocation", f"{work_path}/checkpoint_changes")
+    """Processes everything available in ``source_folder`` and stops; progress lives under ``work_path``."""
+    query = (
+        envelope_stream(spark, source_folder, file_glob, max_files_per_trigger)
+        .writeStream.foreachBatch(HourlyVolumeSink(spark, work_path))
+        .option("checkpointLocation", f"{work_path}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    q2 = (
-        stream.dropDuplicates(["window_start", "_id"])
-        .writeStream.foreachBatch(lambda b, i: _document_increments(b, i, docs_path))
-        .option("checkpointLocation", f"{work_path}/checkpoint_documents")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q1.awaitTermination()
-    q2.awaitTermination()
-
-
-_CHANGES_SCHEMA = "window_start timestamp, changes bigint, deletes bigint, batch_id bigint"
-_DOCUMENTS_SCHEMA = "window_start timestamp, documents bigint, batch_id bigint"
-
-
-def _increments(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    # Batches without rows write no files; the schema is given so an empty stream reads as empty.
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    query.awaitTermination()
 
 
 def hourly_volume(spark: SparkSession, work_path: str) -> DataFrame:
     """Per hour: changes, deletes and distinct documents so far."""
-    changes = _increments(spark, f"{work_path}/hourly_changes", _CHANGES_SCHEMA).select(
-        "window_start", "changes", "deletes", F.lit(0).cast("bigint").alias("documents")
+    sink = HourlyVolumeSink(spark, work_path)
+    changes = _read(spark, sink.changes_path, _CHANGES_SCHEMA).select(
+        "hour_id", "changes", "deletes", F.lit(0).cast("bigint").alias("documents")
     )
-    docs = _increments(spark, f"{work_path}/hourly_documents", _DOCUMENTS_SCHEMA).select(
-        "window_start",
+    documents = _read(spark, sink.pairs_path, _PAIRS_SCHEMA).select(
+        "hour_id",
         F.lit(0).cast("bigint").alias("changes"),
         F.lit(0).cast("bigint").alias("deletes"),
-        "documents",
+        F.lit(1).cast("bigint").alias("documents"),
     )
-    return changes.unionByName(docs).groupBy("window_start").agg(
+    totals = changes.unionByName(documents).groupBy("hour_id").agg(
         F.sum("changes").alias("changes"), F.sum("deletes").alias("deletes"), F.sum("documents").alias("documents")
     )
+    return totals.select(
+        F.timestamp_micros(F.col("hour_id") * _MICROS_PER_HOUR).alias("window_start"), "changes", "deletes", "documents"
+    )
