@@ -213,3 +213,17 @@ def test_row_counts_and_schema_profile(spark):
     assert Q.row_count(df).first().total_records == 3
     assert Q.distinct_row_count(df).first().distinct_records == 2
     assert [tuple(r) for r in Q.schema_profile(df).collect()] == [(1, "k", "string"), (2, "v", "int")]
+
+
+def test_preview_is_a_sub_multiset(spark, sf001):
+    from collections import Counter
+
+    from wardline import jobs
+    from wardline.sources import read_envelope
+
+    preview = [tuple(r) for r in jobs.preview_limit(spark, sf001).collect()]
+    assert len(preview) == 10
+    everything = Counter(tuple(r) for r in read_envelope(spark, sf001).collect())
+    assert not Counter(preview) - everything
+    few = envelope(spark, [("a", "{}", False, T0), ("a", "{}", False, T0), ("b", None, None, T0)])
+    assert sorted(map(tuple, E.preview_limit(few, 10).collect()), key=str) == sorted(map(tuple, few.collect()), key=str)
