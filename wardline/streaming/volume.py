@@ -5,12 +5,14 @@ One stateless streaming query reads the envelope files; each micro-batch, in
 
 * adds its rows and deletes per hour to an increments table;
 * takes its distinct ``(hour, _id)`` pairs, keeps those not seen in an
-  earlier batch (a left anti join against the stored pairs of the hours the
+  earlier batch (a left anti join against the stored pairs of the days the
   batch touches only, found by partition pruning), and appends them.
 
 Both steps aggregate map-side before shuffling, so a document holding a third
 of a batch's rows still sends one row per task. The pairs table is
-partitioned by hour and batch id; increments by batch id. A replayed batch
+partitioned by UTC day and batch id, and written through a rebalance on the
+day so each folder gets files of a sensible size; increments are partitioned
+by batch id. A replayed batch
 overwrites its own partitions and reads only earlier batches, so restarts
 never double count. No watermark is set: a late row counts in the hour of its
 sync time however late it arrives. Documents per hour is the number of stored
@@ -28,7 +30,7 @@ from wardline.streaming.upsert import envelope_stream
 
 _MICROS_PER_HOUR = 3_600_000_000
 _CHANGES_SCHEMA = "hour_id bigint, changes bigint, deletes bigint, batch_id bigint"
-_PAIRS_SCHEMA = "_id string, hour_id bigint, batch_id bigint"
+_PAIRS_SCHEMA = "_id string, hour_id bigint, day_id bigint, batch_id bigint"
 
 
 def _hour_id(ts: str) -> F.Column:
@@ -45,7 +47,8 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partitions[0])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .parquet(path)
@@ -74,15 +77,15 @@ class HourlyVolumeSink:
         )
         _write(per_hour.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.changes_path, ["batch_id"])
 
-        pairs = rows.select("hour_id", "_id").distinct()
-        hours = [r.hour_id for r in pairs.select("hour_id").distinct().collect()]
-        if not hours:
+        pairs = rows.select("hour_id", "_id").distinct().withColumn("day_id", F.floor(F.col("hour_id") / 24).cast("bigint"))
+        days = [r.day_id for r in pairs.select("day_id").distinct().collect()]
+        if not days:
             return
         seen = _read(self.spark, self.pairs_path, _PAIRS_SCHEMA).where(
-            F.col("hour_id").isin(hours) & (F.col("batch_id") < batch_id)
+            F.col("day_id").isin(days) & (F.col("batch_id") < batch_id)
         )
         new = pairs.join(seen.select("hour_id", "_id"), on=["hour_id", "_id"], how="left_anti")
-        _write(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.pairs_path, ["hour_id", "batch_id"])
+        _write(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.pairs_path, ["day_id", "batch_id"])
 
 
 def run_hourly_volume_stream(
