@@ -140,3 +140,15 @@ def test_silver_schema(spark, small):
         "int", "string", "int", "string", "string", "string", "string", "string", "string", "string", "int", "string",
         "timestamp", "string",
     ]
+
+
+def test_validation_recomputes_reports_of_rewritten_layers(spark, small):
+    refresh = Refresh(spark, Layout(tempfile.mkdtemp(prefix="wardline-layout-")))
+    raw = read_envelope(spark, small)
+    refresh.run_all(raw)
+    stored = {r.check_name + str(r.column_name): r.observed for r in refresh.layer_validation().where("layer = 'silver'").collect()}
+    # Rewriting silver from fewer rows must not reuse the stored silver report.
+    refresh.silver(bronze=raw.where(F.col("_synced_at") <= F.lit(dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc))))
+    fresh = {r.check_name + str(r.column_name): r.observed for r in refresh.layer_validation().where("layer = 'silver'").collect()}
+    assert fresh["min_recordsNone"] == refresh.silver_table().count()
+    assert fresh["min_recordsNone"] < stored["min_recordsNone"]

@@ -85,6 +85,10 @@ class Refresh:
     layout: Layout
     parallel_writes: int = 4
 
+    def __post_init__(self) -> None:
+        # Layers whose stored quality report was written after their last rewrite.
+        self._fresh_reports: set[str] = set()
+
     # ---- tables -------------------------------------------------------------
     def table(self, namespace: str, name: str) -> DataFrame:
         return self.layout.read(self.spark, namespace, name)
@@ -109,6 +113,7 @@ class Refresh:
     def bronze(self, source: DataFrame) -> DataFrame:
         """Copies the envelope unchanged into ``bronze.patients_raw``: deletes, NULLs and replays stay."""
         self.layout.create_schemas(self.spark, LAYERS)
+        self._fresh_reports.discard("bronze")
         self.layout.overwrite(source.select(*ENVELOPE_COLUMNS), BRONZE_SCHEMA_NAME, BRONZE_TABLE)
         return self.bronze_table()
 
@@ -134,6 +139,7 @@ class Refresh:
     def silver(self, standardize: bool = True, bronze: DataFrame | None = None) -> DataFrame:
         """Parses live bronze rows into ``silver.patients_clean``, replacing rows and schema."""
         source = bronze if bronze is not None else self.bronze_table()
+        self._fresh_reports.discard("silver")
         self.layout.overwrite(to_silver(source, standardize), SILVER_SCHEMA_NAME, SILVER_TABLE)
         return self.silver_table()
 
@@ -154,6 +160,7 @@ class Refresh:
         staged = classify_live(self.bronze_table())
         self.layout.overwrite(staged, SILVER_SCHEMA_NAME, "_classified")
         classified = self.table(SILVER_SCHEMA_NAME, "_classified")
+        self._fresh_reports.discard("silver")
         self.layout.overwrite(rejects_of(classified), SILVER_SCHEMA_NAME, REJECT_TABLE)
         self.layout.overwrite(accepted_of(classified), SILVER_SCHEMA_NAME, SILVER_TABLE)
         return self.silver_table(), self.table(SILVER_SCHEMA_NAME, REJECT_TABLE)
@@ -166,6 +173,7 @@ class Refresh:
         reading only its own columns; they are written as concurrent jobs.
         """
         silver = self.silver_table()
+        self._fresh_reports.discard("gold")
         steps = [
             (lambda spec=spec: self.layout.overwrite(summarize(silver, spec), GOLD_SCHEMA_NAME, spec.name))
             for spec in GOLD_TABLES
@@ -190,15 +198,23 @@ class Refresh:
     def store_report(self, report: DataFrame, layer: str) -> None:
         """Writes a layer's quality report to ``quality.quality_report_<layer>``."""
         self.layout.overwrite(report.select(F.lit(layer).alias("layer"), *Q.REPORT_COLUMNS), QUALITY_SCHEMA_NAME, f"{QUALITY_TABLE}_{layer}")
+        self._fresh_reports.add(layer)
+
+    def layer_report(self, layer: str) -> DataFrame:
+        """A layer's quality report: the stored one when it is current, else computed now."""
+        if layer in self._fresh_reports:
+            return self.table(QUALITY_SCHEMA_NAME, f"{QUALITY_TABLE}_{layer}").select("layer", *Q.REPORT_COLUMNS)
+        compute = {"bronze": self.bronze_quality, "silver": self.silver_quality, "gold": self.gold_quality}[layer]
+        return compute().select(F.lit(layer).alias("layer"), *Q.REPORT_COLUMNS)
 
     def layer_validation(self) -> DataFrame:
         """One report over all layers: presets, schema checks and empty-text checks; stored as a table."""
         bronze = self.bronze_table()
         silver = self.silver_table()
         parts = [
-            self.bronze_quality().select(F.lit("bronze").alias("layer"), *Q.REPORT_COLUMNS),
-            self.silver_quality().select(F.lit("silver").alias("layer"), *Q.REPORT_COLUMNS),
-            self.gold_quality().select(F.lit("gold").alias("layer"), *Q.REPORT_COLUMNS),
+            self.layer_report("bronze"),
+            self.layer_report("silver"),
+            self.layer_report("gold"),
             Q.schema_checks(bronze, BRONZE_TABLE, ENVELOPE_COLUMNS).select(F.lit("bronze").alias("layer"), *Q.REPORT_COLUMNS),
             Q.schema_checks(silver, SILVER_TABLE, SILVER_COLUMNS).select(F.lit("silver").alias("layer"), *Q.REPORT_COLUMNS),
             Q.empty_string_checks(silver, SILVER_TABLE, SILVER_TEXT_COLUMNS).select(
@@ -307,6 +323,7 @@ class Refresh:
 
     def restore(self, cutoff) -> DataFrame:
         """Overwrites the current silver table with the rows the run at ``cutoff`` produced."""
+        self._fresh_reports.discard("silver")
         self.layout.overwrite(self.history_run(cutoff), SILVER_SCHEMA_NAME, SILVER_TABLE)
         return self.silver_table()
 
