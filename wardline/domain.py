@@ -7,7 +7,7 @@ receive these declarations as arguments.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -98,13 +98,12 @@ class Measure:
 
 @dataclass(frozen=True)
 class Summary:
-    """A grouped summary over silver: group keys, measures and the display order."""
+    """A grouped summary over silver: group keys, measures, and the measure that counts rows."""
 
     name: str
     keys: tuple[str, ...]
     measures: tuple[Measure, ...]
     count_column: str | None = None
-    null_dimension_keys: tuple[str, ...] = field(default=())
 
 
 def _count(name: str) -> Measure:
