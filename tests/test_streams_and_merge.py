@@ -103,3 +103,18 @@ def test_small_change_rewrites_one_bucket(spark, small):
     assert sum(1 for b in after if after[b] == 2) == 1
     assert store.current().where(f"_id = '{one._id}'").count() == 0
     assert store.high_water_mark() == dt.datetime(2031, 1, 1)
+
+
+def test_bucket_emptied_by_deletes_stays_empty(spark):
+    schema = "_id string, data string, _deleted boolean, _synced_at timestamp"
+    t1, t2 = dt.datetime(2026, 1, 1, tzinfo=UTC), dt.datetime(2026, 1, 2, tzinfo=UTC)
+    docs = [(f"doc{i}", f'{{"patient_id": {i}}}', False, t1) for i in range(3)]
+    store = MergeStore(spark, tempfile.mkdtemp(prefix="wardline-merge-") + "/state", buckets=512)
+    merge_changes(store, spark.createDataFrame(docs, schema))
+    buckets = store.state.latest_versions()
+    assert len(buckets) == 3
+    # Deleting every document empties every bucket; none may fall back to version 1.
+    deletes = spark.createDataFrame([(d[0], None, True, t2) for d in docs], schema)
+    merge_changes(store, deletes)
+    assert store.current().count() == 0
+    assert set(store.state.latest_versions().values()) == {2}
