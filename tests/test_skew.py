@@ -22,6 +22,14 @@ CHECKED = [
     "hospital_analysis",
     "schema_drift",
     "hourly_sync_volume_stream",
+    "silver_upsert_stream",
+    "hospital_counts_stream",
+    "silver_quality",
+    "check_duplicate_keys",
+    "check_duplicate_rows",
+    "reject_corrupt",
+    "volume_alerts",
+    "admission_anomalies",
 ]
 
 
