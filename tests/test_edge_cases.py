@@ -45,6 +45,12 @@ PARSE_CASES = [
     ('{"patient_id":1,"age":45,"age":"x"}', 1, None),
     ('{"patient_id":1,"age":"x","age":45}', 1, 45),
     ('{"patient_id":1,"age":45,"age":null}', 1, None),
+    ('{"patient_id":1}{"age":2}', None, None),
+    ('{"patient_id":1} {"age":2}', None, None),
+    ('{"patient_id":1},{"age":2}', None, None),
+    ('{"patient_id":1}}', None, None),
+    ('{"patient_id":1,"notes":"a } { b }}","age":3}', 1, 3),
+    ('{"patient_id":1,"x":{"y":{"z":[{"a":1},{"b":2}]}},"age":4}', 1, 4),
 ]
 
 
@@ -170,6 +176,8 @@ def test_reject_reasons(spark):
         '{"patient_id": 1} tail',
         '{"patient_id": 1, "age": 45, "age": "x"}',
         '{"patient_id": 1, "age": "x", "age": 45}',
+        '{"patient_id": 1}{"age": 2}',
+        '{"patient_id": 1, "notes": "} {"}',
     ]
     out = {r._id: r.reason for r in reject_corrupt(live(spark, payloads)).collect()}
     assert out == {
@@ -180,6 +188,7 @@ def test_reject_reasons(spark):
         "d4": "missing_key",
         "d6": "corrupt_payload",
         "d7": "corrupt_payload",
+        "d9": "corrupt_payload",
     }
 
 

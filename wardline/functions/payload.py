@@ -26,13 +26,21 @@ def is_blank(data: Column) -> Column:
 
 
 def payload_is_object_text(data: Column) -> Column:
-    """Cheap shape test: the trimmed text opens with '{' and closes with '}'.
+    """Shape test: the trimmed text is one JSON object and nothing after it.
 
     The JSON reader stops after the first complete object, so text such as
-    '{"a": 1} tail' would otherwise pass as a valid document.
+    '{"a": 1} tail' or '{"a": 1}{"b": 2}' would otherwise pass as a valid
+    document. The text must open with '{' and close with '}'. Text in which a
+    closing brace is followed by another brace (or by a comma and an opening
+    brace) may hold more than one value; only such text, rarely met, is
+    parsed once more wrapped in brackets, and must give exactly one element.
     """
     trimmed = F.trim(data, F.lit(_JSON_SPACE))
-    return trimmed.startswith("{") & trimmed.endswith("}")
+    braces = trimmed.startswith("{") & trimmed.endswith("}")
+    suspicious = data.rlike(r"\}[ \t\n\r]*,?[ \t\n\r]*[{}]")
+    wrapped = F.from_json(F.concat(F.lit("["), data, F.lit("]")), T.ArrayType(T.StringType()))
+    single = F.coalesce(F.size(wrapped), F.lit(-1)) == 1
+    return braces & F.when(suspicious, single).otherwise(F.lit(True))
 
 
 def _typed_parse(data: Column) -> Column:
