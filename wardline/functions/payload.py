@@ -30,14 +30,15 @@ def payload_is_object_text(data: Column) -> Column:
 
     The JSON reader stops after the first complete object, so text such as
     '{"a": 1} tail' or '{"a": 1}{"b": 2}' would otherwise pass as a valid
-    document. The text must open with '{' and close with '}'. Text in which a
-    closing brace is followed by another brace (or by a comma and an opening
-    brace) may hold more than one value; only such text, rarely met, is
-    parsed once more wrapped in brackets, and must give exactly one element.
+    document. The text must open with '{' and close with '}'. Only text whose
+    first '}' is not its last byte (nested objects, braces inside strings,
+    trailing white space, or a second value) is parsed once more wrapped in
+    brackets, and must give exactly one element; a flat document ends at its
+    first '}', so the check costs one byte search.
     """
     trimmed = F.trim(data, F.lit(_JSON_SPACE))
     braces = trimmed.startswith("{") & trimmed.endswith("}")
-    suspicious = data.rlike(r"\}[ \t\n\r]*,?[ \t\n\r]*[{}]")
+    suspicious = F.octet_length(F.substring_index(data, "}", 1)) + 1 != F.octet_length(data)
     wrapped = F.from_json(F.concat(F.lit("["), data, F.lit("]")), T.ArrayType(T.StringType()))
     single = F.coalesce(F.size(wrapped), F.lit(-1)) == 1
     return braces & F.when(suspicious, single).otherwise(F.lit(True))
