@@ -68,17 +68,21 @@ def normal_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def word_pairs(words: Column) -> Column:
-    """The distinct neighbouring word pairs."""
-    pairs = F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda i: F.concat_ws(" ", F.slice(words, i, 2)))
-    return F.when(F.size(words) > 1, F.array_distinct(pairs)).otherwise(F.array().cast("array<string>"))
+def word_pairs(text: Column) -> Column:
+    """The distinct neighbouring word pairs of a text."""
+
+    def pairs(words: Column) -> Column:
+        each = F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda i: F.array_join(F.slice(words, i, 2), " "))
+        return F.when(F.size(words) > 1, F.array_distinct(each)).otherwise(F.array().cast("array<string>"))
+
+    return let(normal_words(text), pairs)
 
 
 def license_matches(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TEMPLATES, least: float = LEAST_DICE) -> DataFrame:
     """One row per document: its ``matches``, best first, as (dice, license, passage)."""
     spark = docs.sparkSession
     rows = [(name, text) for name, texts in sorted(templates.items()) for text in texts]
-    prepared = spark.createDataFrame(rows, "license string, text string").select("license", word_pairs(normal_words(F.col("text"))).alias("pairs"))
+    prepared = spark.createDataFrame(rows, "license string, text string").select("license", word_pairs(F.col("text")).alias("pairs"))
     known = prepared.collect()
     templates_column = F.array(*[F.struct(F.lit(t["license"]).alias("license"), F.lit(t["pairs"]).alias("pairs")) for t in known])
     sizes = [f(len(t["pairs"]) for t in known) for f in (min, max)]
@@ -91,7 +95,7 @@ def license_matches(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] =
             dice = lambda t: 2 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(pairs) + F.size(t["pairs"]))
             return F.filter(F.transform(close, lambda t: F.struct((-dice(t)).alias("less"), t["license"].alias("license"), passage.alias("passage"))), lambda m: -m["less"] >= least)
 
-        return let(word_pairs(normal_words(passage)), compared)
+        return let(word_pairs(passage), compared)
 
     # A pair takes three characters at least, and a repeated pair counts once, so length bounds a passage from below only.
     long_enough = lambda p: F.length(p) >= 3 * fewest

@@ -29,3 +29,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of each document and whether it is kept."""
     return quality_rules.quality_report(_table(spark, tables_dir, "documents"))
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each page."""
+    raise NotImplementedError
+
+
+token_files = toxicity = near_duplicates = repeated_text = page_text
