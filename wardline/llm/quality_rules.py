@@ -103,12 +103,10 @@ def fit_fences(counts: DataFrame) -> DataFrame:
 
     own = limits(groups, ["lang", "source"], "own")
     by_lang = limits(groups.groupBy("lang").agg(*merged), ["lang"], "wide").withColumnRenamed("lang", "of_lang")
-    overall = groups.agg(*merged).where(F.col("n").isNotNull())
-    everything = limits(overall, [], "all").drop("all_n").withColumn("one", F.lit(1))
-    return (
-        own.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).withColumn("one", F.lit(1)).join(everything, "one")
-        .select("lang", "source", F.when(F.col("own_n") >= LEAST_GROUP, F.col("own")).when(F.col("wide_n") >= LEAST_GROUP, F.col("wide")).otherwise(F.col("all")).alias("limits"))
-    )
+    everything = limits(groups.agg(*merged).where("n is not null"), [], "all").first()
+    overall = F.struct(*[F.lit(everything and everything["all"][x]).cast("double").alias(x) for x in names])
+    chosen = F.when(F.col("own_n") >= LEAST_GROUP, F.col("own")).when(F.col("wide_n") >= LEAST_GROUP, F.col("wide")).otherwise(overall)
+    return own.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).select("lang", "source", chosen.alias("limits"))
 
 
 def judge(counts: DataFrame, fences: DataFrame) -> DataFrame:

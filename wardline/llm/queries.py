@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.llm import decontaminate, licenses, mixing, quality_rules
+from wardline.llm import near_duplicates as near
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,4 +37,9 @@ def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     raise NotImplementedError
 
 
-token_files = toxicity = near_duplicates = repeated_text = page_text
+token_files = toxicity = repeated_text = page_text
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of documents whose sets of three-word shingles overlap by at least 85 percent."""
+    return near.near_duplicates(_table(spark, tables_dir, "documents"), width=3, percent=85)
