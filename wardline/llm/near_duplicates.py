@@ -209,7 +209,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
     paired = families.join(blocks, "family").withColumn("own", own).select("family", "member", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     placed = paired.select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "member")
-    sets = placed.join(texts, F.col("member") == F.col("doc_id")).select("family", "i", "j", "doc_id", "text").mapInArrow(_shingled(width), "family long, i int, j int, doc_id long, shingles binary")
+    # Merging keeps one plan at every size: members would else be broadcast while they are few.
+    sets = placed.join(texts.hint("merge"), F.col("member") == F.col("doc_id")).select("family", "i", "j", "doc_id", "text").mapInArrow(_shingled(width), "family long, i int, j int, doc_id long, shingles binary")
     links = sets.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j", "doc_id").mapInArrow(_confirmed(percent), "a long, b long")
     merged = connected_components(links).select(F.col("node").alias("first_id"), "component")
 
