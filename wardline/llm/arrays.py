@@ -55,12 +55,16 @@ def text_chunks(texts: pa.Array, most: int = CHUNK) -> Iterator[tuple[int, np.nd
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, powers: Powers) -> tuple[np.ndarray, np.ndarray]:
+#: ASCII characters other than letters and digits.
+MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, powers: Powers, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each lower-cased word, and the offsets of each text's words among them."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     up, down = powers.to(len(data) + 1)
-    inside = np.concatenate([[False], ~_SPACE[data], [False]])
+    inside = np.concatenate([[False], ~gaps[data], [False]])
     starts, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     edges = offsets[1:-1]
     split = edges[inside[edges] & inside[edges + 1]]  # a text ends and the next begins without white space between

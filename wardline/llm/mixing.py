@@ -3,11 +3,15 @@
 A classifier fitted on labelled documents gives every document a probability
 for each domain. Each document then gets a rate, the number of times it should
 be seen, so that the expected tokens per domain match the targets. The rates
-solve a least-squares problem under ``rate >= 0`` by projected gradient steps:
+solve a least-squares problem under ``0 <= rate`` by projected gradient steps:
 a step needs only one total per domain from the whole corpus, and every
 document's rate follows from those totals, so nothing per document is ever
 gathered in one place.
 
+The corpus grows rather than thinning its first domain, and no document is seen
+more than ``MOST_SEEN`` times; targets out of reach under that are met as
+closely as the steps get.
+
 Null texts have no words, a rate like any other document of their probabilities
 and no effect on the totals. Without labels of two domains every document
 counts fully to the first domain. Repeated rows get equal rates.
@@ -31,7 +35,10 @@ TARGETS: Mapping[str, float] = {"good": 0.90, "poor": 0.08, "toxic": 0.02}
 #: Labelled documents that the classifier is fitted on, at most.
 LABELLED = 20_000
 BUCKETS = 1 << 14
-STEPS, CLOSE = 40, 1e-4
+STEPS, CLOSE = 25, 1e-4
+MOST_SEEN = 4.0
+#: Tokens of the first domain after mixing, at least, of those it has.
+KEPT = 1.05
 
 
 def label_domain() -> Column:
@@ -60,29 +67,34 @@ def fit_rates(members: DataFrame, targets: list[float]) -> Column:
 
     Least squares over the domain totals, scaled by the totals' own Gram
     matrix, under which a step of one is safe. Steps start from a rate of one
-    for every document and end when each total is within ``CLOSE`` of its target.
+    for every document and end when each total is within ``CLOSE`` of its target or steps
+    gain less than two percent.
     """
     k = len(targets)
     p = [F.col("p")[i] for i in range(k)]
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    totals = members.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), *[F.coalesce(F.sum(F.col("n_tokens") * p[i] * p[j]), F.lit(0.0)) for i, j in pairs]).first()
+    own = F.coalesce(F.sum(F.col("n_tokens") * p[0]), F.lit(0.0))
+    totals = members.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), own, *[F.coalesce(F.sum(F.col("n_tokens") * p[i] * p[j]), F.lit(0.0)) for i, j in pairs]).first()
     gram = np.zeros((k, k))
-    for (i, j), value in zip(pairs, totals[1:]):
+    for (i, j), value in zip(pairs, totals[2:]):
         gram[i, j] = gram[j, i] = value
-    wanted, whole = np.array(targets) / sum(targets) * totals[0], totals[0]
+    shares, whole = np.array(targets) / sum(targets), totals[0]
+    wanted, best = shares * max(whole, KEPT * totals[1] / shares[0]), np.inf
     steps: list[list[float]] = []
 
     def rate() -> Column:
         if not steps:
             return F.lit(1.0)
-        moved = lambda r, s: F.greatest(F.lit(0.0), r + sum((s[i] * p[i] for i in range(1, k)), s[0] * p[0]))
+        moved = lambda r, s: F.least(F.lit(MOST_SEEN), F.greatest(F.lit(0.0), r + sum((s[i] * p[i] for i in range(1, k)), s[0] * p[0])))
         return F.aggregate(F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in steps]), F.lit(1.0), moved)
 
     while whole and len(steps) < STEPS:
         now = members.select("n_tokens", "p", rate().alias("rate")).agg(*[F.sum(F.col("n_tokens") * F.col("rate") * p[i]) for i in range(k)]).first()
         short = wanted - np.array(now, dtype=float)
-        if np.abs(short).max() <= CLOSE * whole:
+        off = np.abs(short).max()
+        if off <= CLOSE * whole or off > 0.98 * best:
             break
+        best = off
         steps.append((np.linalg.pinv(gram) @ short).tolist())
     return rate()
 

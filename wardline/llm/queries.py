@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.llm import decontaminate, licenses, mixing, quality_rules
 from wardline.llm import near_duplicates as near
+from wardline.llm import page_text as pages
+from wardline.llm import repeated_text as repeats
+from wardline.llm.shared import shared_folder
+from wardline.llm.token_files import read_tokens, write_tokens
+from wardline.llm.toxicity import toxicity_report
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,12 +41,27 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each page."""
-    raise NotImplementedError
+    return pages.extract_pages(_table(spark, tables_dir, "pages"))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all documents as token files and reads back where each lies."""
+    path = shared_folder(spark, "token-files")
+    write_tokens(_table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", path)
+    return read_tokens(spark, path)
 
 
-token_files = toxicity = repeated_text = page_text
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity categories of each document."""
+    return toxicity_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of documents whose sets of three-word shingles overlap by at least 85 percent."""
     return near.near_duplicates(_table(spark, tables_dir, "documents"), width=3, percent=85)
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages of 200 bytes that occur more than once."""
+    return repeats.repeated_report(_table(spark, tables_dir, "documents"))
