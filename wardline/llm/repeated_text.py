@@ -300,7 +300,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeated = anchors.repartition("gram").sortWithinPartitions("gram").mapInArrow(_repeated, "k1 long, k2 long, at long")
     places = repeated.groupBy("k1", "k2").agg(F.collect_list("at").alias("places"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    held = texts.hint("merge").join(places, ["k1", "k2"]).select("k1", "k2", "text", "places")
+    # Both joins read the texts dealt by the same keys with the same columns, so Spark moves them once.
+    held = texts.hint("merge").join(places, ["k1", "k2"]).select("k1", "k2", "text", "places", "doc_id")
     runs = held.mapInArrow(_sorted_runs(buckets), "bucket int, shared array<int>, tails array<binary>, front array<int>, n array<int>, k1 array<long>, k2 array<long>, at array<long>")
     spans = runs.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_merged, "k1 long, k2 long, start long, end long")
     of_text = spans.groupBy("k1", "k2").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
