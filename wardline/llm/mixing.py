@@ -115,7 +115,8 @@ def copies(rate: Column) -> Column:
 
 def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
     """The documents, each as often as its rate says."""
-    members = domain_probabilities(docs, labels, list(targets))
+    rows = docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    members = domain_probabilities(rows, labels, list(targets))
     rate = fit_rates(stored(members.select("n_tokens", "p"), "memberships"), list(targets.values()))
-    counted = members.withColumn("text_hash", F.xxhash64("text")).withColumn("_copies", copies(rate))
-    return counted.where("_copies > 0").select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy")
+    counted = members.withColumn("text_hash", F.xxhash64("text")).withColumn("copies", copies(rate)).where("copies > 0")
+    return counted.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

@@ -167,7 +167,7 @@ def decode(data: bytes) -> np.ndarray:
         w[:] = part
         x = np.where(is_two, model.two, np.where(is_one, model.one, _FIRST[size] + more.astype(np.int64))).astype(np.uint16)
         at = _settle(l, w)
-        code[at] = code[at] << _U(32) | words[at, read[at]]
+        code[at] = code[at] << _U(32) | words[at, np.minimum(read[at], words.shape[1] - 1)]  # damaged code may ask for more
         read[at] += 1
         l[at] <<= _U(32)
         w[at] <<= _U(32)
