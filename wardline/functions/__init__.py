@@ -2,7 +2,7 @@
 
 from wardline.functions.bands import age_band, band, life_stage
 from wardline.functions.dates import month_number, month_start, strict_date, utc_date, utc_hour_start
-from wardline.functions.payload import is_blank, payload_is_object_text, with_parsed_payload
+from wardline.functions.payload import is_blank, well_formed_object, with_parsed_payload
 from wardline.functions.text import first_line_normalised, title_case, upper_text
 
 __all__ = [
@@ -13,7 +13,7 @@ __all__ = [
     "life_stage",
     "month_number",
     "month_start",
-    "payload_is_object_text",
+    "well_formed_object",
     "strict_date",
     "title_case",
     "upper_text",

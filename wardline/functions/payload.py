@@ -13,6 +13,9 @@ _JSON_SPACE = " \t\n\r"
 
 PARSE_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
 
+#: JSON as its standard has it: no single quotes, no NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowUnquotedFieldNames": "false"}
+
 # The integer keys read as text: a text field never fails to convert, so this
 # parse keeps the last occurrence of each key and flags only malformed text.
 _TEXT_INTS_SCHEMA = T.StructType(
@@ -32,20 +35,27 @@ def payload_is_object_text(data: Column) -> Column:
     '{"a": 1} tail' or '{"a": 1}{"b": 2}' would otherwise pass as a valid
     document. The text must open with '{' and close with '}'. Only text whose
     first '}' is not its last byte (nested objects, braces inside strings,
-    trailing white space, or a second value) is parsed once more wrapped in
-    brackets, and must give exactly one element; a flat document ends at its
-    first '}', so the check costs one byte search.
+    trailing white space, or a second value) is parsed once more as the first of
+    two elements, the second being the text's own hash; a text that closes the
+    added bracket itself can't supply that. A flat document ends at its first
+    '}', so the check costs one byte search.
     """
     trimmed = F.trim(data, F.lit(_JSON_SPACE))
     braces = trimmed.startswith("{") & trimmed.endswith("}")
     suspicious = F.octet_length(F.substring_index(data, "}", 1)) + 1 != F.octet_length(data)
-    wrapped = F.from_json(F.concat(F.lit("["), data, F.lit("]")), T.ArrayType(T.StringType()))
-    single = F.coalesce(F.size(wrapped), F.lit(-1)) == 1
+    mark = F.xxhash64(data).cast("string")
+    wrapped = F.from_json(F.concat(F.lit("["), data, F.lit(',"'), mark, F.lit('"]')), T.ArrayType(T.StringType()), STRICT)
+    single = F.coalesce(F.get(wrapped, F.lit(1)) == mark, F.lit(False))
     return braces & F.when(suspicious, single).otherwise(F.lit(True))
 
 
+def well_formed_object(data: Column) -> Column:
+    """True when the text is exactly one well-formed JSON object."""
+    return payload_is_object_text(data) & F.from_json(data, T.MapType(T.StringType(), T.StringType()), STRICT).isNotNull()
+
+
 def _typed_parse(data: Column) -> Column:
-    parsed = F.from_json(data, PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"})
+    parsed = F.from_json(data, PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE", **STRICT})
     shaped = payload_is_object_text(data)
     marked = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in PAYLOAD_SCHEMA.fields], data.alias(CORRUPT_COLUMN))
     return F.when(is_blank(data), F.lit(None).cast(PARSE_SCHEMA)).when(shaped, parsed).otherwise(marked)
@@ -68,14 +78,13 @@ def with_parsed_payload(df: DataFrame, data: str = "data", out: str = "_payload"
     a second time, as text, which gives their last occurrence: a field whose
     last value is not that integer becomes NULL, and a row whose only failures
     were earlier occurrences is not corrupt. Nearly all rows are parsed once.
-    A last value that is the quoted text of the same integer
-    (``"age": 45, "age": "45"``) cannot be told apart and keeps 45.
+    Whether that last occurrence is quoted text is read off the document.
 
     The steps are separate projections; Spark does not merge projections that
     would repeat an expensive expression, so each parse runs once per row.
     """
     typed, text = f"{out}_typed", f"{out}_text"
-    text_opts = {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    text_opts = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, **STRICT}
     step = df.withColumn(typed, _typed_parse(F.col(data)))
     flagged = F.col(typed)[CORRUPT_COLUMN].isNotNull()
     step = step.withColumn(text, F.when(flagged, F.from_json(F.col(data), _TEXT_INTS_SCHEMA, text_opts)))
@@ -91,7 +100,8 @@ def _refine_flagged(typed: Column, text: Column, data: Column) -> Column:
         value = typed[f.name]
         if f.name in INTEGER_KEYS:
             last = text[f.name]
-            agrees = last.try_cast("int").eqNullSafe(value) & value.isNotNull()
+            quoted = data.rlike(rf'(?s).*"{f.name}"\s*:\s*"(?!.*"{f.name}"\s*:)')
+            agrees = last.try_cast("int").eqNullSafe(value) & value.isNotNull() & ~quoted
             bad = bad | (last.isNotNull() & ~agrees)
             value = F.when(~flagged, value).when(agrees, value)
         fields.append(value.alias(f.name))

@@ -12,11 +12,14 @@ def upper_text(col: Column) -> Column:
 
 
 def title_case(col: Column) -> Column:
-    """Lower-cases the text, then upper-cases its first letter and each letter after a space.
+    """Lower-cases the text, then upper-cases its first letter and each letter after white space.
 
-    A hyphen starts no new word: 'COVID-19' becomes 'Covid-19'.
+    A hyphen starts no new word: 'COVID-19' becomes 'Covid-19'. ``initcap``
+    starts words only at spaces, so the few texts with other white space get a
+    space after each such character for its work, marked to be taken out again.
     """
-    return F.initcap(col)
+    spaced = F.regexp_replace(col, r"([\t\n\x0B\f\r])", "$1\uE000 ")
+    return F.when(col.rlike(r"[\t\n\x0B\f\r]"), F.replace(F.initcap(spaced), F.lit("\uE000 "), F.lit(""))).otherwise(F.initcap(col))
 
 
 def first_line_normalised(col: Column) -> Column:

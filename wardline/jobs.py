@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import domain as D
+from wardline.functions import utc_date
 from wardline.operators import analytics as A
 from wardline.operators import envelope as E
 from wardline.operators import monitor as M
@@ -28,7 +29,7 @@ from wardline.plans.layers import Refresh
 from wardline.plans.merge import MergeStore, merge_changes
 from wardline.sources.documents import documents_replace, rows_to_documents
 from wardline.sources.layout import Layout
-from wardline.sources.tables import read_admission_extract, read_envelope, read_run_log, temp_view_sql
+from wardline.sources.tables import read_admission_extract, read_envelope, read_run_log, table_path, temp_view_sql
 from wardline.streaming.upsert import hospital_counts, run_upsert_stream
 from wardline.streaming.volume import hourly_volume, run_hourly_volume_stream
 
@@ -53,11 +54,11 @@ def _summary(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _refreshed(spark: SparkSession, tables_dir: str, label: str) -> Refresh:
-    """Runs bronze, silver and gold (with their checks) into a fresh layout."""
+    """Runs bronze, silver and gold into a fresh layout; checks are left to the jobs that report them."""
     refresh = Refresh(spark, Layout.fresh(spark, label))
-    refresh.bronze_with_checks(_raw(spark, tables_dir))
-    refresh.silver_with_checks()
-    refresh.gold_with_checks()
+    refresh.bronze(_raw(spark, tables_dir))
+    refresh.silver()
+    refresh.gold()
     return refresh
 
 
@@ -140,7 +141,7 @@ def restore_run(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFA
 def silver_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the envelope into a current table of live documents."""
     layout = Layout.fresh(spark, "upsert-stream")
-    state, _ = run_upsert_stream(spark, tables_dir, layout.root, file_glob="patient_docs.parquet")
+    state, _ = run_upsert_stream(spark, table_path(tables_dir, "patient_docs"), layout.root)
     return state.current()
 
 
@@ -148,7 +149,7 @@ def hospital_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the envelope into per-hospital counts over current live documents."""
     layout = Layout.fresh(spark, "counts-stream")
     _, counts = run_upsert_stream(
-        spark, tables_dir, layout.root, with_counts=True, file_glob="patient_docs.parquet"
+        spark, table_path(tables_dir, "patient_docs"), layout.root, with_counts=True
     )
     return hospital_counts(counts)
 
@@ -156,7 +157,7 @@ def hospital_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_sync_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the envelope into changes, deletes and documents per UTC hour."""
     layout = Layout.fresh(spark, "hourly-stream")
-    run_hourly_volume_stream(spark, tables_dir, layout.root, file_glob="patient_docs.parquet")
+    run_hourly_volume_stream(spark, table_path(tables_dir, "patient_docs"), layout.root)
     return hourly_volume(spark, layout.root)
 
 
@@ -557,6 +558,17 @@ def bill_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.bill_prediction_model(_silver(spark, tables_dir))
 
 
+def daily_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients in house per hospital and day, over the current admissions."""
+    last = _raw(spark, tables_dir).agg(F.max(utc_date(F.col("_synced_at")))).first()[0]
+    return A.daily_census(incremental_merge(spark, tables_dir), last)
+
+
+def source_silver_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients whose number of admissions differs between the source extract and current silver."""
+    return A.row_count_diff(read_admission_extract(spark, tables_dir), incremental_merge(spark, tables_dir))
+
+
 def length_of_stay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stay lengths per hospital and disease, with counts of impossible and open stays."""
     return A.length_of_stay(_silver(spark, tables_dir))

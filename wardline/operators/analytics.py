@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,85 +97,88 @@ def distinct_patients_estimate(silver: DataFrame, key: str = "hospital_name", rs
     )
 
 
-BILL_FEATURES_CATEGORICAL = ["hospital_name", "disease", "city", "gender", "payment_method"]
-BILL_FEATURES_NUMERIC = ["age", "stay_days"]
+BILL_CATEGORIES = ["hospital_name", "disease", "city", "gender", "payment_method"]
+BILL_NUMBERS = ["age", "stay_days", "stay_known"]
+#: Columns that categories are hashed to; free text can't widen the model.
+BILL_BUCKETS = 1 << 12
 
 
-def bill_training_rows(silver: DataFrame) -> DataFrame:
-    """Rows usable for the bill model: a bill in range, an age, and the length of stay in days."""
-    admit = strict_date(F.col("admission_date"))
-    discharge = strict_date(F.col("discharge_date"))
-    stay = F.datediff(discharge, admit)
-    # Feature names cannot be empty, so NULL and '' categories get names of their own.
-    categories = [
-        F.when(F.col(c).isNull(), "(null)").when(F.col(c) == "", "(empty)").otherwise(F.col(c)).alias(c)
-        for c in BILL_FEATURES_CATEGORICAL
-    ]
+def bill_rows(silver: DataFrame) -> DataFrame:
+    """Silver rows as inputs of the bill model; ``usable`` marks those with a bill and an age in range."""
+    stay = F.datediff(strict_date(F.col("discharge_date")), strict_date(F.col("admission_date")))
+    known = F.coalesce(stay >= 0, F.lit(False))
     return silver.select(
-        *categories,
+        "patient_id",
+        *[F.coalesce(F.col(c), F.lit("(null)")).alias(c) for c in BILL_CATEGORIES],
         F.col("age").cast("double").alias("age"),
-        F.when((stay >= 0) & (stay <= 365), stay).otherwise(F.lit(-1)).cast("double").alias("stay_days"),
+        F.when(known, stay).otherwise(0).cast("double").alias("stay_days"),
+        known.cast("double").alias("stay_known"),
         F.col("bill_amount").cast("double").alias("label"),
-        F.col("patient_id"),
-    ).where(F.col("label").between(0, 1_000_000) & F.col("age").between(0, 120))
+        F.coalesce(F.col("bill_amount").between(0, 1_000_000) & F.col("age").between(0, 120), F.lit(False)).alias("usable"),
+    )
 
 
 def bill_prediction_model(silver: DataFrame, test_share: float = 0.2, seed: int = 7) -> DataFrame:
     """Trains a linear model of the bill on hospital, disease, city, gender, payment, age and stay.
 
-    Rows are split into training and held-out sets by a hash of the patient id
-    and row content, so the split is stable across runs. The result is one row
-    of held-out error next to that of always predicting the training mean.
+    Patients are split into training and held-out ones by a hash of their id, so
+    all versions and stays of a patient fall on one side, in every run. The
+    result is one row of held-out error next to that of always predicting the
+    training mean, with the rows left out for want of a bill or age in range.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.evaluation import RegressionEvaluator
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher
     from pyspark.ml.regression import LinearRegression
 
     workspace_root(silver.sparkSession)
-    rows = bill_training_rows(silver)
-    bucket = F.abs(F.xxhash64(*rows.columns, F.lit(seed))) % 1000
-    # Fitting and scoring read the rows several times: materialise them once in
-    # the checkpoint directory instead of parsing the documents on every pass.
-    rows = rows.withColumn("_holdout", bucket < int(test_share * 1000)).checkpoint(eager=True)
-    train = rows.where(~F.col("_holdout"))
-    test = rows.where(F.col("_holdout"))
-    n_train, n_test = train.count(), test.count()
-    spark = silver.sparkSession
-    out_schema = "model string, n_train bigint, n_test bigint, rmse double, mae double, r2 double, baseline_rmse double"
+    held_out = F.pmod(F.xxhash64("patient_id", F.lit(seed)), F.lit(1000)) < int(test_share * 1000)
+    # Stored before any filter, so documents are parsed once.
+    rows = bill_rows(silver).withColumn("_holdout", held_out).checkpoint(eager=True)
+    train, test = (rows.where(F.col("usable") & side) for side in (~F.col("_holdout"), F.col("_holdout")))
+    n_train, n_test, left_out = rows.agg(
+        F.count_if(F.col("usable") & ~F.col("_holdout")), F.count_if(F.col("usable") & F.col("_holdout")), F.count_if(~F.col("usable"))
+    ).first()
+    schema = "model string, n_train bigint, n_test bigint, n_left_out bigint, rmse double, mae double, r2 double, baseline_rmse double"
+    counts = ("linear_regression", n_train, n_test, left_out)
     if n_train == 0 or n_test == 0:
         # Nothing to fit or to score: the counts say so and the errors stay NULL.
-        return spark.createDataFrame([("linear_regression", n_train, n_test, None, None, None, None)], out_schema)
-
-    indexed = [f"{c}_idx" for c in BILL_FEATURES_CATEGORICAL]
-    encoded = [f"{c}_vec" for c in BILL_FEATURES_CATEGORICAL]
-    stages = [
-        StringIndexer(inputCols=BILL_FEATURES_CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=encoded + BILL_FEATURES_NUMERIC, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0),
-    ]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test)
-    train_mean = train.agg(F.avg("label")).first()[0]
-    scored = scored.withColumn("m", F.lit(train_mean).cast("double"))
-    ev = RegressionEvaluator(labelCol="label", predictionCol="prediction")
-    rmse = ev.evaluate(scored, {ev.metricName: "rmse"})
-    mae = ev.evaluate(scored, {ev.metricName: "mae"})
-    r2 = ev.evaluate(scored, {ev.metricName: "r2"})
-    base = scored.agg(
-        F.sqrt(F.avg((F.col("label") - F.col("m")) ** 2)).alias("baseline_rmse"),
-        F.count(F.lit(1)).alias("n_test"),
-    )
-    return base.select(
-        F.lit("linear_regression").alias("model"),
-        F.lit(n_train).cast("bigint").alias("n_train"),
-        "n_test",
-        F.lit(rmse).alias("rmse"),
-        F.lit(mae).alias("mae"),
-        F.lit(r2).alias("r2"),
-        "baseline_rmse",
-    )
+        return silver.sparkSession.createDataFrame([(*counts, None, None, None, None)], schema)
+
+    hashed = FeatureHasher(inputCols=BILL_CATEGORIES + BILL_NUMBERS, outputCol="features", numFeatures=BILL_BUCKETS)
+    model = Pipeline(stages=[hashed, LinearRegression(regParam=0.1, solver="l-bfgs", maxIter=100)]).fit(train)
+    mean = train.agg(F.avg("label")).first()[0]
+    off = F.col("label") - F.col("prediction")
+    errors = model.transform(test).agg(
+        F.sqrt(F.avg(off * off)), F.avg(F.abs(off)), 1 - F.sum(off * off) / F.nullif(F.var_pop("label") * F.count("label"), F.lit(0.0)),
+        F.sqrt(F.avg((F.col("label") - mean) * (F.col("label") - mean))),
+    ).first()
+    return silver.sparkSession.createDataFrame([(*counts, *errors)], schema)
+
+
+def daily_census(stays: DataFrame, last_day: dt.date | None) -> DataFrame:
+    """Stays that cover each day up to ``last_day``, per hospital: (hospital_name, day, in_house).
+
+    A stay covers its admission and discharge day and all between; without a
+    discharge it lasts to ``last_day``. Stays add one at their first day and
+    take it away after their last, so a long stay costs two rows.
+    """
+    first, last = strict_date(F.col("admission_date")), F.lit(last_day).cast("date")
+    end = F.when(F.col("discharge_date").isNull(), last).otherwise(strict_date(F.col("discharge_date")))
+    spans = stays.select("hospital_name", first.alias("first"), end.alias("end")).select("hospital_name", F.when(F.col("end") >= F.col("first"), F.array(
+        F.struct(F.col("first").alias("day"), F.lit(1).alias("change")), F.struct(F.date_add(F.least("end", last), 1).alias("day"), F.lit(-1).alias("change")))).alias("moves"), "first")
+    moves = spans.select("hospital_name", "first", F.explode("moves").alias("m")).where(F.col("first") <= last)
+    changes = moves.groupBy("hospital_name", "m.day").agg(F.sum("m.change").alias("change"))
+    in_order = Window.partitionBy("hospital_name").orderBy("day")
+    levels = changes.select("hospital_name", "day", F.sum("change").over(in_order).alias("in_house"), F.lead("day").over(in_order).alias("next"))
+    covered = levels.where(F.col("in_house") > 0)
+    return covered.select("hospital_name", F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day"), "in_house")
+
+
+def row_count_diff(source: DataFrame, silver: DataFrame, key: str = "patient_id") -> DataFrame:
+    """Keys whose number of rows differs between two tables, with both numbers; NULL is a key."""
+    side = lambda df, s, t: df.select(F.col(key).cast("bigint").alias(key), F.lit(s).alias("s"), F.lit(t).alias("t"))
+    counts = side(source, 1, 0).unionByName(side(silver, 0, 1)).groupBy(key).agg(F.sum("s").alias("source_rows"), F.sum("t").alias("silver_rows"))
+    return counts.where(F.col("source_rows") != F.col("silver_rows"))
 
 
 def length_of_stay(silver: DataFrame) -> DataFrame:

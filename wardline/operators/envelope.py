@@ -86,20 +86,27 @@ def null_profile(df: DataFrame) -> DataFrame:
 def bronze_profile(raw: DataFrame) -> DataFrame:
     """Envelope profile as (metric, value): counts, distinct rows, NULLs, empties, surplus ids.
 
-    One aggregation for the per-row counts and one for the distinct counts;
-    the distinct ones shuffle on the row and on the id, with map-side
-    de-duplication first.
+    Rows are counted per distinct row, then per id, then in all: each step
+    starts from the one before, so the payload is shuffled once at most.
     """
-    whole_row = F.struct(*[F.col(c) for c in ENVELOPE_COLUMNS])
-    stats = raw.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_distinct(whole_row).alias("distinct_records"),
-        F.count_if(F.col("_id").isNull()).alias("null_id"),
-        F.count_if(F.col("data").isNull()).alias("null_data"),
-        F.count_if(F.col("_deleted").isNull()).alias("null_deleted"),
-        F.count_if(F.col("_synced_at").isNull()).alias("null_synced_at"),
-        F.count_if(F.col("data") == "").alias("empty_data"),
-        F.count_distinct(F.struct(F.col("_id"))).alias("distinct_ids"),
+    n, d = F.col("n"), F.col("d")
+    rows = raw.groupBy(*ENVELOPE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    where = lambda condition, name: F.sum(F.when(condition, n).otherwise(0)).alias(name)
+    per_id = rows.groupBy("_id").agg(
+        F.sum(n).alias("n"),
+        F.count(F.lit(1)).alias("d"),
+        where(F.col("data").isNull(), "null_data"),
+        where(F.col("_deleted").isNull(), "null_deleted"),
+        where(F.col("_synced_at").isNull(), "null_synced_at"),
+        where(F.col("data") == "", "empty_data"),
+    )
+    total = lambda value, name: F.coalesce(F.sum(value), F.lit(0)).alias(name)
+    stats = per_id.agg(
+        total(n, "total_records"),
+        total(d, "distinct_records"),
+        total(F.when(F.col("_id").isNull(), n), "null_id"),
+        *[total(F.col(c), c) for c in ("null_data", "null_deleted", "null_synced_at", "empty_data")],
+        F.count(F.lit(1)).alias("distinct_ids"),
     )
     metrics = [
         ("total_records", F.col("total_records")),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions import first_line_normalised, payload_is_object_text, utc_date
+from wardline.functions import first_line_normalised, utc_date, well_formed_object
 
 
 def null_rate_alerts(df: DataFrame, threshold_pct: float = 5.0) -> DataFrame:
@@ -53,7 +53,7 @@ def schema_drift(raw: DataFrame, declared: Sequence[str], data: str = "data") ->
     present. One ``(field, drift_kind)`` row per finding with its row count.
     """
     keys = F.json_object_keys(F.col(data))
-    objects = raw.select(keys.alias("k"), payload_is_object_text(F.col(data)).alias("ok")).where(
+    objects = raw.select(keys.alias("k"), well_formed_object(F.col(data)).alias("ok")).where(
         F.col("k").isNotNull() & F.col("ok")
     )
     declared_arr = F.array(*[F.lit(k) for k in declared])

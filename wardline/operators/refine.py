@@ -102,11 +102,12 @@ def reject_corrupt(raw: DataFrame) -> DataFrame:
 
 def reject_summary(raw: DataFrame) -> DataFrame:
     """Rejected live rows per reason: rows and distinct document ids."""
-    rejects = reject_corrupt(raw)
-    return rejects.groupBy("reason").agg(
-        F.count(F.lit(1)).alias("rejected_rows"),
+    # A filter on the reason itself would move below the parse and repeat it; one on a count can't.
+    counted = classify_live(raw).groupBy("reason").agg(
+        F.count("reason").alias("rejected_rows"),
         F.count_distinct("_id").alias("documents"),
     )
+    return counted.where(F.col("rejected_rows") > 0)
 
 
 def silver_with_id(versions: DataFrame) -> DataFrame:

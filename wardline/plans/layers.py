@@ -304,7 +304,11 @@ class Refresh:
         """
         run_id = _micros(cutoff)
         rows = to_silver(source.where(F.col("_synced_at") <= F.lit(cutoff)))
-        rows = rows.withColumn("run_id", F.lit(run_id).cast("bigint"))
+        # The marker row keeps a run without rows a partition of its own, so it replaces an earlier result.
+        marker = self.spark.createDataFrame([()], T.StructType([])).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA.fields], F.lit(True).alias("_marker")
+        )
+        rows = rows.withColumn("_marker", F.lit(False)).unionByName(marker).withColumn("run_id", F.lit(run_id).cast("bigint"))
         (
             rows.write.format(self.layout.fmt)
             .mode("overwrite")
@@ -315,11 +319,10 @@ class Refresh:
         return self.history_run(cutoff)
 
     def history_run(self, cutoff) -> DataFrame:
-        # A run without rows writes no partition, so the schema is given, not inferred.
-        schema = T.StructType(SILVER_SCHEMA.fields + [T.StructField("run_id", T.LongType())])
+        schema = T.StructType(SILVER_SCHEMA.fields + [T.StructField("_marker", T.BooleanType()), T.StructField("run_id", T.LongType())])
         path = self.layout.path(SILVER_SCHEMA_NAME, HISTORY_TABLE)
         history = self.spark.read.format(self.layout.fmt).schema(schema).load(path)
-        return history.where(F.col("run_id") == F.lit(_micros(cutoff))).select(*SILVER_COLUMNS)
+        return history.where((F.col("run_id") == F.lit(_micros(cutoff))) & ~F.col("_marker")).select(*SILVER_COLUMNS)
 
     def restore(self, cutoff) -> DataFrame:
         """Overwrites the current silver table with the rows the run at ``cutoff`` produced."""

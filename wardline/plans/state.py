@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardline.sources.tables import read_if_present
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("buckets", T.ArrayType(T.IntegerType())),
@@ -57,9 +59,8 @@ class VersionedState:
 
     def commits(self, before: int | None = None) -> list[tuple[int, list[int], object]]:
         """Committed versions as ``(version, buckets, hwm)``, oldest first."""
-        try:
-            df = self.spark.read.format(self.fmt).schema(COMMIT_SCHEMA).load(self.commits_path)
-        except Exception:
+        df = read_if_present(self.spark, self.commits_path, COMMIT_SCHEMA, self.fmt)
+        if df is None:
             return []
         if before is not None:
             df = df.where(F.col("version") < before)

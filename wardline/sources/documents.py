@@ -29,8 +29,15 @@ EXTRACT_SCHEMA = T.StructType(
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType = EXTRACT_SCHEMA) -> DataFrame:
-    """Reads a headed CSV extract with declared types, so integers stay integers."""
-    return spark.read.csv(path, header=True, schema=schema, mode="PERMISSIVE")
+    """Reads a headed CSV extract by its header's names, in any column order, with declared types.
+
+    Quoted fields may hold commas, line breaks and doubled quotes; text keeps
+    its outer white space, and an empty field is NULL. A column that the header
+    lacks is NULL. Files whose header differs from the others' raise an error.
+    """
+    text = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False, emptyValue="", nullValue="")
+    typed = lambda f: F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in text.columns else F.lit(None).cast(f.dataType)
+    return text.select(*[typed(f).alias(f.name) for f in schema.fields])
 
 
 def rows_to_documents(extract: DataFrame, load_time: dt.datetime) -> DataFrame:

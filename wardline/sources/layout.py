@@ -15,6 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.sources.tables import read_if_present
+
 
 def workspace_root(spark: SparkSession) -> str:
     """Shared folder for tables and checkpoints: the session's checkpoint directory.
@@ -77,5 +79,5 @@ class Layout:
         return spark.read.format(self.fmt).load(self.path(namespace, table))
 
     def exists(self, spark: SparkSession, namespace: str, table: str) -> bool:
-        """True when the table is registered in the session catalog."""
-        return spark.catalog.tableExists(f"{namespace}.{table}")
+        """True when this layout has written the table, registered or not."""
+        return read_if_present(spark, self.path(namespace, table), "_any int", self.fmt) is not None

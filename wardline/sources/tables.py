@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.domain import ENVELOPE_COLUMNS
@@ -34,6 +35,19 @@ RUN_LOG_COLUMNS = [
 ]
 
 
+def read_if_present(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None when nothing was ever written there.
+
+    Any other failure is raised: a table that can't be read now isn't an empty one.
+    """
+    try:
+        return spark.read.format(fmt).schema(schema).load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

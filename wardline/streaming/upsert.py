@@ -38,13 +38,15 @@ COUNTS_SCHEMA = T.StructType(
 def envelope_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Reads the Parquet envelope files in ``folder`` (those matching ``file_glob``) as a stream."""
+    """Reads a Parquet envelope table, one file or a folder of files (those matching ``file_glob``), as a stream."""
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern the path may name a table's single file too; a plain path must be a folder.
+    path = folder.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def latest_versions(stream: DataFrame) -> DataFrame:

@@ -26,10 +26,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.sources.tables import read_if_present
 from wardline.streaming.upsert import envelope_stream
 
 _MICROS_PER_HOUR = 3_600_000_000
 _CHANGES_SCHEMA = "hour_id bigint, changes bigint, deletes bigint, batch_id bigint"
+_BATCH_SCHEMA = "_id string, _deleted boolean, _synced_at timestamp"
 _PAIRS_SCHEMA = "_id string, hour_id bigint, day_id bigint, batch_id bigint"
 
 
@@ -39,10 +41,8 @@ def _hour_id(ts: str) -> F.Column:
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     # Batches without rows write no files; the schema is given so nothing reads as empty.
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    found = read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
@@ -71,6 +71,10 @@ class HourlyVolumeSink:
         return f"{self.work_path}/hourly_pairs"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # The stream writes the batch once; the three steps below read that copy.
+        staged = f"{self.work_path}/hourly_batches/batch_id={batch_id}"
+        batch.select("_id", "_deleted", "_synced_at").write.mode("overwrite").parquet(staged)
+        batch = self.spark.read.schema(_BATCH_SCHEMA).parquet(staged)
         rows = batch.select(_hour_id("_synced_at").alias("hour_id"), "_id", "_deleted")
         per_hour = rows.groupBy("hour_id").agg(
             F.count(F.lit(1)).alias("changes"), F.count_if(F.col("_deleted")).cast("bigint").alias("deletes")
