@@ -18,8 +18,8 @@ import zlib
 
 import numpy as np
 
-BLOCK = 4096
-_SLOTS = 1 << 11
+BLOCK = 1024
+_SLOTS = 1 << 10
 _RENEW = 64  # steps after which the magnitude model takes up new counts
 _U = np.uint64
 _LOW32, _FULL = _U(0xFFFFFFFF), _U(0xFFFFFFFFFFFFFFFF)
@@ -32,14 +32,14 @@ class _Model:
         self.base = np.arange(lanes, dtype=np.int64) * _SLOTS
         self.after_two, self.after_one = np.zeros(lanes * _SLOTS, np.uint16), np.zeros(lanes * _SLOTS, np.uint16)
         self.before, self.last = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        self.hits = np.full((2, 2, lanes), 6000, np.int64)  # [order two or one][predictions agree], of 65,536
-        self.counts = np.ones((17, lanes), np.int64)
+        self.hits = np.full((2, 2, lanes), 6000, np.int32)  # [order two or one][predictions agree], of 65,536
+        self.counts = np.ones((17, lanes), np.int32)
         self.step = 0
         self._renew()
 
     def _renew(self) -> None:
-        share = np.cumsum(self.counts, axis=0)
-        bounds = np.zeros((18, self.counts.shape[1]), np.int64)
+        share = np.cumsum(self.counts, axis=0, dtype=np.int32)
+        bounds = np.zeros((18, self.counts.shape[1]), np.int32)
         # Each of the 17 magnitudes keeps at least one of 4,096 parts.
         bounds[1:] = share * (4096 - 17) // share[-1] + np.arange(1, 18)[:, None]
         self.bounds = bounds
@@ -150,7 +150,7 @@ def decode(data: bytes) -> np.ndarray:
         model.predict(n)
         l, w, lane = low[:n], width[:n], np.arange(n)
         part = w >> _U(16)
-        place = np.minimum((code[:n] - l) // part, _U(65535)).astype(np.int64)
+        place = np.minimum((code[:n] - l) // part, _U(65535)).astype(np.int32)
         is_two = place < model.f_two
         is_one = ~is_two & (place < model.f_two + model.f_one)
         known, rest = is_two | is_one, place - model.f_two - model.f_one

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.range_coder import BLOCK, decode, encode
 
-SEGMENT = 512 * BLOCK
+SEGMENT = 4096 * BLOCK
 END_ID = 2
 _SPACES_BEFORE_SPACE = re.compile(r"\s ")
 
