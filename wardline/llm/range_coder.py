@@ -29,7 +29,8 @@ class _Model:
     """Predictions of every lane; encoder and decoder move it through the same states."""
 
     def __init__(self, lanes: int):
-        self.base = np.arange(lanes, dtype=np.int64) * _SLOTS
+        self.lanes, self.lane = lanes, np.arange(lanes)
+        self.base = self.lane * _SLOTS
         self.after_two, self.after_one = np.zeros(lanes * _SLOTS, np.uint16), np.zeros(lanes * _SLOTS, np.uint16)
         self.before, self.last = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self.hits = np.full((2, 2, lanes), 6000, np.int32)  # [order two or one][predictions agree], of 65,536
@@ -50,16 +51,24 @@ class _Model:
         self.one_at = self.base[:n] + (self.last[:n] * 40503 >> 5 & _SLOTS - 1)
         self.two, self.one = self.after_two[self.two_at], self.after_one[self.one_at]
         self.same = self.two == self.one
-        self.f_two = np.clip(np.where(self.same, self.hits[0, 1, :n], self.hits[0, 0, :n]), 32, 45000)
-        self.f_one = np.where(self.same, 0, np.clip(self.hits[1, 0, :n], 32, 16000))
+        self.rate_two, self.rate_one = np.where(self.same, self.hits[0, 1, :n], self.hits[0, 0, :n]), self.hits[1, 0, :n]
+        self.f_two = np.minimum(np.maximum(self.rate_two, 32), 45000)
+        self.f_one = np.minimum(np.maximum(self.rate_one, 32), 16000) * ~self.same
         self.f_rest = 65536 - self.f_two - self.f_one
 
+    def share(self, magnitude: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each lane's magnitude begins and ends within the part of the order-0 model."""
+        bounds, at = self.bounds.reshape(-1), magnitude * self.lanes + self.lane[: self.n]
+        return self.f_rest * bounds.take(at) >> 12, self.f_rest * bounds.take(at + self.lanes) >> 12
+
     def update(self, ids: np.ndarray, magnitude: np.ndarray, is_two: np.ndarray, is_one: np.ndarray) -> None:
-        n = self.n
-        for hit, kind, where in ((is_two, (0, 1), self.same), (is_two, (0, 0), ~self.same), (is_one, (1, 0), ~self.same)):
-            rate = self.hits[kind][:n]
-            rate += where * ((hit * 65535 - rate) >> 5)
-        self.counts[magnitude, np.arange(n)] += 8 * ~(is_two | is_one)
+        n, differ, sure = self.n, ~self.same, np.int32(65535)
+        moved = self.rate_two + (is_two * sure - self.rate_two >> 5)
+        np.copyto(self.hits[0, 1, :n], moved, where=self.same)
+        np.copyto(self.hits[0, 0, :n], moved, where=differ)
+        np.copyto(self.hits[1, 0, :n], self.rate_one + (is_one * sure - self.rate_one >> 5), where=differ)
+        new = np.flatnonzero(~(is_two | is_one))
+        self.counts.reshape(-1)[magnitude[new] * self.lanes + new] += 8
         self.after_two[self.two_at] = self.after_one[self.one_at] = ids
         self.before[:n], self.last[:n] = self.last[:n], ids
         self.step += 1
@@ -102,8 +111,7 @@ def encode(ids: np.ndarray) -> bytes:
         is_two = x == model.two
         is_one = (x == model.one) & ~is_two
         known, size = is_two | is_one, _MAGNITUDE[x]
-        lane = np.arange(n)
-        from_, to = model.f_rest * model.bounds[size, lane] >> 12, model.f_rest * model.bounds[size + 1, lane] >> 12
+        from_, to = model.share(size)
         start = np.where(is_two, 0, np.where(is_one, model.f_two, model.f_two + model.f_one + from_)).astype(_U)
         share = np.where(is_two, model.f_two, np.where(is_one, model.f_one, to - from_)).astype(_U)
         l, w = low[:n], width[:n]
@@ -148,14 +156,14 @@ def decode(data: bytes) -> np.ndarray:
     for t in range(steps):
         n = lanes if t < last else lanes - 1
         model.predict(n)
-        l, w, lane = low[:n], width[:n], np.arange(n)
+        l, w = low[:n], width[:n]
         part = w >> _U(16)
         place = np.minimum((code[:n] - l) // part, _U(65535)).astype(np.int32)
         is_two = place < model.f_two
         is_one = ~is_two & (place < model.f_two + model.f_one)
         known, rest = is_two | is_one, place - model.f_two - model.f_one
         size = np.where(known, 0, ((model.f_rest * model.bounds[1:, :n] >> 12) <= rest).sum(axis=0))
-        from_, to = model.f_rest * model.bounds[size, lane] >> 12, model.f_rest * model.bounds[size + 1, lane] >> 12
+        from_, to = model.share(size)
         start = np.where(is_two, 0, np.where(is_one, model.f_two, model.f_two + model.f_one + from_)).astype(_U)
         share = np.where(is_two, model.f_two, np.where(is_one, model.f_one, to - from_)).astype(_U)
         l += part * start

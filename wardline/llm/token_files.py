@@ -12,9 +12,12 @@ repeated ids stay separate documents next to each other.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -28,43 +31,80 @@ from wardline.llm.range_coder import BLOCK, decode, encode
 
 SEGMENT = 4096 * BLOCK
 END_ID = 2
-_SPACES_BEFORE_SPACE = re.compile(r"\s ")
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+@lru_cache(maxsize=1)
+def _word_patterns() -> tuple[re.Pattern, re.Pattern]:
+    """How byte-level tokenizers cut a text into words, and the characters that they may class otherwise.
+
+    Cuts depend on which characters are letters, numbers or spaces. Only those
+    are trusted that had the same class in an early Unicode version and in
+    Python's, so the tokenizer's own version can't matter.
+    """
+
+    def kind(char: str, version) -> str:
+        first = version.category(char)[0]
+        return first if first in "LN" else "S" if char.isspace() and char not in "\x1c\x1d\x1e\x1f" else "other"
+
+    members: dict[str, list[str]] = {"L": [], "N": [], "S": [], "other": []}
+    for point in (*range(0xD800), *range(0xE000, 0x10000), *range(0x1F000, 0x1FB00)):
+        char = chr(point)
+        if unicodedata.category(char) != "Cn" and kind(char, unicodedata) == kind(char, unicodedata.ucd_3_2_0):
+            members[kind(char, unicodedata)].append(re.escape(char))
+    letter, number, space, other = ("".join(m) for m in members.values())
+    words = rf"'(?:[stmd]|re|ve|ll)| ?[{letter}]++| ?[{number}]++| ?[^{space}{letter}{number}]++|[{space}]+(?![^{space}])|[{space}]+"
+    return re.compile(words), re.compile(f"[^{letter}{number}{space}{other}]")
 
-    return Tokenizer.from_str(definition)
+
+def _visible_bytes() -> dict[int, str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 class Encoder:
-    """Encodes texts of a byte-level tokenizer, each distinct word once.
+    """Encodes texts; with a byte-level tokenizer each distinct word once.
 
-    Such a tokenizer never joins a word to what stands before its leading
-    space, so a text can be cut before each space unless white space comes
-    before one. Texts with such runs are encoded whole. The result is the same.
+    Such a tokenizer encodes every word on its own, so the ids of a word are
+    remembered. Texts with special tokens or with characters of uncertain class
+    are encoded whole. The result is the same.
     """
 
-    def __init__(self, definition: str, remembered: int = 400_000):
-        self.tokenizer, self.remembered, self.known = _tokenizer(definition), remembered, {}
-        self.by_word = '"type":"ByteLevel","add_prefix_space":false' in definition.replace(" ", "").replace("\n", "")
+    def __init__(self, definition: str, remembered: int = 600_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        parts = json.loads(definition)
+        cut = parts.get("pre_tokenizer") or {}
+        self.by_word = (cut.get("type"), cut.get("add_prefix_space"), cut.get("use_regex", True), parts["normalizer"]) == ("ByteLevel", False, True, None)
+        self.tokenizer, self.remembered, self.known = Tokenizer.from_str(definition), remembered, {}
+        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.of_words = Tokenizer.from_str(json.dumps(parts | {"pre_tokenizer": None, "post_processor": None, "added_tokens": []})) if self.by_word else None
+        self.visible = _visible_bytes()
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u2").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    @staticmethod
+    def _ids(tokenizer, texts: list[str]) -> list[bytes]:
+        return [array("H", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 16-bit integers."""
-        specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        whole = [not self.by_word or bool(_SPACES_BEFORE_SPACE.search(t)) or any(s in t for s in specials) for t in texts]
-        words = [[t] if w else t.split(" ") for t, w in zip(texts, whole)]
-        first = self._ids([w[0] for w in words])
+        """The ids of each text as 16-bit integers."""
+        words, uncertain = _word_patterns()
+        whole = [not self.by_word or bool(uncertain.search(t)) or any(s in t for s in self.specials) for t in texts]
+        cut = [() if w else words.findall(t) for t, w in zip(texts, whole)]
         if len(self.known) > self.remembered:
             self.known = {}
-        new = list(set().union(*[w[1:] for w in words]) - self.known.keys())
-        self.known.update(zip(new, self._ids([" " + w for w in new])))
-        return [a + b"".join(map(self.known.__getitem__, w[1:])) for a, w in zip(first, words)]
+        new = list(set().union(*cut) - self.known.keys())
+        if new:
+            self.known.update(zip(new, self._ids(self.of_words, [w.encode().decode("latin-1").translate(self.visible) for w in new])))
+        uncut = iter(self._ids(self.tokenizer, [t for t, w in zip(texts, whole) if w]))
+        return [next(uncut) if w else b"".join(map(self.known.__getitem__, c)) for c, w in zip(cut, whole)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """One encoder for all tasks of a worker process, which go on with the words it knows."""
+    return Encoder(definition)
 
 
 _SEGMENT_ROW = "part int, before long, n_ids long, doc_ids array<long>, lengths array<long>, blocks binary"
@@ -72,7 +112,7 @@ _SEGMENT_ROW = "part int, before long, n_ids long, doc_ids array<long>, lengths
 
 def _segments(definition: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = Encoder(definition), TaskContext.get().partitionId(), 0
+        encoder, part, before = _encoder(definition), TaskContext.get().partitionId(), 0
         end, docs, held, size = np.array([end_id], "<u2").tobytes(), [], [], 0
 
         def segment() -> pa.RecordBatch:
