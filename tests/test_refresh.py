@@ -7,6 +7,7 @@ import pytest
 from compare import multiset_diff
 from pyspark.sql import functions as F
 
+from wardline import jobs
 from wardline.domain import GOLD_TABLE_NAMES, PAYLOAD_KEYS, SILVER_COLUMNS
 from wardline.operators.refine import to_silver
 from wardline.plans.layers import Refresh
@@ -152,3 +153,11 @@ def test_validation_recomputes_reports_of_rewritten_layers(spark, small):
     fresh = {r.check_name + str(r.column_name): r.observed for r in refresh.layer_validation().where("layer = 'silver'").collect()}
     assert fresh["min_recordsNone"] == refresh.silver_table().count()
     assert fresh["min_recordsNone"] < stored["min_recordsNone"]
+
+
+def test_gold_refresh_stores_its_quality_report(spark, small, monkeypatch):
+    layout = Layout(tempfile.mkdtemp(prefix="wardline-layout-"))
+    monkeypatch.setattr(jobs.Layout, "fresh", lambda *_: layout)
+    counts = {r.table_name: r.row_count for r in jobs.gold_refresh(spark, small).collect()}
+    report = layout.read(spark, "quality", "quality_report_gold").where("check_name = 'min_records'").collect()
+    assert {r.table_name: r.observed for r in report} == counts and set(counts) == set(GOLD_TABLE_NAMES)

@@ -89,8 +89,11 @@ def silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All three layers; returns the row count of each gold table."""
-    return _refreshed(spark, tables_dir, "gold").gold_counts()
+    """All three layers, then the quality report of the gold tables; returns the row count of each."""
+    refresh = Refresh(spark, Layout.fresh(spark, "gold"))
+    refresh.bronze(_raw(spark, tables_dir))
+    refresh.silver()
+    return refresh.gold_with_checks()
 
 
 def refresh_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
