@@ -192,6 +192,15 @@ def test_main_text(spark):
     assert {r.page_id: r.text for r in found} == {1: "A & B\none two three\nfour\nfive", 2: "", 3: "", 4: "plain\ntext"}
 
 
+def test_main_text_inside_layout_names():
+    for mark in ("content has-sidebar", "no-sidebar", "widget", "sidebar-main"):
+        page = f"<body><div class='{mark}'><article><p>text</p><div class='site-footer'>no</div></article><aside><article>no</article></aside></div></body>"
+        assert page_text.main_text(page, "article") == "text"
+    assert page_text.main_text("<body><div class='no-sidebar'><p>text</p></div><div class='related-posts'>no</div></body>") == "text"
+    assert page_text.main_text("<div aria-label='Text beside the menu'>text</div><div aria-label='Site navigation'>no</div>") == "text"
+    assert page_text.main_text("<article>text</article><aside><article>a longer text</article></aside>", "article") == "text"
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     for result in (near_duplicates.near_duplicates(none), repeated_text.repeated_report(none), quality_rules.quality_report(none), quality_rules.keep_good(none)):
