@@ -117,6 +117,15 @@ def test_quality_keeps_clean_prose_and_drops_symbols(spark):
     assert {r.doc_id for r in kept.collect()} == {k for k in range(300) if k % 10}
 
 
+def test_quality_keeps_small_unusual_sources(spark):
+    table = lambda k: " ".join(f"w{k}x{i} |" for i in range(60))
+    small = {"tables": 99, "sheets": 20}
+    rows = [(_prose(k, 80), "en", "prose") for k in range(400)] + [(table(f"{s}{k}"), "en", s) for s, n in small.items() for k in range(n)]
+    rows += [(_prose(900 + k, 80) if k else table("junk"), "en", "mixed") for k in range(5)]
+    kept = quality_rules.keep_good(spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "doc_id long, text string, lang string, source string"))
+    assert {r.source: r["count"] for r in kept.groupBy("source").count().collect()} == {"prose": 400, "mixed": 4, **small}
+
+
 def test_leaks(spark, docs):
     texts = _texts(docs)
     items = [(1, " ".join(WORDS.findall(texts[8])[5:25]).upper()), (2, "one TWO"), (3, None), (4, "..."), (None, "one"), (2, "one TWO")]

@@ -3,8 +3,11 @@
 Every text gets a few counts. Mergeable quantile sketches of the derived shares
 are kept per language and source; a share is too high when it lies far outside
 the middle half of its own group, so a source of tables or code is held to its
-own habits and a clean source loses nothing to a fixed percentile. Groups of
-few documents use the merged sketches of their language, or of everything.
+own habits and a clean source loses nothing to a fixed percentile. The fewer
+documents a group has, the more its language counts as well, and everything for
+a rare language; no group size switches between them. A few documents show what
+is usual in a group, but one bad text among them widens its quartiles, so the
+middle follows the group sooner than the spread.
 
 A null or empty text has no words and fails. Null languages and sources form
 groups of their own. Repeated rows are judged alike.
@@ -39,8 +42,9 @@ FENCES = (
     Fence("repeat_share", 3.0, 0.08),
     Fence("word_length", 3.0, 1.5),
 )
-#: Groups below this many documents use the sketches of a wider group.
-LEAST_GROUP = 100
+#: The wider group counts as much as this many own documents, for the median and for the quartiles' distances.
+MIDDLE_WEIGHT = 2
+SPREAD_WEIGHT = 50
 
 
 def _repeated_words(words: Column) -> Column:
@@ -96,17 +100,25 @@ def fit_fences(counts: DataFrame) -> DataFrame:
     groups = stored(shares.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(x, F.lit(800)).alias(x) for x in names]), "sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(x).alias(x) for x in names]]
 
-    def limits(df: DataFrame, keys: list[str], level: str) -> DataFrame:
-        quantile = lambda f, q: F.round(F.kll_sketch_get_quantile_double(F.col(f.share), F.lit(q)), 3)
-        fence = lambda f: quantile(f, 0.75) + f.reach * F.greatest(quantile(f, 0.75) - quantile(f, 0.25), F.lit(f.least))
-        return df.select(*keys, F.col("n").alias(f"{level}_n"), F.struct(*[fence(f).alias(f.share) for f in FENCES]).alias(level))
-
-    own = limits(groups, ["lang", "source"], "own")
-    by_lang = limits(groups.groupBy("lang").agg(*merged), ["lang"], "wide").withColumnRenamed("lang", "of_lang")
-    everything = limits(groups.agg(*merged).where("n is not null"), [], "all").first()
-    overall = F.struct(*[F.lit(everything and everything["all"][x]).cast("double").alias(x) for x in names])
-    chosen = F.when(F.col("own_n") >= LEAST_GROUP, F.col("own")).when(F.col("wide_n") >= LEAST_GROUP, F.col("wide")).otherwise(overall)
-    return own.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).select("lang", "source", chosen.alias("limits"))
+    def habits(df: DataFrame, keys: list[str], level: str) -> DataFrame:
+        quantile = lambda x, q: F.round(F.kll_sketch_get_quantile_double(F.col(x), F.lit(q)), 3)
+        spread = lambda x: F.struct(quantile(x, 0.5).alias("middle"), (quantile(x, 0.75) - quantile(x, 0.5)).alias("above"), (quantile(x, 0.75) - quantile(x, 0.25)).alias("width"))
+        return df.select(*keys, F.col("n").alias(f"{level}_n"), F.struct(*[spread(x).alias(x) for x in names]).alias(level))
+
+    own = habits(groups, ["lang", "source"], "own")
+    by_lang = habits(groups.groupBy("lang").agg(*merged), ["lang"], "wide").withColumnRenamed("lang", "of_lang")
+    everything = habits(groups.agg(*merged).where("n is not null"), [], "all").first()
+
+    def blended(share: str, part: str) -> Column:
+        weight = MIDDLE_WEIGHT if part == "middle" else SPREAD_WEIGHT
+        value = F.lit(everything and everything["all"][share][part]).cast("double")
+        for level in ("wide", "own"):
+            value = (F.col(f"{level}_n") * F.col(level)[share][part] + weight * value) / (F.col(f"{level}_n") + weight)
+        return value
+
+    fence = lambda f: blended(f.share, "middle") + blended(f.share, "above") + f.reach * F.greatest(blended(f.share, "width"), F.lit(f.least))
+    limits = F.struct(*[fence(f).alias(f.share) for f in FENCES])
+    return own.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).select("lang", "source", limits.alias("limits"))
 
 
 def judge(counts: DataFrame, fences: DataFrame) -> DataFrame:
