@@ -167,6 +167,15 @@ def test_licenses(spark):
     assert [r.license for r in found] == ["MIT", "Apache-2.0", None, None, None]
 
 
+def test_whole_licenses(spark):
+    lines = lambda name, mark, width=11: "\n".join(mark + " ".join(w[k : k + width]) for w in [licenses.LICENSE_TEXTS[name][0].split()] for k in range(0, len(w), width))
+    bsd = re.sub(r" (?=[123]\. |This software is)", "\n\n", licenses.LICENSE_TEXTS["BSD-3-Clause"][0])
+    header = lines("MIT", "# ")
+    texts = [header, f"/*\n{lines('MIT', ' * ')}\n */\nint x;", f"#!/bin/sh\n#\n{header}\n#\nrun", f"Notes\n\n{bsd}\n\nThe end of it", lines("BSD-2-Clause", "// "), lines("ISC", "")]
+    found = licenses.license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licenses for r in found] == ["MIT", "MIT", "MIT", "BSD-3-Clause", "BSD-2-Clause", "ISC"]
+
+
 def _labelled(spark):
     """Made-up texts: one word makes a text toxic, another makes it poor."""
     rows = [(k, _prose(k, 60, 300) + (" VILE" if k % 4 == 0 else "") + (" junk" if k % 5 == 0 else "")) for k in range(1200)]
