@@ -1,6 +1,7 @@
 """Approximate jobs against brute force, the bill model on held-out rows, and the shape of the plans."""
 
 import math
+import re
 
 import pytest
 
@@ -60,26 +61,11 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-TYPED_PARSE = "from_json(StructField(patient_id,IntegerType"
-TEXT_PARSE = "THEN from_json(StructField(patient_id,StringType"
-
-
-WRAPPED_PARSE = "from_json(ArrayType(StringType"
-GUARDED_WRAPPED = "THEN (coalesce(size(" + WRAPPED_PARSE
-
-
 def _parses_once(plan):
-    # The typed parse runs on every row once; the text re-read, when an integer
-    # field is used at all, only on rows the first parse flagged; the wrapped
-    # check only on rows whose text may hold a second value.
-    rereads = plan.count(TEXT_PARSE)
-    wrapped = plan.count(WRAPPED_PARSE)
-    return (
-        plan.count(TYPED_PARSE) == 1
-        and rereads <= 1
-        and wrapped == plan.count(GUARDED_WRAPPED)
-        and plan.count("from_json") == 1 + rereads + wrapped
-    )
+    # The typed parse runs on every row; the others, inside a CASE, only on the rows
+    # that it flagged or whose text may hold a second value.
+    guarded = re.findall(r"THEN [^,]*?from_json\((StructField\(patient_id,VariantType|ArrayType\(StringType)", plan)
+    return plan.count("from_json(StructField(patient_id,IntegerType") == 1 and plan.count("from_json") == 1 + len(guarded)
 
 
 def test_silver_parses_once_and_prunes(spark, sf001):

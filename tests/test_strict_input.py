@@ -37,6 +37,14 @@ def test_last_occurrence_of_a_key_decides_even_if_quoted(spark):
     assert [r.age for r in to_silver(_envelope(spark, texts)).collect()] == [None, 45, 7]
 
 
+def test_nested_keys_and_failed_earlier_values_leave_the_last_value(spark):
+    nested = '"extra": {"patient_id": "7"}'
+    texts = [f'{{"patient_id": 7, "age": "x", {nested}}}', f'{{"patient_id": 7, "age": "x", "age": 30, {nested}}}', '{"patient_id": 7, "age": 7.0}', '{"patient_id": "7", "age": 99999999999}']
+    raw = _envelope(spark, texts)
+    assert [(r.patient_id, r.age) for r in to_silver(raw).collect()] == [(7, None), (7, 30), (7, None), (None, None)]
+    assert [int(r._id, 16) for r in reject_corrupt(raw).collect()] == [0, 2, 3]
+
+
 def test_dates_and_titles(spark):
     dates = spark.createDataFrame([("2025-01-01\n",), ("0000-01-01",), ("2025-01-01",), ("0001-01-01",)], "d string")
     assert [r[0] for r in dates.select(strict_date(F.col("d"))).collect()] == [None, None, dt.date(2025, 1, 1), dt.date(1, 1, 1)]

@@ -16,16 +16,16 @@ PARSE_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(CORRUPT_COLUM
 #: JSON as its standard has it: no single quotes, no NaN.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowUnquotedFieldNames": "false"}
 
-# The integer keys read as text: a text field never fails to convert, so this
-# parse keeps the last occurrence of each key and flags only malformed text.
-_TEXT_INTS_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in INTEGER_KEYS] + [T.StructField(CORRUPT_COLUMN, T.StringType())]
+# The integer keys read as variants: such a field never fails to convert, so this
+# parse keeps the last occurrence of each key and tells 7 from "7" and 7.0.
+_KINDS_SCHEMA = T.StructType(
+    [T.StructField(k, T.VariantType()) for k in INTEGER_KEYS] + [T.StructField(CORRUPT_COLUMN, T.StringType())]
 )
 
 
 def is_blank(data: Column) -> Column:
     """True for NULL, empty or white-space-only text."""
-    return data.isNull() | (F.trim(data, F.lit(_JSON_SPACE)) == "")
+    return data.isNull() | (~data.startswith("{") & (F.trim(data, F.lit(_JSON_SPACE)) == ""))
 
 
 def payload_is_object_text(data: Column) -> Column:
@@ -40,13 +40,14 @@ def payload_is_object_text(data: Column) -> Column:
     added bracket itself can't supply that. A flat document ends at its first
     '}', so the check costs one byte search.
     """
-    trimmed = F.trim(data, F.lit(_JSON_SPACE))
-    braces = trimmed.startswith("{") & trimmed.endswith("}")
+    spaces = F.lit(_JSON_SPACE)
+    opens = data.startswith("{") | F.ltrim(data, spaces).startswith("{")
+    closes = data.endswith("}") | F.rtrim(data, spaces).endswith("}")
     suspicious = F.octet_length(F.substring_index(data, "}", 1)) + 1 != F.octet_length(data)
     mark = F.xxhash64(data).cast("string")
     wrapped = F.from_json(F.concat(F.lit("["), data, F.lit(',"'), mark, F.lit('"]')), T.ArrayType(T.StringType()), STRICT)
     single = F.coalesce(F.get(wrapped, F.lit(1)) == mark, F.lit(False))
-    return braces & F.when(suspicious, single).otherwise(F.lit(True))
+    return opens & closes & F.when(suspicious, single).otherwise(F.lit(True))
 
 
 def well_formed_object(data: Column) -> Column:
@@ -75,36 +76,35 @@ def with_parsed_payload(df: DataFrame, data: str = "data", out: str = "_payload"
 
     Spark's reader keeps the last value that converted and flags a row when
     any occurrence fails. Only for the rows it flags are the integer keys read
-    a second time, as text, which gives their last occurrence: a field whose
-    last value is not that integer becomes NULL, and a row whose only failures
-    were earlier occurrences is not corrupt. Nearly all rows are parsed once.
-    Whether that last occurrence is quoted text is read off the document.
+    a second time, as variants, which gives the last occurrence and its kind: a
+    field whose last value is not an integer becomes NULL, and a row whose only
+    failures were earlier occurrences is not corrupt. Nearly all rows are
+    parsed once.
 
     The steps are separate projections; Spark does not merge projections that
     would repeat an expensive expression, so each parse runs once per row.
     """
-    typed, text = f"{out}_typed", f"{out}_text"
-    text_opts = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, **STRICT}
+    typed, kinds = f"{out}_typed", f"{out}_kinds"
+    options = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, **STRICT}
     step = df.withColumn(typed, _typed_parse(F.col(data)))
     flagged = F.col(typed)[CORRUPT_COLUMN].isNotNull()
-    step = step.withColumn(text, F.when(flagged, F.from_json(F.col(data), _TEXT_INTS_SCHEMA, text_opts)))
-    return step.withColumn(out, _refine_flagged(F.col(typed), F.col(text), F.col(data))).drop(typed, text)
+    step = step.withColumn(kinds, F.when(flagged & payload_is_object_text(F.col(data)), F.from_json(F.col(data), _KINDS_SCHEMA, options)))
+    return step.withColumn(out, _refine_flagged(F.col(typed), F.col(kinds))).drop(typed, kinds)
 
 
-def _refine_flagged(typed: Column, text: Column, data: Column) -> Column:
+def _refine_flagged(typed: Column, kinds: Column) -> Column:
     flagged = typed[CORRUPT_COLUMN].isNotNull()
-    malformed = text[CORRUPT_COLUMN].isNotNull() | ~payload_is_object_text(data)
-    fields = []
-    bad = F.lit(False)
+    fields, bad = [], F.lit(False)
     for f in PAYLOAD_SCHEMA.fields:
         value = typed[f.name]
         if f.name in INTEGER_KEYS:
-            last = text[f.name]
-            quoted = data.rlike(rf'(?s).*"{f.name}"\s*:\s*"(?!.*"{f.name}"\s*:)')
-            agrees = last.try_cast("int").eqNullSafe(value) & value.isNotNull() & ~quoted
-            bad = bad | (last.isNotNull() & ~agrees)
-            value = F.when(~flagged, value).when(agrees, value)
+            last = kinds[f.name]
+            kind = F.schema_of_variant(last)
+            integer = F.when(kind == "BIGINT", F.try_variant_get(last, "$", "int"))
+            bad = bad | (last.isNotNull() & (kind != "VOID") & integer.isNull())
+            value = F.when(flagged, integer).otherwise(value)
         fields.append(value.alias(f.name))
+    malformed = kinds.isNull() | kinds[CORRUPT_COLUMN].isNotNull()
     corrupt = F.when(flagged & (malformed | bad), typed[CORRUPT_COLUMN])
     return F.when(typed.isNull(), F.lit(None).cast(PARSE_SCHEMA)).otherwise(
         F.struct(*fields, corrupt.alias(CORRUPT_COLUMN))
