@@ -5,14 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.llm import decontaminate, licenses, mixing, quality_rules
 from wardline.llm import near_duplicates as near
 from wardline.llm import page_text as pages
 from wardline.llm import repeated_text as repeats
+from wardline.llm.line_dedup import LineIndex
 from wardline.llm.shared import shared_folder
 from wardline.llm.token_files import read_tokens, write_tokens
 from wardline.llm.toxicity import toxicity_report
+from wardline.llm.whitening import fit, whiten
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,7 +59,6 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
 
 
-
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of documents whose sets of three-word shingles overlap by at least 85 percent."""
     return near.near_duplicates(_table(spark, tables_dir, "documents"), width=3, percent=85)
@@ -65,3 +67,22 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the passages of 200 bytes that occur more than once."""
     return repeats.repeated_report(_table(spark, tables_dir, "documents"))
+
+
+def common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the lines that at least ten of them share."""
+    docs, index = _table(spark, tables_dir, "documents"), LineIndex(spark, shared_folder(spark, "line-index"))
+    index.add(docs)
+    return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings on their first 16 principal components, scaled to unit variance."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = fit(vectors)
+    shares = F.array(*[F.lit(float(s)) for s in model.explained]).cast("array<double>")
+    rows = whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+        F.col("value").alias("whitened"), F.get(shares, F.col("at")).alias("explained"), F.lit(model.identity_error).cast("double").alias("identity_error"),
+    )
