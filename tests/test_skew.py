@@ -14,6 +14,7 @@ from wardline.duckdb_sql import statements
 
 CHECKED = [
     "dedup_latest",
+    "document_audit_trail",
     "incremental_merge",
     "bronze_profile",
     "bronze_quality",

@@ -297,6 +297,25 @@ INCREMENTAL_MERGE = silver_cte(
 SILVER_UPSERT_STREAM = INCREMENTAL_MERGE
 HOSPITAL_COUNTS_STREAM = silver_cte(f"({DEDUP_LATEST})", "_deleted = false") + """SELECT hospital_name,
   count(*)::BIGINT AS patient_count, avg(bill_amount)::DOUBLE AS avg_bill FROM silver GROUP BY hospital_name"""
+_DOCUMENT_FIELDS = [c for c in _SILVER_ORDER if c not in ("loaded_at", "age_group")]
+DOCUMENT_AUDIT_TRAIL = f"""WITH versions AS (SELECT DISTINCT {ENVELOPE} FROM patient_docs), {_parsed_cte('versions')},
+documents AS (
+  SELECT l._id, l._synced_at, l.data, [{', '.join(f'{c}::VARCHAR' for c in _DOCUMENT_FIELDS)}] AS fields
+  FROM live l LEFT JOIN wide USING (rid)
+),
+compared AS (
+  SELECT v._id, v._synced_at, d.fields, lag(d.fields) OVER (PARTITION BY v._id ORDER BY v._synced_at,
+    CASE WHEN v._deleted THEN 2 WHEN NOT v._deleted THEN 1 ELSE 0 END, v.data NULLS FIRST) AS old
+  FROM versions v LEFT JOIN documents d ON v._deleted = false AND d._id = v._id AND d._synced_at = v._synced_at
+    AND d.data IS NOT DISTINCT FROM v.data
+)
+SELECT _id, _synced_at::TIMESTAMPTZ AS changed_at, CASE WHEN old IS NULL THEN 'created' ELSE 'deleted' END AS change,
+  NULL::VARCHAR AS field, NULL::VARCHAR AS old_value, NULL::VARCHAR AS new_value
+FROM compared WHERE (old IS NULL) <> (fields IS NULL)
+UNION ALL
+SELECT _id, _synced_at::TIMESTAMPTZ, 'updated', name, old[i], fields[i]
+FROM compared, (SELECT unnest({_DOCUMENT_FIELDS}) AS name, unnest(range(1, {len(_DOCUMENT_FIELDS) + 1})) AS i)
+WHERE old IS NOT NULL AND fields IS NOT NULL AND old[i] IS DISTINCT FROM fields[i]"""
 HOURLY_SYNC_VOLUME_STREAM = """SELECT to_timestamp(floor(epoch_us(_synced_at) / 3600000000) * 3600) AS window_start,
   count(*)::BIGINT AS changes, count(*) FILTER (WHERE _deleted)::BIGINT AS deletes, count(DISTINCT _id)::BIGINT AS documents
   FROM patient_docs GROUP BY 1"""
@@ -519,6 +538,7 @@ DUCKDB_STATEMENTS: dict[str, str] = {
     "bronze_profile": BRONZE_PROFILE,
     "bronze_refresh": BRONZE_REFRESH,
     "dedup_latest": DEDUP_LATEST,
+    "document_audit_trail": DOCUMENT_AUDIT_TRAIL,
     "incremental_merge": INCREMENTAL_MERGE,
     "silver_upsert_stream": SILVER_UPSERT_STREAM,
     "hospital_counts_stream": HOSPITAL_COUNTS_STREAM,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wardline import domain as D
 from wardline.functions import utc_date
 from wardline.operators import analytics as A
+from wardline.operators import audit
 from wardline.operators import envelope as E
 from wardline.operators import monitor as M
 from wardline.operators import quality as Q
@@ -138,6 +139,11 @@ def restore_run(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFA
     return refresh.restore(cutoff)
 
 
+def document_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each delivered change did to its admission document, field by field."""
+    return audit.document_changes(_raw(spark, tables_dir), Layout.fresh(spark, "audit").path("bronze", "versions"))
+
+
 # ---- streams -----------------------------------------------------------------
 
 
