@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from compare import duckdb_rows, multiset_diff, spark_rows
 
-from wardline.duckdb_sql import HOURLY_SYNC_VOLUME_STREAM, HOSPITAL_COUNTS_STREAM, INCREMENTAL_MERGE
+from wardline.duckdb_sql import DASHBOARD_STREAM, HOURLY_SYNC_VOLUME_STREAM, HOSPITAL_COUNTS_STREAM, INCREMENTAL_MERGE
 from wardline.plans.merge import MergeStore, merge_changes
 from wardline.sources import read_envelope
+from wardline.streaming.dashboard import DashboardSink, current_widgets, run_dashboard_stream
 from wardline.streaming.upsert import hospital_counts, run_upsert_stream
 from wardline.streaming.volume import hourly_volume, run_hourly_volume_stream
 
@@ -62,6 +63,31 @@ def test_upsert_stream_in_reverse_batches_with_restart(spark, small):
     same(state2.current(), small, INCREMENTAL_MERGE)
 
 
+@pytest.mark.parametrize("reverse", [True, False])
+def test_dashboard_in_batches_with_restart(spark, small, reverse):
+    folder, paths = split_files(small, 3, reverse)
+    work = tempfile.mkdtemp(prefix="wardline-dashboard-work-")
+    write(paths, [0])
+    run_dashboard_stream(spark, folder, work, max_files_per_trigger=1)
+    write(paths, [1, 2])
+    run_dashboard_stream(spark, folder, work, max_files_per_trigger=1)
+    same(run_dashboard_stream(spark, folder, work, max_files_per_trigger=1), small, DASHBOARD_STREAM)
+
+
+def test_repeated_batch_and_last_document_of_a_category(spark, tmp_path):
+    schema = "_id string, data string, _deleted boolean, _synced_at timestamp"
+    at = lambda day: dt.datetime(2026, 1, day, tzinfo=UTC)
+    batches = [
+        [("a", '{"disease": "flu", "city": "x"}', False, at(2)), ("b", '{"disease": "cold", "city": "x"}', False, at(2)), ("c", '{"disease": "cold"}', False, at(2))],
+        [("b", None, True, at(3)), ("c", '{"disease": "flu"}', False, at(3)), ("a", '{"disease": "cold"}', False, at(1))],
+    ]
+    sink = DashboardSink(spark, str(tmp_path))
+    for number, rows in [(0, batches[0]), (1, batches[1]), (1, batches[1])]:
+        sink(spark.createDataFrame(rows, schema), number)
+    found = {(r.widget, r.dimension, r.value) for r in current_widgets(sink.totals.read()).collect() if r.widget in ("diseases", "top_disease", "cities")}
+    assert found == {("diseases", "Flu", 2.0), ("top_disease", "Flu", None), ("cities", "X", 1.0), ("cities", None, 1.0)}
+
+
 def test_hourly_stream_with_restart(spark, small):
     folder, paths = split_files(small, 3)
     work = tempfile.mkdtemp(prefix="wardline-hourly-work-")

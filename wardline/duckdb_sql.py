@@ -172,7 +172,7 @@ DASH_CITY_BILLS = CITY_BILL_ANALYSIS + " ORDER BY average_bill DESC NULLS LAST,
 DASH_GENDERS = S + "SELECT gender, count(*)::BIGINT AS total_patients FROM silver GROUP BY gender"
 DASH_HOSPITALS = HOSPITAL_ANALYSIS + " ORDER BY patient_count DESC, hospital_name ASC NULLS LAST"
 
-DASHBOARD_WIDGETS = S + f""", kpis AS (
+_WIDGETS = f""", kpis AS (
   SELECT count(*) AS total_patients, round(avg(age), 1) AS average_age, sum(bill_amount) AS total_revenue FROM silver
 ), top AS (
   SELECT disease FROM silver GROUP BY disease ORDER BY count(*) DESC, disease ASC NULLS LAST LIMIT 1
@@ -194,6 +194,7 @@ UNION ALL SELECT 'hospitals', hospital_name, NULL, 'avg_bill', b::DOUBLE FROM ho
 UNION ALL SELECT 'city_bills', city, NULL, 'average_bill', avg(bill_amount)::DOUBLE FROM silver GROUP BY city
 UNION ALL SELECT 'monthly', CAST(month({_strict_date('admission_date')}) AS VARCHAR), NULL, 'patient_count',
   count(*)::DOUBLE FROM silver GROUP BY 2"""
+DASHBOARD_WIDGETS = S + _WIDGETS
 
 # The silver table itself and the checks over it.
 SILVER_REFRESH = S + f"SELECT {', '.join(_SILVER_ORDER)} FROM silver"
@@ -316,6 +317,7 @@ UNION ALL
 SELECT _id, _synced_at::TIMESTAMPTZ, 'updated', name, old[i], fields[i]
 FROM compared, (SELECT unnest({_DOCUMENT_FIELDS}) AS name, unnest(range(1, {len(_DOCUMENT_FIELDS) + 1})) AS i)
 WHERE old IS NOT NULL AND fields IS NOT NULL AND old[i] IS DISTINCT FROM fields[i]"""
+DASHBOARD_STREAM = silver_cte(f"({DEDUP_LATEST})") + _WIDGETS
 HOURLY_SYNC_VOLUME_STREAM = """SELECT to_timestamp(floor(epoch_us(_synced_at) / 3600000000) * 3600) AS window_start,
   count(*)::BIGINT AS changes, count(*) FILTER (WHERE _deleted)::BIGINT AS deletes, count(DISTINCT _id)::BIGINT AS documents
   FROM patient_docs GROUP BY 1"""
@@ -538,6 +540,7 @@ DUCKDB_STATEMENTS: dict[str, str] = {
     "bronze_profile": BRONZE_PROFILE,
     "bronze_refresh": BRONZE_REFRESH,
     "dedup_latest": DEDUP_LATEST,
+    "dashboard_stream": DASHBOARD_STREAM,
     "document_audit_trail": DOCUMENT_AUDIT_TRAIL,
     "incremental_merge": INCREMENTAL_MERGE,
     "silver_upsert_stream": SILVER_UPSERT_STREAM,

@@ -31,6 +31,7 @@ from wardline.plans.merge import MergeStore, merge_changes
 from wardline.sources.documents import documents_replace, rows_to_documents
 from wardline.sources.layout import Layout
 from wardline.sources.tables import read_admission_extract, read_envelope, read_run_log, table_path, temp_view_sql
+from wardline.streaming.dashboard import run_dashboard_stream
 from wardline.streaming.upsert import hospital_counts, run_upsert_stream
 from wardline.streaming.volume import hourly_volume, run_hourly_volume_stream
 
@@ -170,6 +171,11 @@ def hourly_sync_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return hourly_volume(spark, layout.root)
 
 
+def dashboard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the envelope into every dashboard figure, over current live documents."""
+    return run_dashboard_stream(spark, table_path(tables_dir, "patient_docs"), Layout.fresh(spark, "dashboard-stream").root)
+
+
 # ---- envelope profiling --------------------------------------------------------
 
 
