@@ -318,6 +318,25 @@ SELECT _id, _synced_at::TIMESTAMPTZ, 'updated', name, old[i], fields[i]
 FROM compared, (SELECT unnest({_DOCUMENT_FIELDS}) AS name, unnest(range(1, {len(_DOCUMENT_FIELDS) + 1})) AS i)
 WHERE old IS NOT NULL AND fields IS NOT NULL AND old[i] IS DISTINCT FROM fields[i]"""
 DASHBOARD_STREAM = silver_cte(f"({DEDUP_LATEST})") + _WIDGETS
+_FIGURES = [
+    ("patient_demographics", "gender", None, {"total_patients": "count(*)", "avg_age": "avg(age)", "min_age": "min(age)", "max_age": "max(age)"}),
+    ("city_patient_distribution", "city", None, {"patient_count": "count(*)", "avg_age": "avg(age)"}),
+    ("age_group_analysis", _age_band("age"), "gender", {"patient_count": "count(*)"}),
+    ("disease_analysis", "disease", None, {"patient_count": "count(*)"}),
+    ("hospital_analysis", "hospital_name", None, {"patient_count": "count(*)", "avg_bill": "avg(bill_amount)"}),
+    ("doctor_analysis", "doctor_name", None, {"patient_count": "count(*)"}),
+    ("payment_analysis", "payment_method", None, {"total_transactions": "count(*)", "avg_bill": "avg(bill_amount)"}),
+    ("city_bill_analysis", "city", None, {"average_bill": "avg(bill_amount)"}),
+]
+GOLD_LAYER_HISTORY = S + """, runs AS (SELECT unnest(range(2, 8)) AS m), kept AS (
+  SELECT make_timestamptz(2026, m, 1, 0, 0, 0, 'UTC') AS run_at, silver.* FROM runs, silver
+  WHERE loaded_at <= make_timestamptz(2026, m, 1, 0, 0, 0, 'UTC')
+) """ + " UNION ALL ".join(
+    f"SELECT run_at, '{table}' AS table_name, {first} AS dimension, {second or 'NULL::VARCHAR'} AS series, '{name}' AS measure, "
+    f"({value})::DOUBLE AS value FROM kept GROUP BY run_at, {first}{', ' + second if second else ''}"
+    for table, first, second, measures in _FIGURES
+    for name, value in measures.items()
+)
 HOURLY_SYNC_VOLUME_STREAM = """SELECT to_timestamp(floor(epoch_us(_synced_at) / 3600000000) * 3600) AS window_start,
   count(*)::BIGINT AS changes, count(*) FILTER (WHERE _deleted)::BIGINT AS deletes, count(DISTINCT _id)::BIGINT AS documents
   FROM patient_docs GROUP BY 1"""
@@ -540,6 +559,7 @@ DUCKDB_STATEMENTS: dict[str, str] = {
     "bronze_profile": BRONZE_PROFILE,
     "bronze_refresh": BRONZE_REFRESH,
     "dedup_latest": DEDUP_LATEST,
+    "gold_layer_history": GOLD_LAYER_HISTORY,
     "dashboard_stream": DASHBOARD_STREAM,
     "document_audit_trail": DOCUMENT_AUDIT_TRAIL,
     "incremental_merge": INCREMENTAL_MERGE,

@@ -26,8 +26,9 @@ from wardline.operators import reports as R
 from wardline.operators import summaries as S
 from wardline.operators.refine import reject_summary as summarise_rejects
 from wardline.operators.refine import to_silver
-from wardline.plans.layers import Refresh
+from wardline.plans.layers import Refresh, run_number
 from wardline.plans.merge import MergeStore, merge_changes
+from wardline.plans.releases import Releases
 from wardline.sources.documents import documents_replace, rows_to_documents
 from wardline.sources.layout import Layout
 from wardline.sources.tables import read_admission_extract, read_envelope, read_run_log, table_path, temp_view_sql
@@ -40,6 +41,7 @@ log = logging.getLogger(__name__)
 # Default parameters of the jobs that need a moment in time.
 DEFAULT_LOAD_TIME = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 DEFAULT_HIGH_WATER_MARK = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+DEFAULT_RUN_MOMENTS = [dt.datetime(2026, month, 1, tzinfo=dt.timezone.utc) for month in range(2, 8)]
 DEFAULT_RESTORE_CUTOFF = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
 
 
@@ -140,6 +142,19 @@ def restore_run(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFA
     return refresh.restore(cutoff)
 
 
+def gold_layer_history(spark: SparkSession, tables_dir: str, moments: list[dt.datetime] = DEFAULT_RUN_MOMENTS) -> DataFrame:
+    """Keeps silver and gold as they stood at each moment, goes back to the first, and lists every run's gold figures."""
+    layout = Layout.fresh(spark, "releases")
+    layout = Layout(layout.root, register=False)
+    layout.overwrite(_silver(spark, tables_dir), D.SILVER_SCHEMA_NAME, D.SILVER_TABLE)  # parsed once for all runs
+    silver = layout.read(spark, D.SILVER_SCHEMA_NAME, D.SILVER_TABLE)
+    releases = Releases(spark, layout.path("releases", "runs"))
+    for moment in moments:
+        releases.store(run_number(moment), silver.where(F.col("loaded_at") <= F.lit(moment)))
+    releases.publish(run_number(moments[0]))
+    return releases.gold_history().select(F.timestamp_micros("run").alias("run_at"), "table_name", "dimension", "series", "measure", "value")
+
+
 def document_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each delivered change did to its admission document, field by field."""
     return audit.document_changes(_raw(spark, tables_dir), Layout.fresh(spark, "audit").path("bronze", "versions"))

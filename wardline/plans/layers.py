@@ -41,12 +41,21 @@ from wardline.operators.envelope import bronze_profile
 from wardline.operators.refine import accepted_of, classify_live, rejects_of, to_silver
 from wardline.operators.summaries import summarize
 from wardline.sources.layout import Layout
+from wardline.sources.tables import read_if_present
 
 LAYERS = [BRONZE_SCHEMA_NAME, SILVER_SCHEMA_NAME, GOLD_SCHEMA_NAME]
 HISTORY_TABLE = "patients_clean_history"
 PROFILE_TABLE = "patients_raw_profile"
 QUALITY_SCHEMA_NAME = "quality"
 
+#: The tables that a complete refresh writes, by layer.
+LAYER_TABLES = [(BRONZE_SCHEMA_NAME, BRONZE_TABLE), (SILVER_SCHEMA_NAME, SILVER_TABLE)] + [(GOLD_SCHEMA_NAME, s.name) for s in GOLD_TABLES]
+
+# Which run wrote which table, and when.
+WRITES_TABLE = "table_writes"
+WRITES_SCHEMA = T.StructType([T.StructField("written_at", T.TimestampType()), T.StructField("run", T.LongType()), T.StructField("table_name", T.StringType())])
+RUN_START = "-"
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("task_run_id", T.LongType()),
@@ -86,6 +95,7 @@ class Refresh:
     parallel_writes: int = 4
 
     def __post_init__(self) -> None:
+        self._run: int | None = None
         # Layers whose stored quality report was written after their last rewrite.
         self._fresh_reports: set[str] = set()
 
@@ -109,12 +119,53 @@ class Refresh:
             F.lit(layer or namespace).alias("layer"), F.lit(name).alias("table_name"), "row_count"
         )
 
+    # ---- which run wrote which table ------------------------------------------
+    def _writes(self) -> DataFrame | None:
+        return read_if_present(self.spark, self.layout.path("ops", WRITES_TABLE), WRITES_SCHEMA, self.layout.fmt)
+
+    def _note(self, table: str) -> None:
+        # A folder for each note: tables are written at the same time.
+        path = self.layout.path("ops", f"{WRITES_TABLE}/run={self._run}/table_name={table}")
+        self.spark.range(0, 1, 1, 1).select(F.current_timestamp().alias("written_at")).write.format(self.layout.fmt).mode("overwrite").save(path)
+
+    def start_run(self) -> int:
+        """Begins a run: the layer tables written from now on are noted as its own."""
+        writes = self._writes()
+        last = writes.agg(F.max("run")).first()[0] if writes is not None else None
+        self._run = (last or 0) + 1
+        self._note(RUN_START)
+        return self._run
+
+    def _write_table(self, df: DataFrame, namespace: str, table: str) -> None:
+        self.layout.overwrite(df, namespace, table)
+        if self._run is not None:
+            self._note(table)
+
+    def table_states(self) -> DataFrame:
+        """What the latest run left behind, one row for each table of a complete refresh.
+
+        ``state`` is ``current`` if the latest run wrote the table, ``stale`` if only
+        an earlier one did and ``absent`` if this layout has no such table, which has
+        no ``row_count`` either. A table that exists but can't be read raises.
+        """
+        writes = self._writes()
+        newest = writes.agg(F.max("run")).first()[0] if writes is not None else None
+        current = {r.table_name for r in writes.where(F.col("run") == newest).collect()} if newest else set()
+        parts = []
+        for layer, table in LAYER_TABLES:
+            if self.layout.exists(self.spark, layer, table):
+                state = "current" if table in current else "stale"
+                parts.append(self.row_count(layer, table).withColumn("state", F.lit(state)))
+            else:
+                parts.append(self.spark.range(1).select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), F.lit(None).cast("long").alias("row_count"), F.lit("absent").alias("state")))
+        return _union_all(parts).select("layer", "table_name", "state", "row_count")
+
     # ---- bronze -------------------------------------------------------------
     def bronze(self, source: DataFrame) -> DataFrame:
         """Copies the envelope unchanged into ``bronze.patients_raw``: deletes, NULLs and replays stay."""
         self.layout.create_schemas(self.spark, LAYERS)
         self._fresh_reports.discard("bronze")
-        self.layout.overwrite(source.select(*ENVELOPE_COLUMNS), BRONZE_SCHEMA_NAME, BRONZE_TABLE)
+        self._write_table(source.select(*ENVELOPE_COLUMNS), BRONZE_SCHEMA_NAME, BRONZE_TABLE)
         return self.bronze_table()
 
     def bronze_profile(self) -> DataFrame:
@@ -140,7 +191,7 @@ class Refresh:
         """Parses live bronze rows into ``silver.patients_clean``, replacing rows and schema."""
         source = bronze if bronze is not None else self.bronze_table()
         self._fresh_reports.discard("silver")
-        self.layout.overwrite(to_silver(source, standardize), SILVER_SCHEMA_NAME, SILVER_TABLE)
+        self._write_table(to_silver(source, standardize), SILVER_SCHEMA_NAME, SILVER_TABLE)
         return self.silver_table()
 
     def silver_quality(self) -> DataFrame:
@@ -162,24 +213,26 @@ class Refresh:
         classified = self.table(SILVER_SCHEMA_NAME, "_classified")
         self._fresh_reports.discard("silver")
         self.layout.overwrite(rejects_of(classified), SILVER_SCHEMA_NAME, REJECT_TABLE)
-        self.layout.overwrite(accepted_of(classified), SILVER_SCHEMA_NAME, SILVER_TABLE)
+        self._write_table(accepted_of(classified), SILVER_SCHEMA_NAME, SILVER_TABLE)
         return self.silver_table(), self.table(SILVER_SCHEMA_NAME, REJECT_TABLE)
 
     # ---- gold ---------------------------------------------------------------
-    def gold(self) -> DataFrame:
+    def gold(self, tables: list[str] | None = None) -> DataFrame | None:
         """Rebuilds the eight gold tables from silver; returns ``(table_name, row_count)``.
 
+        With ``tables`` only those are rebuilt, and nothing is returned.
         The tables are independent aggregations of the stored silver table, each
         reading only its own columns; they are written as concurrent jobs.
         """
         silver = self.silver_table()
         self._fresh_reports.discard("gold")
         steps = [
-            (lambda spec=spec: self.layout.overwrite(summarize(silver, spec), GOLD_SCHEMA_NAME, spec.name))
+            (lambda spec=spec: self._write_table(summarize(silver, spec), GOLD_SCHEMA_NAME, spec.name))
             for spec in GOLD_TABLES
+            if tables is None or spec.name in tables
         ]
         run_concurrently(steps, self.parallel_writes)
-        return self.gold_counts()
+        return self.gold_counts() if tables is None else None
 
     def gold_counts(self) -> DataFrame:
         return _union_all([self.row_count(GOLD_SCHEMA_NAME, s.name) for s in GOLD_TABLES]).select(
@@ -302,7 +355,7 @@ class Refresh:
         History is one table partitioned by ``run_id`` (the cut-off in epoch
         microseconds); a rerun of the same run replaces only its partition.
         """
-        run_id = _micros(cutoff)
+        run_id = run_number(cutoff)
         rows = to_silver(source.where(F.col("_synced_at") <= F.lit(cutoff)))
         # The marker row keeps a run without rows a partition of its own, so it replaces an earlier result.
         marker = self.spark.createDataFrame([()], T.StructType([])).select(
@@ -322,12 +375,12 @@ class Refresh:
         schema = T.StructType(SILVER_SCHEMA.fields + [T.StructField("_marker", T.BooleanType()), T.StructField("run_id", T.LongType())])
         path = self.layout.path(SILVER_SCHEMA_NAME, HISTORY_TABLE)
         history = self.spark.read.format(self.layout.fmt).schema(schema).load(path)
-        return history.where((F.col("run_id") == F.lit(_micros(cutoff))) & ~F.col("_marker")).select(*SILVER_COLUMNS)
+        return history.where((F.col("run_id") == F.lit(run_number(cutoff))) & ~F.col("_marker")).select(*SILVER_COLUMNS)
 
     def restore(self, cutoff) -> DataFrame:
         """Overwrites the current silver table with the rows the run at ``cutoff`` produced."""
         self._fresh_reports.discard("silver")
-        self.layout.overwrite(self.history_run(cutoff), SILVER_SCHEMA_NAME, SILVER_TABLE)
+        self._write_table(self.history_run(cutoff), SILVER_SCHEMA_NAME, SILVER_TABLE)
         return self.silver_table()
 
     # ---- run log ------------------------------------------------------------
@@ -354,6 +407,7 @@ class Refresh:
         per written table: ``layer, table_name, row_count``.
         """
         run_id = uuid.uuid4().int >> 65
+        self.start_run()
         steps = [
             ("bronze", lambda: self.bronze_with_checks(source)),
             ("silver", lambda: self.silver_with_checks()),
@@ -377,7 +431,8 @@ class Refresh:
         return self.table("ops", RUN_LOG_TABLE)
 
 
-def _micros(ts) -> int:
+def run_number(ts) -> int:
+    """The number of the run that ended at a moment: its microseconds since 1970."""
     import datetime as dt
 
     if isinstance(ts, str):
