@@ -8,7 +8,7 @@ from wardline.domain import GOLD_TABLE_NAMES, GOLD_TABLES, SILVER_TABLE
 from wardline.operators.refine import to_silver
 from wardline.operators.summaries import summarize
 from wardline.plans.layers import LAYER_TABLES, Refresh
-from wardline.plans.releases import Releases
+from wardline.plans.releases import Releases, publish_if_filled
 from wardline.sources import Layout, read_envelope
 
 
@@ -60,3 +60,15 @@ def test_an_unreadable_table_is_not_absent(spark, tmp_path):
     (folder / "part-0.parquet").write_text("made up: not a Parquet file")
     with pytest.raises(Exception, match="part-0.parquet"):
         refresh.table_states().collect()
+
+
+def test_a_run_with_gaps_is_not_published(spark, data_root, tmp_path):
+    silver, releases = to_silver(read_envelope(spark, f"{data_root}/sf0.001")).where("city is not null and disease is not null and age is not null and patient_id is not null and gender is not null and patient_name is not null"), Releases(spark, str(tmp_path))
+    releases.store(1, silver)
+    assert not [r for r in publish_if_filled(releases, 1).collect() if r.held_back]
+    before = _rows(releases.current(SILVER_TABLE))
+    releases.store(1, silver.withColumn("city", silver.city.substr(1, 0)).replace("", None, ["city"]))
+    held = [(r.column_name, r.null_share) for r in publish_if_filled(releases, 1).collect() if r.held_back]
+    assert held == [("city", 1.0)] and _rows(releases.current(SILVER_TABLE)) == before
+    releases.store(2, silver.limit(0))
+    assert all(r.held_back for r in publish_if_filled(releases, 2).collect()) and releases.current_run() == 1

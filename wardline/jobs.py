@@ -20,7 +20,9 @@ from wardline.functions import utc_date
 from wardline.operators import analytics as A
 from wardline.operators import audit
 from wardline.operators import envelope as E
+from wardline.operators import episodes
 from wardline.operators import monitor as M
+from wardline.operators import periods
 from wardline.operators import quality as Q
 from wardline.operators import reports as R
 from wardline.operators import summaries as S
@@ -594,6 +596,16 @@ def daily_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.daily_census(incremental_merge(spark, tables_dir), last)
 
 
+def readmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readmissions within 30 days of discharge per hospital, overlapping stays taken as one episode."""
+    return episodes.readmissions(incremental_merge(spark, tables_dir))
+
+
+def volume_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of steady daily change volume, so that a lasting shift stands apart from one odd day."""
+    return periods.volume_periods(_raw(spark, tables_dir), F.col("_synced_at"))
+
+
 def source_silver_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patients whose number of admissions differs between the source extract and current silver."""
     return A.row_count_diff(read_admission_extract(spark, tables_dir), incremental_merge(spark, tables_dir))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.domain import GOLD_TABLES, SILVER_TABLE, SUMMARY_BY_NAME
+from wardline.domain import GOLD_TABLES, NULL_RATE_ALERT_PCT, SILVER_RULES, SILVER_TABLE, SUMMARY_BY_NAME
 from wardline.operators.summaries import summarize
 from wardline.plans.layers import run_concurrently
 from wardline.sources.tables import read_if_present
@@ -50,9 +50,13 @@ class Releases:
         """Every stored run with its newest attempt."""
         return {e.run: e.attempt for e in self._events() if e.event == STORED}
 
+    def _last_published(self):
+        return next((e for e in reversed(self._events()) if e.event == CURRENT), None)
+
     def current_run(self) -> int | None:
         """The run whose tables readers see, or None before any was published."""
-        return next((e.run for e in reversed(self._events()) if e.event == CURRENT), None)
+        last = self._last_published()
+        return None if last is None else last.run
 
     def store(self, run: int, silver: DataFrame) -> None:
         """Keeps silver and the eight gold tables made from it under ``run``, not yet current."""
@@ -71,30 +75,46 @@ class Releases:
             raise ValueError(f"run {run} was never stored")
         self._note(CURRENT, run, attempt)
 
-    def read(self, table: str, runs: list[int] | None = None) -> DataFrame | None:
-        """A table's rows in the given runs (or all), with a ``run`` column; None if there are none."""
-        kept = {r: a for r, a in self.runs().items() if runs is None or r in runs}
-        if not kept:
-            return None
+    def _read(self, table: str, attempts: dict[int, int]) -> DataFrame:
         base = f"{self.root}/{table}"
-        paths = [f"{base}/run={r}/attempt={a}" for r, a in kept.items()]
+        paths = [f"{base}/run={r}/attempt={a}" for r, a in attempts.items()]
         found = self.spark.read.option("basePath", base).parquet(*paths).drop("attempt")
         return found.withColumn("run", F.col("run").cast("long"))
 
+    def read(self, table: str, run: int) -> DataFrame:
+        """A table as a stored run made it, current or not."""
+        return self._read(table, {run: self.runs()[run]}).drop("run")
+
     def current(self, table: str) -> DataFrame | None:
         """The current rows of a table; None while nothing is published."""
-        run = self.current_run()
-        return None if run is None else self.read(table, [run]).drop("run")
+        last = self._last_published()
+        return None if last is None else self._read(table, {last.run: last.attempt}).drop("run")
 
     def gold_history(self) -> DataFrame | None:
         """Every figure of every run's gold tables: (run, table_name, dimension, series, measure, value)."""
-        parts = [_figures(self.read(s.name), s.name) for s in GOLD_TABLES] if self.runs() else []
+        runs = self.runs()
+        parts = [_figures(self._read(s.name, runs), s.name) for s in GOLD_TABLES] if runs else []
         out = parts[0] if parts else None
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
 
+def publish_if_filled(releases: Releases, run: int, most: float = NULL_RATE_ALERT_PCT / 100) -> DataFrame:
+    """Publishes a stored run if its silver table has rows and its required columns are filled.
+
+    Returns ``column_name``, ``null_share`` and ``held_back`` for each required
+    column: more than ``most`` of its values are missing, or there are no rows (a
+    NULL share). If any column holds the run back, readers keep what they had.
+    """
+    silver = releases.read(SILVER_TABLE, run)
+    shares = silver.agg(*[F.avg(F.col(c).isNull().cast("double")).alias(c) for c in SILVER_RULES.null_columns]).first().asDict()
+    report = [(c, share, share is None or share > most) for c, share in shares.items()]
+    if not any(held for _, _, held in report):
+        releases.publish(run)
+    return releases.spark.createDataFrame(report, "column_name string, null_share double, held_back boolean")
+
+
 def _figures(rows: DataFrame, name: str) -> DataFrame:
     summary = SUMMARY_BY_NAME[name]
     second = F.col(summary.keys[1]) if len(summary.keys) > 1 else F.lit(None)
