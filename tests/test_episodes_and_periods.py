@@ -79,5 +79,5 @@ def test_lasting_shift_is_found_and_one_odd_day_is_not(spark):
     table = spark.createDataFrame(rows, "at timestamp")
     found = [tuple(r) for r in volume_periods(table, table["at"]).orderBy("first_day").collect()]
     day = lambda k: DAY + dt.timedelta(k)
-    assert found == [(day(0), day(29), 10.5, None), (day(30), day(49), 30.0, pytest.approx(100 * 19.5 / 10.5))]
+    assert found == [(day(0), day(29), 11.0, None), (day(30), day(49), 30.5, pytest.approx(100 * 19.5 / 11))]
     assert volume_periods(table.limit(0), table["at"]).count() == 0

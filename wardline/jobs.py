@@ -19,6 +19,7 @@ from wardline import domain as D
 from wardline.functions import utc_date
 from wardline.operators import analytics as A
 from wardline.operators import audit
+from wardline.operators import dependencies
 from wardline.operators import envelope as E
 from wardline.operators import episodes
 from wardline.operators import monitor as M
@@ -606,6 +607,11 @@ def volume_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return periods.volume_periods(_raw(spark, tables_dir), F.col("_synced_at"))
 
 
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of the flat extract determine others, exactly or in all but five percent of its rows."""
+    return dependencies.column_dependencies(read_admission_extract(spark, tables_dir))
+
+
 def source_silver_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patients whose number of admissions differs between the source extract and current silver."""
     return A.row_count_diff(read_admission_extract(spark, tables_dir), incremental_merge(spark, tables_dir))
