@@ -8,8 +8,10 @@ The grammar, one turn after another::
 
 A line of text that would read as a control line (``### `` or ``</turn>`` at
 its start, after any number of backslashes) gets one more backslash, and the
-parser takes one away. Each conversation is rendered as it is and parsed; only
-if the turns differ from the source are its texts escaped and rendered again.
+parser takes one away. A control line without one can't belong to a text, so the
+parser gives such a turn no text. Each conversation is rendered as it is and
+parsed; only if the turns differ from the source are its texts escaped and
+rendered again.
 
 Null roles and texts count as empty. Turns are ordered by number, then role and
 text, so repeated or tied turns have one order; a null number comes first.
@@ -55,10 +57,11 @@ def joined(segments: Column) -> Column:
 
 
 def parse_turns(formatted: Column) -> Column:
-    """The (role, text) turns of a rendered conversation."""
+    """The (role, text) turns of a rendered conversation; NULL for a text with control lines of its own."""
     chunks = F.split(formatted, CLOSE)
+    said = lambda body: F.when(~body.rlike(r"(?dm)^(### |</turn>)"), _unescape(body))
     turn = lambda chunk: let(F.substring_index(chunk, "\n", 1), lambda head: F.struct(
-        _role(F.substr(head, F.lit(len(OPEN) + 1))).alias("role"), _unescape(F.substr(chunk, F.length(head) + 2)).alias("text")))
+        _role(F.substr(head, F.lit(len(OPEN) + 1))).alias("role"), let(F.substr(chunk, F.length(head) + 2), said).alias("text")))
     return let(chunks, lambda c: F.transform(F.slice(c, 1, F.greatest(F.size(c) - 1, F.lit(0))), turn))
 
 
