@@ -6,12 +6,14 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 from compare import duckdb_rows, multiset_diff, spark_rows
+from pyspark.sql import functions as F
 
 from wardline.duckdb_sql import DASHBOARD_STREAM, HOURLY_SYNC_VOLUME_STREAM, HOSPITAL_COUNTS_STREAM, INCREMENTAL_MERGE
+from wardline.plans import state
 from wardline.plans.merge import MergeStore, merge_changes
 from wardline.sources import read_envelope
 from wardline.streaming.dashboard import DashboardSink, current_widgets, run_dashboard_stream
-from wardline.streaming.upsert import hospital_counts, run_upsert_stream
+from wardline.streaming.upsert import HospitalSink, run_document_stream
 from wardline.streaming.volume import hourly_volume, run_hourly_volume_stream
 
 UTC = dt.timezone.utc
@@ -53,14 +55,15 @@ def test_upsert_stream_in_reverse_batches_with_restart(spark, small):
     folder, paths = split_files(small, 4)
     work = tempfile.mkdtemp(prefix="wardline-stream-work-")
     write(paths, [0, 1])
-    run_upsert_stream(spark, folder, work, with_counts=True, max_files_per_trigger=1)
+    run_document_stream(HospitalSink(spark, work), folder, max_files_per_trigger=1)
     write(paths, [2, 3])
-    state, counts = run_upsert_stream(spark, folder, work, with_counts=True, max_files_per_trigger=1)
-    same(state.current(), small, INCREMENTAL_MERGE)
-    same(hospital_counts(counts), small, HOSPITAL_COUNTS_STREAM)
+    sink = HospitalSink(spark, work)
+    run_document_stream(sink, folder, max_files_per_trigger=1)
+    same(sink.current(), small, INCREMENTAL_MERGE)
+    same(sink.hospitals(), small, HOSPITAL_COUNTS_STREAM)
     # Rerunning with nothing new changes nothing.
-    state2, _ = run_upsert_stream(spark, folder, work, with_counts=True, max_files_per_trigger=1)
-    same(state2.current(), small, INCREMENTAL_MERGE)
+    run_document_stream(sink, folder, max_files_per_trigger=1)
+    same(sink.current(), small, INCREMENTAL_MERGE)
 
 
 @pytest.mark.parametrize("reverse", [True, False])
@@ -144,3 +147,16 @@ def test_bucket_emptied_by_deletes_stays_empty(spark):
     merge_changes(store, deletes)
     assert store.current().count() == 0
     assert set(store.state.latest_versions().values()) == {2}
+
+
+def test_small_merge_leaves_most_of_a_large_state_alone(spark, monkeypatch):
+    monkeypatch.setattr(state, "BUCKET_ROWS", 10)  # stands for a large table
+    schema = "_id string, data string, _deleted boolean, _synced_at timestamp"
+    at = lambda day: F.lit(dt.datetime(2026, 1, day, tzinfo=UTC))
+    docs = spark.range(5000).select(F.col("id").cast("string").alias("_id"), F.lit('{"patient_id": 1}').alias("data"), F.lit(False).alias("_deleted"), at(1).alias("_synced_at"))
+    path = tempfile.mkdtemp(prefix="wardline-merge-") + "/state"
+    merge_changes(MergeStore(spark, path), docs)
+    store = MergeStore(spark, path)  # a later session finds the number of buckets with the state
+    merge_changes(store, spark.createDataFrame([(str(k), None, True, dt.datetime(2026, 1, 2, tzinfo=UTC)) for k in range(40)], schema))
+    rewritten = [v for v in store.state.latest_versions().values() if v == 2]
+    assert store.state.buckets == 500 and 0 < len(rewritten) <= 40 and store.current().count() == 4960

@@ -36,7 +36,7 @@ from wardline.sources.documents import documents_replace, rows_to_documents
 from wardline.sources.layout import Layout
 from wardline.sources.tables import read_admission_extract, read_envelope, read_run_log, table_path, temp_view_sql
 from wardline.streaming.dashboard import run_dashboard_stream
-from wardline.streaming.upsert import hospital_counts, run_upsert_stream
+from wardline.streaming.upsert import DocumentSink, HospitalSink, run_document_stream
 from wardline.streaming.volume import hourly_volume, run_hourly_volume_stream
 
 log = logging.getLogger(__name__)
@@ -168,18 +168,16 @@ def document_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the envelope into a current table of live documents."""
-    layout = Layout.fresh(spark, "upsert-stream")
-    state, _ = run_upsert_stream(spark, table_path(tables_dir, "patient_docs"), layout.root)
-    return state.current()
+    sink = DocumentSink(spark, Layout.fresh(spark, "upsert-stream").root)
+    run_document_stream(sink, table_path(tables_dir, "patient_docs"))
+    return sink.current()
 
 
 def hospital_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the envelope into per-hospital counts over current live documents."""
-    layout = Layout.fresh(spark, "counts-stream")
-    _, counts = run_upsert_stream(
-        spark, table_path(tables_dir, "patient_docs"), layout.root, with_counts=True
-    )
-    return hospital_counts(counts)
+    sink = HospitalSink(spark, Layout.fresh(spark, "counts-stream").root)
+    run_document_stream(sink, table_path(tables_dir, "patient_docs"))
+    return sink.hospitals()
 
 
 def hourly_sync_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

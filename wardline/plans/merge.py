@@ -39,7 +39,7 @@ class MergeStore:
 
     spark: SparkSession
     path: str
-    buckets: int = 64
+    buckets: int | None = None
     fmt: str = "parquet"
     state: VersionedState = field(init=False)
 

@@ -1,6 +1,9 @@
 """Versioned, bucketed Parquet state with a commit table.
 
-Rows are spread over ``buckets`` folders by a hash of their key. A change
+Rows are spread over ``buckets`` folders by a hash of their key. Without a given
+number it follows from the rows that the state starts with, and is kept with the
+commits: small states get few buckets, large ones many of a size that is cheap to
+rewrite. A change
 rewrites only the buckets its keys fall in, each as a new version folder
 ``data/bucket=<b>/version=<v>``; untouched buckets keep their older versions.
 After the data, one row is written to ``commits/version=<v>`` naming the
@@ -28,9 +31,12 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("buckets", T.ArrayType(T.IntegerType())),
         T.StructField("hwm", T.TimestampType()),
+        T.StructField("spread", T.IntegerType()),
         T.StructField("version", T.LongType()),
     ]
 )
+#: Rows that a new state puts in one bucket, and the fewest buckets it has.
+BUCKET_ROWS, FEWEST_BUCKETS = 100_000, 8
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
@@ -46,9 +52,17 @@ class VersionedState:
     path: str
     schema: T.StructType
     key: str
-    buckets: int = 64
+    buckets: int | None = None
     fmt: str = "parquet"
 
+    def settle(self, rows: DataFrame) -> int:
+        """The number of buckets: the given or stored one, or one that suits a state starting with ``rows``."""
+        if self.buckets is None:
+            commits = read_if_present(self.spark, self.commits_path, COMMIT_SCHEMA, self.fmt)
+            stored = commits.agg(F.max("spread")).first()[0] if commits is not None else None
+            self.buckets = stored or max(FEWEST_BUCKETS, -(-rows.count() // BUCKET_ROWS))
+        return self.buckets
+
     @property
     def data_path(self) -> str:
         return f"{self.path}/data"
@@ -106,7 +120,7 @@ class VersionedState:
 
     def touched_buckets(self, keys: DataFrame) -> list[int]:
         """Distinct buckets of the keys in ``keys`` (at most ``buckets`` small integers)."""
-        rows = keys.select(bucket_of(F.col(self.key), self.buckets).alias("b")).distinct().collect()
+        rows = keys.select(bucket_of(F.col(self.key), self.settle(keys)).alias("b")).distinct().collect()
         return sorted(r.b for r in rows)
 
     def write_buckets(self, rows: DataFrame, touched: list[int], version: int) -> None:
@@ -137,7 +151,7 @@ class VersionedState:
 
     def commit(self, touched: list[int], version: int, hwm=None) -> None:
         """Makes ``version`` visible: one commit row naming its buckets and mark."""
-        row = self.spark.createDataFrame([(touched, hwm, version)], COMMIT_SCHEMA)
+        row = self.spark.createDataFrame([(touched, hwm, self.buckets, version)], COMMIT_SCHEMA)
         (
             row.write.format(self.fmt)
             .mode("overwrite")

@@ -1,32 +1,26 @@
 """Every dashboard figure kept current from the change feed.
 
-The stream itself keeps no state. Each micro-batch is reduced to the latest
-version of its documents and compared with the versions stored so far, which lie
-in buckets by document id. A document that changed takes the old version's part
-out of the running totals and puts the new one's in, for all groupings of the
-dashboard at once, so updates, deletes and late rows leave every figure exact.
+Every micro-batch tells which documents changed, with their old and new version. The
+old version's part leaves the running totals and the new one's enters, for all
+groupings of the dashboard at once, so updates, deletes and late rows leave every
+figure exact.
 
 Totals are additive (rows, sums and numbers of values), one row for each category
 and grouping, so a category without documents disappears and averages and the top
-disease follow from them at any time. Each batch reads the versions and totals
-committed before it: a batch repeated after a stop gives the same result.
+disease follow from them at any time. Each batch starts from the totals committed
+before it: a batch repeated after a stop gives the same result.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.domain import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from wardline.functions import age_band, month_number
 from wardline.operators import reports as R
-from wardline.operators.envelope import dedup_latest
-from wardline.operators.refine import to_silver
 from wardline.plans.state import VersionedState
-from wardline.streaming.upsert import envelope_stream
+from wardline.streaming.upsert import DocumentSink, run_document_stream
 
 _SUMS = ["n", "age_sum", "age_n", "bill_sum", "bill_n"]
 TOTALS_SCHEMA = T.StructType(
@@ -65,34 +59,17 @@ def _added_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy("grouping", "dimension", "series").agg(*sums).where(F.col("n") != 0)
 
 
-@dataclass
-class DashboardSink:
-    """``foreachBatch`` target: brings versions and totals under ``path`` up to date with a batch."""
-
-    spark: SparkSession
-    path: str
-    buckets: int = 64
+class DashboardSink(DocumentSink):
+    """``foreachBatch`` target that also keeps the dashboard's totals under ``path``."""
 
     def __post_init__(self) -> None:
-        self.versions = VersionedState(self.spark, f"{self.path}/versions", ENVELOPE_SCHEMA, "_id", self.buckets)
+        super().__post_init__()
         self.totals = VersionedState(self.spark, f"{self.path}/totals", TOTALS_SCHEMA, "grouping", 1)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        staged = f"{self.path}/staging/batch_id={batch_id}"
-        dedup_latest(batch).write.mode("overwrite").parquet(staged)
-        arrived = self.spark.read.schema(ENVELOPE_SCHEMA).parquet(staged)
-        touched = self.versions.touched_buckets(arrived)
-        stored = self.versions.read(before=version, only=touched).select(*ENVELOPE_COLUMNS)
-        # A replaced and a replacing version both count only for documents of this batch.
-        replaced = stored.join(arrived.select("_id"), "_id", "left_semi")
-        latest = dedup_latest(replaced.unionByName(arrived))
-        moves = contributions(to_silver(replaced), -1).unionByName(contributions(to_silver(latest), 1))
-        before = self.totals.read(before=version).select(*TOTALS_SCHEMA.fieldNames())
-        self.totals.write_buckets(_added_up(before.unionByName(moves)).withColumn("bucket", F.lit(0)), [0], version)
-        kept = stored.join(arrived.select("_id"), "_id", "left_anti")
-        self.versions.write_buckets(kept.unionByName(latest), touched, version)
-        self.versions.commit(touched, version)
+    def changed(self, before: DataFrame, after: DataFrame, version: int) -> None:
+        moves = contributions(before, -1).unionByName(contributions(after, 1))
+        totals = self.totals.read(before=version).select(*TOTALS_SCHEMA.fieldNames()).unionByName(moves)
+        self.totals.write_buckets(_added_up(totals).withColumn("bucket", F.lit(0)), [0], version)
         self.totals.commit([0], version)
 
 
@@ -104,14 +81,7 @@ def run_dashboard_stream(
     Progress lies in ``<path>/checkpoint``; running again after a stop goes on from there.
     """
     sink = DashboardSink(spark, path)
-    query = (
-        envelope_stream(spark, source, file_glob, max_files_per_trigger)
-        .writeStream.foreachBatch(sink)
-        .option("checkpointLocation", f"{path}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_document_stream(sink, source, file_glob, max_files_per_trigger)
     return current_widgets(sink.totals.read())
 
 

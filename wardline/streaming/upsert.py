@@ -1,14 +1,14 @@
 """Streaming upsert of live documents and streaming per-hospital counts with retractions.
 
-The stream keeps the latest version of every document in Spark's state
-store: a streaming ``groupBy(_id)`` of ``max(struct(sync time, flag rank,
-payload))``, the same rule as the batch de-duplication. Rows may arrive in
-any order and any batches; an older late version never wins. In update mode
-each micro-batch emits only the documents whose latest version changed, and
-``foreachBatch`` applies them to a current table bucketed by document id and
-versioned by batch id, rewriting only the buckets the batch touches. A batch
-that is replayed after a failure rebuilds its version from the versions
-committed before it, so nothing is lost or applied twice.
+The stream itself keeps no state. Each micro-batch is reduced to the latest version
+of its documents, by the same rule as the batch de-duplication, and compared with
+the versions stored so far. These lie in buckets by document id, each version with
+its envelope row and its parsed columns, and only the buckets that a batch touches
+are rewritten. Rows may arrive in any order and any batches: an older late version
+never wins, and deleted documents stay known so that it can't revive them.
+
+A batch that is repeated after a stop starts again from the versions committed
+before it, so nothing is lost or applied twice.
 """
 
 from __future__ import annotations
@@ -19,20 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.domain import ENVELOPE_SCHEMA
-from wardline.operators.envelope import version_rank
-from wardline.operators.refine import silver_with_id
-from wardline.plans.merge import MergeStore
-from wardline.plans.state import VersionedState, bucket_of
+from wardline.domain import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+from wardline.operators.envelope import dedup_latest, version_rank
+from wardline.operators.refine import silver_columns, with_payload
+from wardline.plans.state import VersionedState
 
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("hospital_name", T.StringType()),
-        T.StructField("patient_count", T.LongType()),
-        T.StructField("bill_sum", T.LongType()),
-        T.StructField("bill_n", T.LongType()),
-    ]
-)
+VERSIONS_SCHEMA = T.StructType(ENVELOPE_SCHEMA.fields + SILVER_SCHEMA.fields)
+_TOTALS = ["patient_count", "bill_sum", "bill_n"]
+COUNTS_SCHEMA = T.StructType([T.StructField("hospital_name", T.StringType())] + [T.StructField(c, T.LongType()) for c in _TOTALS])
 
 
 def envelope_stream(
@@ -49,125 +43,82 @@ def envelope_stream(
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def latest_versions(stream: DataFrame) -> DataFrame:
-    """Streaming latest version per document, as envelope rows."""
-    ordering = F.struct(
-        F.col("_synced_at").alias("o"), version_rank(F.col("_deleted")).alias("r"), F.col("data").alias("p")
-    )
-    latest = stream.groupBy("_id").agg(F.max(ordering).alias("v"))
-    rank = F.col("v.r")
-    return latest.select(
-        "_id",
-        F.col("v.p").alias("data"),
-        F.when(rank == 2, True).when(rank == 1, False).alias("_deleted"),
-        F.col("v.o").alias("_synced_at"),
-    )
-
-
-def counts_store(spark: SparkSession, path: str, buckets: int = 64) -> VersionedState:
-    """Per-hospital running totals, kept per document bucket: rows, bill sum and number of bills."""
-    return VersionedState(spark, path, COUNTS_SCHEMA, "hospital_name", buckets)
-
-
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.select(
-        "bucket",
-        "hospital_name",
-        F.lit(sign).cast("bigint").alias("patient_count"),
-        (F.col("bill_amount").cast("bigint") * sign).alias("bill_sum"),
-        F.when(F.col("bill_amount").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("bill_n"),
-    )
-
-
 @dataclass
-class UpsertSink:
-    """``foreachBatch`` target: applies a batch of changed documents to the current table.
-
-    Only the buckets holding changed documents are rewritten. With a counts
-    store it also moves the per-hospital totals of those buckets: the replaced
-    versions' contributions are subtracted and the new live ones added. Each
-    batch reads the versions committed before it, so a replayed batch gives
-    the same result.
-    """
+class DocumentSink:
+    """``foreachBatch`` target: keeps the latest version of every document under ``path``.
 
-    state: MergeStore
-    staging: str
-    counts: VersionedState | None = None
+    Subclasses learn in :meth:`changed` which silver rows a batch replaced and which
+    it brought, and may keep figures of their own up to date with them.
+    """
 
-    def stage(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Writes the batch's changed documents once; later steps read them back.
+    spark: SparkSession
+    path: str
+    buckets: int | None = None
 
-        The stateful step then runs once per batch, and a replay of the batch
-        replaces its own staging folder.
-        """
-        path = f"{self.staging}/batch_id={batch_id}"
-        batch.select("_id", "data", "_deleted", "_synced_at").write.mode("overwrite").parquet(path)
-        return self.state.spark.read.parquet(path)
+    def __post_init__(self) -> None:
+        self.versions = VersionedState(self.spark, f"{self.path}/versions", VERSIONS_SCHEMA, "_id", self.buckets)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        changed = self.stage(batch, batch_id)
-        touched = self.state.state.touched_buckets(changed)
-        if self.counts is not None:
-            buckets = self.state.buckets
-            before = self.state.state.read(before=version, only=touched)
-            replaced = before.join(changed.select("_id"), on="_id", how="left_semi")
-            upserts = silver_with_id(changed).withColumn("bucket", bucket_of(F.col("_id"), buckets))
-            deltas = _contributions(replaced, -1).unionByName(_contributions(upserts, 1))
-            old = self.counts.read(before=version, only=touched)
-            totals = (
-                old.unionByName(deltas)
-                .groupBy("bucket", "hospital_name")
-                .agg(
-                    F.sum("patient_count").alias("patient_count"),
-                    F.sum("bill_sum").alias("bill_sum"),
-                    F.sum("bill_n").alias("bill_n"),
-                )
-                .where(F.col("patient_count") != 0)
-            )
-            self.counts.write_buckets(totals, touched, version)
-        self.state.apply(changed, version, touched=touched)
-        if self.counts is not None:
-            self.counts.commit(touched, version)
-
-
-def run_upsert_stream(
-    spark: SparkSession,
-    source_folder: str,
-    work_path: str,
-    with_counts: bool = False,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-    buckets: int = 64,
-) -> tuple[MergeStore, VersionedState | None]:
-    """Runs the upsert stream over everything available in ``source_folder`` and stops.
-
-    Progress and state live in ``<work_path>/checkpoint``; running again after a
-    stop resumes from there.
+        staged = f"{self.path}/staging/batch_id={batch_id}"
+        parsed = with_payload(dedup_latest(batch).withColumn("_live", F.when(~F.col("_deleted"), F.col("data"))), "_live")
+        parsed.select(*ENVELOPE_COLUMNS, *silver_columns()).write.mode("overwrite").parquet(staged)
+        arrived = self.spark.read.schema(VERSIONS_SCHEMA).parquet(staged)
+        touched = self.versions.touched_buckets(arrived)
+        stored = self.versions.read(before=version, only=touched).select(*VERSIONS_SCHEMA.fieldNames())
+        row = F.struct(*VERSIONS_SCHEMA.fieldNames())
+        pairs = arrived.select("_id", row.alias("new")).join(stored.select("_id", row.alias("old")), "_id", "left")
+        order = lambda r: F.struct(F.col(f"{r}._synced_at"), version_rank(F.col(f"{r}._deleted")), F.col(f"{r}.data"))
+        latest = F.when(F.col("old").isNotNull() & (order("old") > order("new")), F.col("old")).otherwise(F.col("new"))
+        before, after = pairs.where("old is not null").select("old.*"), pairs.select(latest.alias("latest")).select("latest.*")
+        live = lambda rows: rows.where(~F.col("_deleted")).select(*SILVER_COLUMNS)
+        self.changed(live(before), live(after), version)
+        kept = stored.join(arrived.select("_id"), "_id", "left_anti")
+        self.versions.write_buckets(kept.unionByName(after), touched, version)
+        self.versions.commit(touched, version)
+
+    def changed(self, before: DataFrame, after: DataFrame, version: int) -> None:
+        """Called for each batch with the live silver rows of its documents before and after."""
+
+    def current(self) -> DataFrame:
+        """Live documents: ``_id`` and the silver columns."""
+        return self.versions.read().where(~F.col("_deleted")).select("_id", *SILVER_COLUMNS)
+
+
+class HospitalSink(DocumentSink):
+    """Also keeps live documents, bill sum and number of bills per hospital."""
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self.counts = VersionedState(self.spark, f"{self.path}/hospital_counts", COUNTS_SCHEMA, "hospital_name", 1)
+
+    def changed(self, before: DataFrame, after: DataFrame, version: int) -> None:
+        bill = F.col("bill_amount").cast("long")
+        parts = lambda rows, sign: rows.groupBy("hospital_name").agg(
+            (F.count(F.lit(1)) * sign).alias("patient_count"), (F.sum(bill) * sign).alias("bill_sum"), (F.count(bill) * sign).alias("bill_n")
+        )
+        counts = self.counts.read(before=version).drop("bucket").unionByName(parts(before, -1)).unionByName(parts(after, 1))
+        totals = counts.groupBy("hospital_name").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _TOTALS]).where("patient_count <> 0")
+        self.counts.write_buckets(totals.withColumn("bucket", F.lit(0)), [0], version)
+        self.counts.commit([0], version)
+
+    def hospitals(self) -> DataFrame:
+        """Per hospital: current live documents and their mean bill."""
+        mean = F.try_divide(F.col("bill_sum").cast("double"), F.col("bill_n").cast("double"))
+        return self.counts.read().select("hospital_name", "patient_count", mean.alias("avg_bill"))
+
+
+def run_document_stream(sink: DocumentSink, source: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Feeds a sink with everything that has arrived in ``source`` and stops.
+
+    Progress lies in ``<path>/checkpoint`` of the sink; running again after a stop
+    goes on from there.
     """
-    state = MergeStore(spark, f"{work_path}/current", buckets)
-    counts = counts_store(spark, f"{work_path}/hospital_counts", buckets) if with_counts else None
     query = (
-        latest_versions(envelope_stream(spark, source_folder, file_glob, max_files_per_trigger))
-        .writeStream.outputMode("update")
-        .foreachBatch(UpsertSink(state, f"{work_path}/staging", counts))
-        .option("checkpointLocation", f"{work_path}/checkpoint")
+        envelope_stream(sink.spark, source, file_glob, max_files_per_trigger)
+        .writeStream.foreachBatch(sink)
+        .option("checkpointLocation", f"{sink.path}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return state, counts
-
-
-def hospital_counts(counts: VersionedState) -> DataFrame:
-    """Per hospital: current live documents and their mean bill, summed over the buckets."""
-    totals = counts.read().groupBy("hospital_name").agg(
-        F.sum("patient_count").alias("patient_count"),
-        F.sum("bill_sum").alias("bill_sum"),
-        F.sum("bill_n").alias("bill_n"),
-    )
-    return totals.where(F.col("patient_count") > 0).select(
-        "hospital_name",
-        F.col("patient_count").cast("bigint").alias("patient_count"),
-        F.try_divide(F.col("bill_sum").cast("double"), F.col("bill_n").cast("double")).alias("avg_bill"),
-    )
