@@ -420,7 +420,7 @@ SELECT hospital_name, first_month, count(*)::INTEGER AS months,
   CASE WHEN count(*) > 1 THEN regr_intercept(y, x) + regr_slope(y, x) * count(*) END AS next_month_forecast
 FROM filled GROUP BY hospital_name, first_month"""
 
-LENGTH_OF_STAY = S + f""", stays AS (
+LENGTH_OF_STAY = silver_cte(f"({DEDUP_LATEST})") + f""", stays AS (
   SELECT hospital_name, disease, discharge_date,
     datediff('day', {_strict_date('admission_date')}, {_strict_date('discharge_date')}) AS days FROM silver
 )

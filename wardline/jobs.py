@@ -616,8 +616,8 @@ def source_silver_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def length_of_stay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stay lengths per hospital and disease, with counts of impossible and open stays."""
-    return A.length_of_stay(_silver(spark, tables_dir))
+    """Stay lengths of current admissions per hospital and disease, with counts of impossible and open stays."""
+    return A.length_of_stay(incremental_merge(spark, tables_dir))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ and the JSON parse is never repeated downstream.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 from collections.abc import Callable
@@ -51,6 +52,9 @@ QUALITY_SCHEMA_NAME = "quality"
 #: The tables that a complete refresh writes, by layer.
 LAYER_TABLES = [(BRONZE_SCHEMA_NAME, BRONZE_TABLE), (SILVER_SCHEMA_NAME, SILVER_TABLE)] + [(GOLD_SCHEMA_NAME, s.name) for s in GOLD_TABLES]
 
+# Documents that were erased and must not come back.
+ERASED_TABLE = "erased_documents"
+
 # Which run wrote which table, and when.
 WRITES_TABLE = "table_writes"
 WRITES_SCHEMA = T.StructType([T.StructField("written_at", T.TimestampType()), T.StructField("run", T.LongType()), T.StructField("table_name", T.StringType())])
@@ -162,7 +166,13 @@ class Refresh:
 
     # ---- bronze -------------------------------------------------------------
     def bronze(self, source: DataFrame) -> DataFrame:
-        """Copies the envelope unchanged into ``bronze.patients_raw``: deletes, NULLs and replays stay."""
+        """Copies the envelope unchanged into ``bronze.patients_raw``: deletes, NULLs and replays stay.
+
+        Only documents that were erased from this layout before are left out.
+        """
+        erased = read_if_present(self.spark, self.layout.path("ops", ERASED_TABLE), "_id string", self.layout.fmt)
+        if erased is not None:
+            source = source.join(erased, "_id", "left_anti")
         self.layout.create_schemas(self.spark, LAYERS)
         self._fresh_reports.discard("bronze")
         self._write_table(source.select(*ENVELOPE_COLUMNS), BRONZE_SCHEMA_NAME, BRONZE_TABLE)
@@ -377,6 +387,13 @@ class Refresh:
         history = self.spark.read.format(self.layout.fmt).schema(schema).load(path)
         return history.where((F.col("run_id") == F.lit(run_number(cutoff))) & ~F.col("_marker")).select(*SILVER_COLUMNS)
 
+    def history_cutoffs(self) -> list[dt.datetime]:
+        """The cut-offs of all runs kept in history."""
+        path = self.layout.path(SILVER_SCHEMA_NAME, HISTORY_TABLE)
+        runs = read_if_present(self.spark, path, "_marker boolean, run_id bigint", self.layout.fmt)
+        found = [] if runs is None else runs.where("_marker").select("run_id").collect()
+        return [dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=r.run_id) for r in found]
+
     def restore(self, cutoff) -> DataFrame:
         """Overwrites the current silver table with the rows the run at ``cutoff`` produced."""
         self._fresh_reports.discard("silver")
@@ -433,8 +450,6 @@ class Refresh:
 
 def run_number(ts) -> int:
     """The number of the run that ended at a moment: its microseconds since 1970."""
-    import datetime as dt
-
     if isinstance(ts, str):
         ts = dt.datetime.fromisoformat(ts)
     if ts.tzinfo is None:
@@ -445,6 +460,4 @@ def run_number(ts) -> int:
 
 
 def _utc(seconds: float):
-    import datetime as dt
-
     return dt.datetime.fromtimestamp(seconds, tz=dt.timezone.utc)
