@@ -227,6 +227,24 @@ def test_main_text_inside_layout_names():
     assert page_text.main_text("<article>text</article><aside><article>a longer text</article></aside>", "article") == "text"
 
 
+@pytest.mark.parametrize("name", ["ad-container", "ad-slot", "google-ad", "sidebar-wrapper", "user-comments", "comments-wrapper", "comment-thread", "entry-comments"])
+def test_side_parts_by_name(name):
+    page = f'<body class="has-sidebar"><div class="content no-comments"><p>News</p><div class="{name}"><p>Buy</p></div></div></body>'
+    assert page_text.main_text(page) == "News"
+
+
+def test_template_text_has_no_telling_name(spark):
+    # Made-up pages whose adverts lie in elements with meaningless names.
+    page = lambda k: f'<body><div class="x1"><p>Story {k}</p><div class="q7"><p>Buy our shoes</p></div><p>It happened in {k}.</p></div></body>'
+    rows = [(k, f"http://a.example/{k}", page(k)) for k in range(12)]
+    rows += [(100 + k, f"http://b.example/{k}", "<p>One story</p>") for k in range(20)]  # copies of a page aren't a template
+    rows += [(200, "http://a.example/x", "<p>Buy our shoes</p>"), (201, "http://c.example/", page(3)), (202, None, None)]
+    found = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[k] == f"Story {k}\nIt happened in {k}." for k in range(12))
+    assert {found[100 + k] for k in range(20)} == {"One story"}
+    assert (found[200], found[201], found[202]) == ("Buy our shoes", "Story 3\nBuy our shoes\nIt happened in 3.", "")
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     for result in (near_duplicates.near_duplicates(none), repeated_text.repeated_report(none), quality_rules.quality_report(none), quality_rules.keep_good(none)):
