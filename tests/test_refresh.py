@@ -97,7 +97,7 @@ def test_merge_rerun_after_partial_write(spark, small):
     merge_changes(store, raw, until=dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc))
     # A stopped merge leaves folders of the next version without its commit row.
     partial = store.current().limit(5)
-    store.state.write_buckets(partial, list(range(store.buckets)), 2)
+    store.state.write_buckets(partial, list(range(store.state.buckets)), 2)
     assert store.committed_version() == 1
     assert store.current().count() > 5
     merge_changes(store, raw)
