@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.sources.layout import workspace_root
+
 SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -27,11 +28,11 @@ def spaced_words(text: Column) -> Column:
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder that driver and executors can all reach, under ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="wardline-")
-        spark.sparkContext.setCheckpointDir(root)
+    """A fresh folder that driver and executors can all reach, under ``spark.checkpoint.dir``.
+
+    A cluster without that setting raises; only a local session gets a folder of its own.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or workspace_root(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
