@@ -175,6 +175,18 @@ def test_licenses(spark):
     assert [r.license for r in found] == ["MIT", "Apache-2.0", None, None, None]
 
 
+def test_families_of_licenses(spark):
+    gnu = "{} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} License\nas published by the Free Software Foundation; either version {}\nof the License, or (at your option) any later version."
+    known = {
+        "GPL-2.0": gnu.format("This program", "General Public", "2"), "GPL-3.0": gnu.format("This program", "General Public", "3"),
+        "LGPL-2.1": gnu.format("This library", "Lesser General Public", "2.1"), "LGPL-3.0": gnu.format("This program", "Lesser General Public", "3"),
+        "AGPL-3.0": gnu.format("This program", "Affero General Public", "3"),
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    }
+    found = licenses.license_report(spark.createDataFrame([(k, f"Intro\n\n{t}\n\nend") for k, t in enumerate(known.values())], "doc_id long, text string"))
+    assert [(r.license, r.licenses) for r in found.orderBy("doc_id").collect()] == [(k, k) for k in known]
+
+
 def test_whole_licenses(spark):
     lines = lambda name, mark, width=11: "\n".join(mark + " ".join(w[k : k + width]) for w in [licenses.LICENSE_TEXTS[name][0].split()] for k in range(0, len(w), width))
     bsd = re.sub(r" (?=[123]\. |This software is)", "\n\n", licenses.LICENSE_TEXTS["BSD-3-Clause"][0])

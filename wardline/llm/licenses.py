@@ -27,8 +27,17 @@ from wardline.llm.shared import let
 
 LEAST_DICE = 0.7
 
+
+def _gnu_notice(license: str, version: str, program: str = "This program") -> str:
+    return (
+        f"{program} is free software: you can redistribute it and/or modify it under the terms of the GNU {license} as published by "
+        f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+    )
+
+
 #: Notices as authors put them into files, by SPDX identifier; a name may have several.
 TEMPLATES: Mapping[str, tuple[str, ...]] = {
+    "AGPL-3.0": (_gnu_notice("Affero General Public License", "3"),),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
@@ -50,11 +59,16 @@ TEMPLATES: Mapping[str, tuple[str, ...]] = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under CC BY-SA 4.0.",
     ),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        _gnu_notice("General Public License", "2"),
+    ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        _gnu_notice("General Public License", "3"),
     ),
+    "LGPL-2.1": (_gnu_notice("Lesser General Public License", "2.1", "This library"),),
+    "LGPL-3.0": (_gnu_notice("Lesser General Public License", "3"),),
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
@@ -163,7 +177,8 @@ def license_matches(
 ) -> DataFrame:
     """One row per document: its ``matches``, best first, as (dice, license, passage).
 
-    Whole licenses share clauses, so of ``texts`` that match in one place only the best counts.
+    Licenses share clauses, and notices of one family differ in a word or two, so only
+    the best license of a passage counts, and of ``texts`` the best in one place.
     """
     spark = docs.sparkSession
     rows = [(name, text, whole) for known, whole in ((templates, False), (texts, True)) for name, each in sorted(known.items()) for text in each]
@@ -198,7 +213,8 @@ def license_matches(
 
     def best_of_place(found: Column) -> Column:
         better = lambda m, b: b["whole"] & (b["less"] < m["less"]) & (b["license"] != m["license"]) & F.contains(b["passage"], m["passage"])
-        return F.filter(found, lambda m: ~(m["whole"] & F.exists(found, lambda b: better(m, b))))
+        closer = lambda m, b: (b["less"] < m["less"]) & (b["license"] != m["license"]) & (b["passage"] == m["passage"])
+        return F.filter(found, lambda m: ~F.exists(found, lambda b: (m["whole"] & better(m, b)) | closer(m, b)))
 
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<struct<less:double,license:string,passage:string,whole:boolean>>")
