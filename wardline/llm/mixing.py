@@ -8,18 +8,22 @@ a step needs only one total per domain from the whole corpus, and every
 document's rate follows from those totals, so nothing per document is ever
 gathered in one place.
 
-The corpus grows rather than thinning its first domain, and no document is seen
-more than ``MOST_SEEN`` times; targets out of reach under that are met as
-closely as the steps get.
+The corpus grows rather than thinning its first domain. A scarce domain is seen
+as often as its target asks; a caller who wants to limit that sets ``most_seen``.
+Targets out of reach are met as closely as possible, and the share that each
+domain reaches is returned beside the rates.
 
 Null texts have no words, a rate like any other document of their probabilities
 and no effect on the totals. Without labels of two domains every document
-counts fully to the first domain. Repeated rows get equal rates.
+counts fully to the first domain. Repeated rows get equal rates. An empty table
+gives an empty one; columns beyond ``doc_id`` and ``text`` are carried along
+unread, whatever their names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -35,8 +39,9 @@ TARGETS: Mapping[str, float] = {"good": 0.90, "poor": 0.08, "toxic": 0.02}
 #: Labelled documents that the classifier is fitted on, at most.
 LABELLED = 20_000
 BUCKETS = 1 << 14
-STEPS, CLOSE = 25, 1e-4
-MOST_SEEN = 4.0
+#: Steps end when every domain is this close to its target, as a share of all
+#: tokens, or when a step lowers the squared distance by less than ``LEAST_GAIN``.
+CLOSE, LEAST_GAIN = 1e-4, 0.01
 #: Tokens of the first domain after mixing, at least, of those it has.
 KEPT = 1.05
 
@@ -62,13 +67,21 @@ def domain_probabilities(docs: DataFrame, labels: DataFrame, domains: list[str],
     return scored.withColumn("p", padded).drop("_words", "_terms", "_p", "_r", "_y")
 
 
-def fit_rates(members: DataFrame, targets: list[float]) -> Column:
-    """The rate of a document as an expression of its ``p``; ``members`` has ``n_tokens`` and ``p``.
+@dataclass(frozen=True)
+class Fit:
+    """The ``rate`` of a document as an expression of its ``p``, and each domain's share of the tokens under it."""
+
+    rate: Column
+    reached: list[float]
+
+
+def fit_rates(members: DataFrame, targets: list[float], most_seen: float | None = None) -> Fit:
+    """Rates under which the domain totals of ``members`` (``n_tokens`` and ``p``) match the targets.
 
     Least squares over the domain totals, scaled by the totals' own Gram
-    matrix, under which a step of one is safe. Steps start from a rate of one
-    for every document and end when each total is within ``CLOSE`` of its target or steps
-    gain less than two percent.
+    matrix, under which a step of one is safe. Steps start from a rate of one for
+    every document. Each first goes on a little in the direction of the last, which
+    takes far fewer passes; where that leads astray, plain steps start anew.
     """
     k = len(targets)
     p = [F.col("p")[i] for i in range(k)]
@@ -78,33 +91,50 @@ def fit_rates(members: DataFrame, targets: list[float]) -> Column:
     gram = np.zeros((k, k))
     for (i, j), value in zip(pairs, totals[2:]):
         gram[i, j] = gram[j, i] = value
-    shares, whole = np.array(targets) / sum(targets), totals[0]
-    wanted, best = shares * max(whole, KEPT * totals[1] / shares[0]), np.inf
+    scale, shares, whole = np.linalg.pinv(gram), np.array(targets) / sum(targets), totals[0]
+    wanted = shares * (max(whole, KEPT * totals[1] / shares[0]) if shares[0] else whole)
     steps: list[list[float]] = []
 
     def rate() -> Column:
+        highest = float(most_seen or "inf")
+
+        def moved(at: Column, step: Column) -> Column:
+            rate = at["rate"] + step[k] * (at["rate"] - at["last"]) + sum((step[i] * p[i] for i in range(1, k)), step[0] * p[0])
+            return F.struct(F.least(F.lit(highest), F.greatest(F.lit(0.0), rate)).alias("rate"), at["rate"].alias("last"))
+
         if not steps:
             return F.lit(1.0)
-        moved = lambda r, s: F.least(F.lit(MOST_SEEN), F.greatest(F.lit(0.0), r + sum((s[i] * p[i] for i in range(1, k)), s[0] * p[0])))
-        return F.aggregate(F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in steps]), F.lit(1.0), moved)
-
-    while whole and len(steps) < STEPS:
-        now = members.select("n_tokens", "p", rate().alias("rate")).agg(*[F.sum(F.col("n_tokens") * F.col("rate") * p[i]) for i in range(k)]).first()
-        short = wanted - np.array(now, dtype=float)
-        off = np.abs(short).max()
-        if off <= CLOSE * whole or off > 0.98 * best:
-            break
-        best = off
-        steps.append((np.linalg.pinv(gram) @ short).tolist())
-    return rate()
-
-
-def mixing_rates(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
-    """Per document: tokens, domain probabilities ``p_<domain>``, its ``rate`` and its whole number of ``copies``."""
+        first = F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("last"))
+        return F.aggregate(F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in steps]), first, moved, lambda at: at["rate"])
+
+    if not whole:
+        return Fit(rate(), [0.0] * k)
+    distance, before, plain = np.inf, None, 0  # plain: the step after which momentum starts
+    while True:
+        now = np.array(members.select("n_tokens", "p", rate().alias("rate")).agg(*[F.sum(F.col("n_tokens") * F.col("rate") * p[i]) for i in range(k)]).first(), dtype=float)
+        left = float((wanted - now) @ scale @ (wanted - now))
+        stalled = left > (1 - LEAST_GAIN) * distance
+        if np.abs(wanted - now).max() <= CLOSE * whole or left <= CLOSE**2 * whole or stalled and len(steps) - plain <= 1:
+            return Fit(rate(), (now / now.sum()).tolist() if now.any() else [0.0] * k)
+        plain = len(steps) if stalled else plain
+        ahead = (len(steps) - plain) / (len(steps) - plain + 3)
+        short = wanted - now - (ahead * (now - before) if ahead else 0)
+        distance, before = left, now
+        steps.append([*(scale @ short).tolist(), ahead])
+
+
+def mixing_rates(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, most_seen: float | None = None) -> DataFrame:
+    """Per document: tokens, domain probabilities ``p_<domain>``, its ``rate`` and its whole number of ``copies``.
+
+    ``reached_<domain>`` is the domain's share of all tokens under the rates, the same in every row.
+    """
     domains = list(targets)
     members = stored(domain_probabilities(docs.select("doc_id", "text"), labels, domains).select("doc_id", F.xxhash64("text").alias("text_hash"), "n_tokens", "p"), "memberships")
-    rated = members.withColumn("rate", fit_rates(members, list(targets.values())))
-    return rated.select("doc_id", "text_hash", "n_tokens", *[F.round(F.col("p")[i], 6).alias(f"p_{d}") for i, d in enumerate(domains)], F.round("rate", 6).alias("rate"), copies(F.col("rate")).alias("copies"))
+    fit = fit_rates(members, list(targets.values()), most_seen)
+    chances = [F.round(F.col("p")[i], 6).alias(f"p_{d}") for i, d in enumerate(domains)]
+    reached = [F.lit(round(share, 6)).alias(f"reached_{d}") for d, share in zip(domains, fit.reached)]
+    rated = members.withColumn("rate", fit.rate)
+    return rated.select("doc_id", "text_hash", "n_tokens", *chances, F.round("rate", 6).alias("rate"), copies(F.col("rate")).alias("copies"), *reached)
 
 
 def copies(rate: Column) -> Column:
@@ -113,10 +143,10 @@ def copies(rate: Column) -> Column:
     return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
 
 
-def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
+def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, most_seen: float | None = None) -> DataFrame:
     """The documents, each as often as its rate says."""
     rows = docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     members = domain_probabilities(rows, labels, list(targets))
-    rate = fit_rates(stored(members.select("n_tokens", "p"), "memberships"), list(targets.values()))
+    rate = fit_rates(stored(members.select("n_tokens", "p"), "memberships"), list(targets.values()), most_seen).rate
     counted = members.withColumn("text_hash", F.xxhash64("text")).withColumn("copies", copies(rate)).where("copies > 0")
     return counted.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
