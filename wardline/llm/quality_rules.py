@@ -10,7 +10,8 @@ is usual in a group, but one bad text among them widens its quartiles, so the
 middle follows the group sooner than the spread.
 
 A null or empty text has no words and fails. Null languages and sources form
-groups of their own. Repeated rows are judged alike.
+groups of their own. Repeated rows are judged alike. An empty table gives an
+empty one, and further columns are kept unread, whatever their names.
 """
 
 from __future__ import annotations
@@ -143,10 +144,10 @@ def quality_report(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns only.
 
-    Texts are read twice, once for the limits and once to filter, so that they
-    never move between machines.
+    Counting words costs far more than storing a text, so the documents are
+    written once with their counts; limits and verdicts read those.
     """
-    keyed = lambda df: df.select(F.struct(*[df[c] for c in df.columns]).alias("row"), df["lang"].alias("lang"), df["source"].alias("source"), text_counts(df["text"]).alias("counts"))
-    flat = keyed(docs).select("row", "lang", "source", "counts.*")
-    fences = stored(fit_fences(flat.drop("row")), "fences")
-    return judge(flat, fences).where("kept").select("row.*")
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    counted = docs.select(row, docs["lang"].alias("lang"), docs["source"].alias("source"), text_counts(docs["text"]).alias("counts"))
+    counts = stored(counted.select("row", "lang", "source", "counts.*"), "counted-documents")
+    return judge(counts, stored(fit_fences(counts.drop("row")), "fences")).where("kept").select("row.*")
