@@ -6,7 +6,8 @@ few that hit are compared word for word with the benchmark's windows, so no
 hash collision is reported. An item of fewer words is one window of its own.
 
 Null texts have no words and hit nothing. Rows that share id and text are
-reported once. An empty benchmark leaves every document clean.
+reported once. An empty benchmark leaves every document clean, an empty table
+of documents gives an empty result, and further columns are not read.
 """
 
 from __future__ import annotations
@@ -75,7 +76,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     scanned = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), let(plain_words(F.col("text")), scan).alias("x"))
     near = scanned.select("doc_id", "text_hash", "x.n_words", F.explode_outer("x.near").alias("near"))
-    near = near.select("doc_id", "text_hash", "n_words", F.struct("near.start", "near.length").alias("span"), F.col("near.phrase").alias("phrase"))
+    # Clean documents get a phrase that no window has, each its own, or a join by phrase would gather them in one task.
+    phrase = F.coalesce("near.phrase", F.concat(F.lit(" "), F.xxhash64("doc_id", "text_hash")))
+    near = near.select("doc_id", "text_hash", "n_words", F.struct("near.start", "near.length").alias("span"), phrase.alias("phrase"))
     found = near.join(windows.select("phrase", "items"), "phrase", "left")
     of_hit = lambda c: F.when(F.col("items").isNotNull(), F.col(c))
     return found.groupBy("doc_id", "text_hash").agg(
