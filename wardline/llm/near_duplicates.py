@@ -12,9 +12,11 @@
 4. Inside each family the full shingle sets decide every link exactly. A family
    of many documents is cut into blocks, and each pair of blocks is a task.
 
-Null texts and texts without words have no shingles and link with nothing. Null
-ids are not allowed. Rows that repeat an id count as one document with the
-smallest component of its texts.
+Null texts and texts without words have no shingles and link with nothing. Rows
+without an id have no result; dropping duplicates leaves them in place. Rows that
+repeat an id count as one document in links, while a text that an earlier document
+holds word for word goes alone. An empty table gives an empty one, and further
+columns are kept unread, whatever their names.
 """
 
 from __future__ import annotations
@@ -56,11 +58,12 @@ def _describe(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
         powers = Powers()
         for batch in batches:
             sizes, digests, signatures = [], [], []
-            for shingles in shingle_sets(batch.column(1), width, powers):
+            for shingles in shingle_sets(batch.column(2), width, powers):
                 sizes.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                 signatures.append(signature(shingles).tobytes() if len(shingles) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "digest", "signature"])
+            described = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *described], ["doc_id", "text_hash", "n_shingles", "digest", "signature"])
 
     return run
 
@@ -194,11 +197,12 @@ def _confirmed(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return run
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: ``n_shingles``, ``component_id`` (smallest linked id) and ``kept`` (whether it is that one)."""
+def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """What :func:`near_duplicates` returns, with the ``text_hash`` of each row."""
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    described = stored(texts.mapInArrow(_describe(width), "doc_id long, n_shingles long, digest binary, signature binary"), "signatures")
+    hashed = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    described = stored(hashed.mapInArrow(_describe(width), "doc_id long, text_hash long, n_shingles long, digest binary, signature binary"), "signatures")
     firsts = stored(described.where("digest is not null").groupBy("digest").agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("doc_id")).select("doc_id", "digest", "signature"), "distinct-sets")
 
     keyed = firsts.select("doc_id", "signature").mapInArrow(_keyed, "key long, doc_id long, low binary")
@@ -215,11 +219,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     merged = connected_components(links).select(F.col("node").alias("first_id"), "component")
 
     classes = firsts.select("digest", F.col("doc_id").alias("first_id")).join(merged, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component_id"))
-    placed = described.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
-    return placed.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    placed = described.select("doc_id", "text_hash", "n_shingles", "digest").join(classes, "digest", "left")
+    return placed.select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Per document: ``n_shingles``, ``component_id`` (smallest linked id) and ``kept`` (whether it is that one)."""
+    return _classes(docs, width, percent).drop("text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that a kept one stands for."""
-    dropped = stored(near_duplicates(docs, width, percent).where("not kept").select(F.col("doc_id").alias("_id")), "duplicates")
-    return docs.join(dropped, docs["doc_id"] == dropped["_id"], "left_anti")
+    """The documents without those that a kept one stands for; of rows with the same id and text one stays."""
+    counted = _classes(docs, width, percent).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.min("kept").alias("_kept"), F.count("*").alias("_rows"))
+    marked = stored(counted.where("not _kept or _rows > 1"), "duplicates")
+
+    def joined(some: DataFrame, how: str) -> DataFrame:
+        return docs.join(some, (docs["doc_id"] == some["_id"]) & (F.xxhash64(docs["text"]) == some["_hash"]), how)
+
+    return joined(marked, "left_anti").union(joined(marked.where("_kept"), "left_semi").dropDuplicates(["doc_id", "text"]))
