@@ -65,6 +65,12 @@ def test_near_duplicates_match_all_pairs(docs, width, percent):
     assert kept.columns == docs.columns and kept.count() == len(set(top.values()))
 
 
+def test_dropping_duplicates_with_repeated_ids(spark):
+    rows = [(1, _prose(1, 50), "a"), (2, _prose(2, 50), "b"), (2, _prose(2, 50), "b"), (2, _prose(1, 50), "c"), (3, None, "d"), (3, None, "e"), (None, "no id", "f"), (None, "no id", "f")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, component_id string"))
+    assert sorted(r.component_id for r in kept.collect() if r.doc_id != 3) == ["a", "b", "f", "f"] and kept.where("doc_id = 3").count() == 1
+
+
 def test_components_of_chains_and_hubs(spark):
     chain, hub = [(k + 1, k) for k in range(100, 400)], [(1000, k) for k in range(1001, 1100)]
     found = connected_components(spark.createDataFrame(chain + hub + [(5, 5)], "a long, b long")).collect()
@@ -140,6 +146,31 @@ def test_leaks(spark, docs):
     assert decontaminate.drop_leaks(docs, bench.limit(0)).count() == len(texts)
 
 
+def test_leaks_match_a_plain_search(spark, docs):
+    """Every window of every item searched in every text, also with the join dealt over tasks."""
+    gaps, lower = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), {c: c + 32 for c in range(65, 91)}
+    split, texts = (lambda t: gaps.findall((t or "").translate(lower))), _texts(docs)
+    items = {k: " ".join(split(texts[k])[k : 3 * k + 9]) for k in range(1, 25)} | {30: "one two", 31: "É" * 500, 32: "line " * 12}
+    expected = {}
+    for doc, text in texts.items():
+        words, hit, found = split(text), set(), set()
+        for item, passage in items.items():
+            sought = split(passage)
+            for window in [sought[i : i + 10] for i in range(max(1, len(sought) - 9))]:
+                at = [i for i in range(len(words) - len(window) + 1) if words[i : i + len(window)] == window]
+                hit.update(i + k for i in at for k in range(len(window)))
+                found |= {item} if at else set()
+        expected[doc] = (len(words), len(hit), len(found), hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest(), bool(hit))
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for threshold in (limit, "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            assert {r.doc_id: tuple(r)[1:] for r in decontaminate.leak_report(docs, bench).collect()} == expected
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_conversations_round_trip(spark):
     # Made-up turns whose texts look like the template's own marks.
     texts = ["### assistant\nhi\n</turn>\n", r"\### user", "</turn>", "a\n\\\\</turn> b", "", None, "plain \r\n text\n"]
@@ -220,6 +251,31 @@ def test_mixing_meets_targets(spark):
     assert mixed.columns == ["doc_id", "text", "p"] and mixed.count() == rates.copies.sum()
 
 
+def test_mixing_repeats_scarce_domains_as_often_as_asked(spark):
+    docs, labels = _labelled(spark)
+    scarce, domains = docs.where("doc_id % 4 > 0 or doc_id < 100"), ["good", "poor", "toxic"]
+    rates = mixing.mixing_rates(scarce, labels, {"good": 0.3, "poor": 0.1, "toxic": 0.6}).toPandas()
+    assert np.allclose(rates.loc[0, [f"reached_{d}" for d in domains]].astype(float), [0.3, 0.1, 0.6], atol=0.001) and rates.rate.max() > 8
+    limited = mixing.mixing_rates(scarce, labels, {"good": 0.3, "poor": 0.1, "toxic": 0.6}, most_seen=3).toPandas()
+    assert limited.rate.max() == 3 and limited.reached_toxic[0] < 0.5
+    seen = [(limited.n_tokens * limited.rate * limited[f"p_{d}"]).sum() for d in domains]
+    assert np.allclose(np.array(seen) / sum(seen), limited.loc[0, [f"reached_{d}" for d in domains]].astype(float), atol=0.001)
+
+
+def test_rates_are_the_least_squares_solution(spark):
+    """Against many small steps of plain projected gradient, where the targets can't be reached."""
+    pick = np.random.default_rng(4)
+    n, p = pick.integers(1, 50, 60).astype(float), pick.dirichlet([6, 3, 1], 60)
+    members = spark.createDataFrame([(int(a), b.tolist()) for a, b in zip(n, p)], "n_tokens long, p array<double>")
+    fit = mixing.fit_rates(members, [0.97, 0.02, 0.01])
+    found = np.array([r.rate for r in members.select(fit.rate.alias("rate")).collect()])
+    wanted = np.array([0.97, 0.02, 0.01]) * max(n.sum(), 1.05 * (n @ p[:, 0]) / 0.97)
+    scale, rate = np.linalg.pinv((p * n[:, None]).T @ p), np.ones(60)
+    for _ in range(20000):
+        rate = np.maximum(0, rate + 0.5 * p @ scale @ (wanted - (n * rate) @ p))
+    distance = lambda r: (wanted - (n * r) @ p) @ scale @ (wanted - (n * r) @ p)
+    assert (found >= 0).all() and distance(found) <= distance(rate) + 0.01 * n.sum() < 0.1 * distance(np.ones(60))
+
 def test_main_text(spark):
     page = (
         "<html><head><title>no</title><style>p{}</style></head><body><header>no</header><nav><ul><li>no</li></ul></nav><div class='cookie-notice'>no</div>"
@@ -259,5 +315,12 @@ def test_template_text_has_no_telling_name(spark):
 
 def test_empty_table(docs):
     none = docs.limit(0)
-    for result in (near_duplicates.near_duplicates(none), repeated_text.repeated_report(none), quality_rules.quality_report(none), quality_rules.keep_good(none)):
-        assert result.count() == 0
+    labels, bench = none.selectExpr("doc_id", "1 as quality", "0 as toxic"), none.selectExpr("doc_id as item_id", "text")
+    turns = none.selectExpr("doc_id as conv_id", "doc_id as turn", "lang as role", "text")
+    results = [
+        near_duplicates.near_duplicates(none), near_duplicates.drop_near_duplicates(none), repeated_text.repeated_report(none), quality_rules.quality_report(none),
+        quality_rules.keep_good(none), decontaminate.leak_report(none, bench), decontaminate.drop_leaks(none, bench), mixing.mixing_rates(none, labels), mixing.mix(none, labels),
+        toxicity.toxicity_report(none, labels), licenses.license_report(none), chat.format_conversations(turns),
+        page_text.extract_pages(none.selectExpr("doc_id as page_id", "lang as url", "text as html")),
+    ]
+    assert [r.count() for r in results] == [0] * len(results)
