@@ -255,19 +255,26 @@ def test_mixing_repeats_scarce_domains_as_often_as_asked(spark):
     docs, labels = _labelled(spark)
     scarce, domains = docs.where("doc_id % 4 > 0 or doc_id < 100"), ["good", "poor", "toxic"]
     rates = mixing.mixing_rates(scarce, labels, {"good": 0.3, "poor": 0.1, "toxic": 0.6}).toPandas()
-    assert np.allclose(rates.loc[0, [f"reached_{d}" for d in domains]].astype(float), [0.3, 0.1, 0.6], atol=0.001) and rates.rate.max() > 8
+    assert np.allclose(rates.loc[0, [f"reached_{d}" for d in domains]].astype(float), [0.3, 0.1, 0.6], atol=0.005) and rates.rate.max() > 8
     limited = mixing.mixing_rates(scarce, labels, {"good": 0.3, "poor": 0.1, "toxic": 0.6}, most_seen=3).toPandas()
     assert limited.rate.max() == 3 and limited.reached_toxic[0] < 0.5
     seen = [(limited.n_tokens * limited.rate * limited[f"p_{d}"]).sum() for d in domains]
     assert np.allclose(np.array(seen) / sum(seen), limited.loc[0, [f"reached_{d}" for d in domains]].astype(float), atol=0.001)
 
 
+def test_no_document_is_given_up_for_a_missing_domain(spark):
+    pick = np.random.default_rng(5)
+    p = pick.dirichlet([200, 0.02, 2], 500)
+    fit = mixing.fit_rates(spark.createDataFrame([(50, x.tolist()) for x in p], "n_tokens long, p array<double>"), [0.9, 0.08, 0.02])
+    assert spark.createDataFrame([(x.tolist(),) for x in p], "p array<double>").where(fit.rate < 0.2).count() == 0 and fit.reached[1] < 0.08
+
+
 def test_rates_are_the_least_squares_solution(spark):
     """Against many small steps of plain projected gradient, where the targets can't be reached."""
     pick = np.random.default_rng(4)
     n, p = pick.integers(1, 50, 60).astype(float), pick.dirichlet([6, 3, 1], 60)
     members = spark.createDataFrame([(int(a), b.tolist()) for a, b in zip(n, p)], "n_tokens long, p array<double>")
-    fit = mixing.fit_rates(members, [0.97, 0.02, 0.01])
+    fit = mixing.fit_rates(members, [0.97, 0.02, 0.01], calm=1e-7)
     found = np.array([r.rate for r in members.select(fit.rate.alias("rate")).collect()])
     wanted = np.array([0.97, 0.02, 0.01]) * max(n.sum(), 1.05 * (n @ p[:, 0]) / 0.97)
     scale, rate = np.linalg.pinv((p * n[:, None]).T @ p), np.ones(60)

@@ -4,14 +4,14 @@ A classifier fitted on labelled documents gives every document a probability
 for each domain. Each document then gets a rate, the number of times it should
 be seen, so that the expected tokens per domain match the targets. The rates
 solve a least-squares problem under ``0 <= rate`` by projected gradient steps:
-a step needs only one total per domain from the whole corpus, and every
-document's rate follows from those totals, so nothing per document is ever
-gathered in one place.
+a step needs only a few totals per domain from the whole corpus, and every
+document's rate follows from one number per domain, so nothing per document is
+ever gathered in one place.
 
 The corpus grows rather than thinning its first domain. A scarce domain is seen
 as often as its target asks; a caller who wants to limit that sets ``most_seen``.
-Targets out of reach are met as closely as possible, and the share that each
-domain reaches is returned beside the rates.
+Targets out of reach are approached as far as that costs no other domain its
+documents, and the share that each domain reaches is returned beside the rates.
 
 Null texts have no words, a rate like any other document of their probabilities
 and no effect on the totals. Without labels of two domains every document
@@ -39,9 +39,12 @@ TARGETS: Mapping[str, float] = {"good": 0.90, "poor": 0.08, "toxic": 0.02}
 #: Labelled documents that the classifier is fitted on, at most.
 LABELLED = 20_000
 BUCKETS = 1 << 14
-#: Steps end when every domain is this close to its target, as a share of all
-#: tokens, or when a step lowers the squared distance by less than ``LEAST_GAIN``.
-CLOSE, LEAST_GAIN = 1e-4, 0.01
+#: Steps end when every domain is this close to its target, as a share of all tokens.
+CLOSE = 1e-4
+#: Weight of staying near a rate of one. It moves shares within reach by a few
+#: thousandths at most, and keeps documents from being given up for a domain that
+#: the corpus hardly has.
+CALM = 1e-3
 #: Tokens of the first domain after mixing, at least, of those it has.
 KEPT = 1.05
 
@@ -75,52 +78,55 @@ class Fit:
     reached: list[float]
 
 
-def fit_rates(members: DataFrame, targets: list[float], most_seen: float | None = None) -> Fit:
+def fit_rates(members: DataFrame, targets: list[float], most_seen: float | None = None, calm: float = CALM) -> Fit:
     """Rates under which the domain totals of ``members`` (``n_tokens`` and ``p``) match the targets.
 
-    Least squares over the domain totals, scaled by the totals' own Gram
-    matrix, under which a step of one is safe. Steps start from a rate of one for
-    every document. Each first goes on a little in the direction of the last, which
-    takes far fewer passes; where that leads astray, plain steps start anew.
+    Of all rates that match best, those nearest to one are ``1 + p * pull``,
+    projected on what is allowed, with one ``pull`` per domain. The gradient for the
+    pulls is what each domain total lacks. A step follows it, scaled by the Gram
+    matrix of the documents whose rate can still move, and is shortened until it gains.
     """
     k = len(targets)
-    p = [F.col("p")[i] for i in range(k)]
+    p, n = [F.col("p")[i] for i in range(k)], F.col("n_tokens")
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    own = F.coalesce(F.sum(F.col("n_tokens") * p[0]), F.lit(0.0))
-    totals = members.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), own, *[F.coalesce(F.sum(F.col("n_tokens") * p[i] * p[j]), F.lit(0.0)) for i, j in pairs]).first()
-    gram = np.zeros((k, k))
-    for (i, j), value in zip(pairs, totals[2:]):
-        gram[i, j] = gram[j, i] = value
-    scale, shares, whole = np.linalg.pinv(gram), np.array(targets) / sum(targets), totals[0]
-    wanted = shares * (max(whole, KEPT * totals[1] / shares[0]) if shares[0] else whole)
-    steps: list[list[float]] = []
-
-    def rate() -> Column:
-        highest = float(most_seen or "inf")
-
-        def moved(at: Column, step: Column) -> Column:
-            rate = at["rate"] + step[k] * (at["rate"] - at["last"]) + sum((step[i] * p[i] for i in range(1, k)), step[0] * p[0])
-            return F.struct(F.least(F.lit(highest), F.greatest(F.lit(0.0), rate)).alias("rate"), at["rate"].alias("last"))
-
-        if not steps:
-            return F.lit(1.0)
-        first = F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("last"))
-        return F.aggregate(F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in steps]), first, moved, lambda at: at["rate"])
-
+    highest = float(most_seen or "inf")
+
+    def free(pull: np.ndarray) -> Column:
+        return 1 + sum((float(pull[i]) * p[i] for i in range(1, k)), float(pull[0]) * p[0])
+
+    def rate(pull: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), F.least(F.lit(highest), free(pull)))
+
+    def measured(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """What the rates cost, the domain totals and the Gram matrix under ``pull``."""
+        rated = members.select("n_tokens", "p", free(pull).alias("free"), rate(pull).alias("rate"))
+        moves = F.when((F.col("free") > 0) & (F.col("free") < highest), n).otherwise(0)
+        cost = F.sum(n * F.col("rate") * (F.col("free") - F.col("rate") / 2))
+        row = rated.agg(cost, *[F.sum(n * F.col("rate") * x) for x in p], *[F.sum(moves * p[i] * p[j]) for i, j in pairs]).first()
+        gram = np.zeros((k, k))
+        for (i, j), value in zip(pairs, row[k + 1 :]):
+            gram[i, j] = gram[j, i] = value
+        return row[0], np.array(row[1 : k + 1]), gram
+
+    pull = np.zeros(k)
+    whole = members.agg(F.sum("n_tokens")).first()[0]
     if not whole:
-        return Fit(rate(), [0.0] * k)
-    distance, before, plain = np.inf, None, 0  # plain: the step after which momentum starts
-    while True:
-        now = np.array(members.select("n_tokens", "p", rate().alias("rate")).agg(*[F.sum(F.col("n_tokens") * F.col("rate") * p[i]) for i in range(k)]).first(), dtype=float)
-        left = float((wanted - now) @ scale @ (wanted - now))
-        stalled = left > (1 - LEAST_GAIN) * distance
-        if np.abs(wanted - now).max() <= CLOSE * whole or left <= CLOSE**2 * whole or stalled and len(steps) - plain <= 1:
-            return Fit(rate(), (now / now.sum()).tolist() if now.any() else [0.0] * k)
-        plain = len(steps) if stalled else plain
-        ahead = (len(steps) - plain) / (len(steps) - plain + 3)
-        short = wanted - now - (ahead * (now - before) if ahead else 0)
-        distance, before = left, now
-        steps.append([*(scale @ short).tolist(), ahead])
+        return Fit(rate(pull), [0.0] * k)
+    cost, totals, gram = measured(pull)
+    shares = np.array(targets) / sum(targets)
+    wanted = shares * (max(whole, KEPT * totals[0] / shares[0]) if shares[0] else whole)
+    near_one = calm * (gram + np.eye(k) * np.trace(gram) / k)
+    gain = lambda pull, cost: pull @ wanted - cost - pull @ near_one @ pull / 2
+    while np.abs(lack := wanted - totals - near_one @ pull).max() > CLOSE * whole:
+        step, length = np.linalg.solve(gram + near_one, lack), 1.0
+        new = measured(pull + step)
+        while gain(pull + length * step, new[0]) < gain(pull, cost) + 1e-4 * length * (lack @ step) and length > 1e-6:
+            length /= 4
+            new = measured(pull + length * step)
+        if length <= 1e-6:  # as near as doubles get
+            break
+        pull, (cost, totals, gram) = pull + length * step, new
+    return Fit(rate(pull), (totals / totals.sum()).tolist() if totals.any() else [0.0] * k)
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, most_seen: float | None = None) -> DataFrame:
