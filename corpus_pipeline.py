@@ -34,8 +34,11 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the target domain weights ask; a repeated document keeps its id."""
-    return mix(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """Documents as often as the target domain weights ask; a repeated document keeps its id.
+
+    Earlier stages leave few poor documents, so none is seen more than four times.
+    """
+    return mix(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), most_seen=4)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
