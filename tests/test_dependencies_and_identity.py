@@ -35,6 +35,9 @@ def test_dependencies_match_every_subset(spark):
     table = spark.createDataFrame(rows, "id long, town string, state string, flag string, level long").repartition(3)
     assert {tuple(r) for r in column_dependencies(table).collect()} == _expected(rows, names, 0.05)
     assert column_dependencies(table.limit(0)).count() == 0
+    # Many small blocks; then also columns too even to deal blocks by, and no blocks at all.
+    for largest in (1000, 60, 0):
+        assert {tuple(r) for r in column_dependencies(table, block=15, largest=largest).collect()} == _expected(rows, names, 0.05)
 
 
 def test_slips_link_and_common_names_do_not(spark):
