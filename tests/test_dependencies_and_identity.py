@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from wardline.operators.dependencies import column_dependencies
-from wardline.operators.identity import person_groups
+from wardline.operators.identity import _matches, _profiles, person_groups
 
 
 def _expected(rows, names, tolerance):
@@ -52,3 +52,11 @@ def test_slips_link_and_common_names_do_not(spark):
     assert found[1] == found[2] == found[3]
     assert len({found[k] for k in (1, 4, 5, 6, 7, 8, 9)}) == 7
     assert found[100] == found[190] and found[100] != found[102]
+
+
+def test_keys_of_names_are_never_broadcast(spark, tmp_path, capsys):
+    people = [(k, f"made up {k}", k % 90, "F", "Oslo") for k in range(50)]
+    spark.createDataFrame(people, "id long, patient_name string, age int, gender string, city string").write.parquet(f"{tmp_path}/people")
+    _matches(_profiles(spark.read.parquet(f"{tmp_path}/people"), ["id"])).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
