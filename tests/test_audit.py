@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from wardline import jobs
 from wardline.domain import ENVELOPE_SCHEMA
+from wardline.operators import audit
 from wardline.operators.audit import document_changes, with_previous
 from wardline.sources import read_envelope
 
@@ -58,3 +59,11 @@ def test_busy_document_spreads_over_ranges(spark, data_root, tmp_path):
     times = sorted(r[0] for r in rows.select("_synced_at").collect())
     pairs = sorted((r._synced_at, r.previous and r.previous._synced_at) for r in found.collect())
     assert pairs == list(zip(times, [None, *times[:-1]]))
+
+
+def test_ranges_grow_with_the_texts(spark, data_root, tmp_path, monkeypatch):
+    raw = read_envelope(spark, f"{data_root}/sf0.001")
+    whole = sorted(map(str, document_changes(raw, f"{tmp_path}/few").collect()))
+    monkeypatch.setattr(audit, "TASK_BYTES", 8000, raising=False)
+    assert sorted(map(str, document_changes(raw, f"{tmp_path}/many").collect())) == whole
+    assert spark.read.parquet(f"{tmp_path}/many").select("_range").distinct().count() > 2 * spark.sparkContext.defaultParallelism

@@ -11,22 +11,27 @@ from wardline.domain import PAYLOAD_KEYS
 from wardline.operators.envelope import version_rank
 from wardline.operators.refine import PARSED, with_payload
 
+#: Bytes of change texts and rows that one task sorts.
+TASK_BYTES = 64 << 20
 CREATED, DELETED, UPDATED = "created", "deleted", "updated"
 
 
-def with_previous(rows: DataFrame, order: Sequence[str], carried: Sequence[str], path: str) -> DataFrame:
+def with_previous(rows: DataFrame, order: Sequence[str], carried: Sequence[str], path: str, ranges: int | None = None) -> DataFrame:
     """Adds ``previous``: the ``carried`` columns of the row before, NULL for the first row of all.
 
     ``order`` must tell all rows apart. Rows are dealt by ranges of the whole
     order, not by a key, so versions of one busy document spread over many
     tasks. Within a range the predecessor is the row before; for the first row
     it is the last one of the range before, which takes one row a range. The
-    ranges are stored under ``path``, since both steps need the same ones.
+    ranges are stored under ``path``, since both steps need the same ones. With
+    their number given, no task of any step sorts more than a few ranges.
     """
     spark = rows.sparkSession
-    dealt = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    dealt = rows.repartitionByRange(*([ranges] if ranges else []), *order).withColumn("_range", F.spark_partition_id())
     dealt.write.parquet(path)
     dealt = spark.read.schema(dealt.schema).parquet(path)
+    if ranges:
+        dealt = dealt.repartition(ranges, "_range")  # a reading task may hold many small files
     value = F.struct(*carried)
     last = dealt.groupBy("_range").agg(F.max_by(value, F.struct(*order)).alias("_last"))
     edges = last.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_edge"))
@@ -43,11 +48,13 @@ def document_changes(raw: DataFrame, path: str) -> DataFrame:
     that a document was created or deleted, one row for each differing field
     that it was updated, with both values as text.
     """
-    rows = raw.distinct().withColumn("_rank", version_rank(F.col("_deleted"))).withColumn("_text", F.when(~F.col("_deleted"), F.col("data")))
+    size = raw.agg(F.sum(F.coalesce(F.octet_length("data"), F.lit(0)) + 200)).first()[0] or 0
+    ranges = max(raw.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    rows = raw.repartition(ranges, *raw.columns).distinct().withColumn("_rank", version_rank(F.col("_deleted"))).withColumn("_text", F.when(~F.col("_deleted"), F.col("data")))
     names = [n for n in PAYLOAD_KEYS if n != "_id"]
     document = F.struct(*[F.col(f"{PARSED}.{n}").cast("string").alias(n) for n in names])
     versions = with_payload(rows, "_text").select("_id", "_synced_at", "_rank", "data", F.when(~F.col("_deleted"), document).alias("document"))
-    compared = with_previous(versions, ["_id", "_synced_at", "_rank", "data"], ["_id", "document"], path)
+    compared = with_previous(versions, ["_id", "_synced_at", "_rank", "data"], ["_id", "document"], path, ranges)
     compared = compared.select("_id", "_synced_at", "document", F.when(F.col("previous._id") == F.col("_id"), F.col("previous.document")).alias("old"))
 
     def change(kind: str, field=None, old=None, new=None):
