@@ -33,6 +33,18 @@ def test_words_give_the_ids_of_whole_texts(tokenizer_file):
             assert np.array_equal(np.frombuffer(ids, "<u2"), _whole(tokenizer, text)), repr(text)
 
 
+def test_new_words_share_calls_and_common_ones_stay_known(tokenizer_file, monkeypatch):
+    given, ids = [], Encoder._ids
+    monkeypatch.setattr(Encoder, "_ids", staticmethod(lambda tokenizer, texts: given.extend(texts) or ids(tokenizer, texts)))
+    with open(tokenizer_file, encoding="utf-8") as f:
+        encoder = Encoder(f.read(), remembered=100)
+    texts = [" ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)), "it's 'll", ""]  # made-up words
+    first = [bytes(x) for x in encoder.encode(texts)]
+    assert len(given) < 20  # not one text for each of 600 words
+    given.clear()
+    assert [bytes(x) for x in encoder.encode(texts)] == first and not given
+
+
 def test_files_hold_every_document_in_order(spark, tokenizer_file, tmp_path):
     rows = [(7, "the last one"), (1, None), (3, ""), (2, "don't  stop\n\nthere " * 3000), (5, "twice"), (5, "twice")]
     write_tokens(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), tokenizer_file, str(tmp_path / "files"))
