@@ -67,3 +67,30 @@ def test_ranges_grow_with_the_texts(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(audit, "TASK_BYTES", 8000, raising=False)
     assert sorted(map(str, document_changes(raw, f"{tmp_path}/many").collect())) == whole
     assert spark.read.parquet(f"{tmp_path}/many").select("_range").distinct().count() > 2 * spark.sparkContext.defaultParallelism
+
+
+def test_costly_columns_are_made_once_and_ranges_dealt_once(spark, data_root, tmp_path):
+    raw = read_envelope(spark, f"{data_root}/sf0.001")
+    made = spark.sparkContext.accumulator(0)
+
+    def measured(text):
+        made.add(1)
+        return len(text or "")
+
+    size = F.udf(measured, "int")
+    rows = raw.select("_id", "_synced_at", "data").distinct()
+    found = with_previous(rows, ["_id", "_synced_at", "data"], ["size"], f"{tmp_path}/sizes", 5, lambda dealt: dealt.select("_id", size("data").alias("size")))
+    assert found.columns == ["_id", "size", "previous"] and found.count() == made.value == rows.count()
+
+    changes = document_changes(raw, f"{tmp_path}/versions")
+    changes.collect()
+    assert "ReusedExchange" in changes._jdf.queryExecution().executedPlan().toString()
+    assert "data" not in spark.read.parquet(f"{tmp_path}/versions").columns
+
+
+def test_versions_of_one_moment_follow_their_rank_and_text(spark, tmp_path):
+    texts = [None, "", '{"age": 1}', '{"age": 2}', "not json"]  # made up, some on purpose no documents
+    rows = [("a", text, flag, _at(1)) for text in texts for flag in (None, False, True)] * 2
+    found = document_changes(spark.createDataFrame(rows, ENVELOPE_SCHEMA), f"{tmp_path}/versions").collect()
+    assert sorted((r.change, r.old_value, r.new_value) for r in found if r.change != "updated") == [("created", None, None), ("deleted", None, None)]
+    assert sorted((r.old_value or "", r.new_value or "") for r in found if r.change == "updated") == [("", "1"), ("1", "2")]

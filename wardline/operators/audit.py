document_audit_trail: parse each version once and deal the ranges once

Symptom: document_audit_trail parsed every document text twice and read and shuffled the stored versions twice.
Evidence: Finding the range bounds ran the whole parse before the shuffle ran it again, and both the row-to-row comparison and the step that finds each range's last row had a scan and an exchange of their own. Over 840,000 changes that took 3,343,200 rows read, 699 MB shuffled and 58 task seconds.
Fix: Texts are parsed after the rows are dealt by range. Stored versions are sorted and numbered, so the raw text needn't be stored or shuffled again, and both steps share one scan and one exchange.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 704 -> 534 s, shuffle 6.94 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.44 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 520 -> 352 MB; at 6 GB of input CPU 3245 -> 2390 s, shuffle 43.09 -> 17.32 GB, spill 0.28 -> 0.00 GB, read 21.13 -> 8.64 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 1174 -> 906 MB; with hot keys, at 1 GB of input CPU 762 -> 594 s, shuffle 6.94 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.44 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 554 -> 352 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ TASK_BYTES = 64 << 20
 CREATED, DELETED, UPDATED = "created", "deleted", "updated"
 
 
-def with_previous(rows: DataFrame, order: Sequence[str], carried: Sequence[str], path: str, ranges: int | None = None) -> DataFrame:
+def with_previous(
+    rows: DataFrame, order: Sequence[str], carried: Sequence[str], path: str, ranges: int | None = None, prepare: Callable[[DataFrame], DataFrame] = lambda dealt: dealt
+) -> DataFrame:
     """Adds ``previous``: the ``carried`` columns of the row before, NULL for the first row of all.
 
     ``order`` must tell all rows apart. Rows are dealt by ranges of the whole
@@ -25,19 +27,24 @@ def with_previous(rows: DataFrame, order: Sequence[str], carried: Sequence[str],
     it is the last one of the range before, which takes one row a range. The
     ranges are stored under ``path``, since both steps need the same ones. With
     their number given, no task of any step sorts more than a few ranges.
+
+    Dealing computes the rows twice, first to find the ranges. ``prepare`` runs
+    once, on the rows dealt: it adds costly columns and drops those that only the
+    order needs, as stored rows are numbered. It must keep each row in its place.
     """
     spark = rows.sparkSession
-    dealt = rows.repartitionByRange(*([ranges] if ranges else []), *order).withColumn("_range", F.spark_partition_id())
+    dealt = prepare(rows.repartitionByRange(*([ranges] if ranges else []), *order).sortWithinPartitions(*order))
+    dealt = dealt.withColumn("_range", F.spark_partition_id()).withColumn("_number", F.monotonically_increasing_id())
     dealt.write.parquet(path)
     dealt = spark.read.schema(dealt.schema).parquet(path)
     if ranges:
         dealt = dealt.repartition(ranges, "_range")  # a reading task may hold many small files
-    value = F.struct(*carried)
-    last = dealt.groupBy("_range").agg(F.max_by(value, F.struct(*order)).alias("_last"))
-    edges = last.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_edge"))
-    before = F.lag(value).over(Window.partitionBy("_range").orderBy(*order))
-    joined = dealt.withColumn("_before", before).join(F.broadcast(edges), "_range")
-    return joined.withColumn("previous", F.coalesce("_before", "_edge")).drop("_range", "_before", "_edge")
+    # Whole rows and an outer join: both steps then need the same columns and rows, and Spark reads and deals them once.
+    last = dealt.groupBy("_range").agg(F.max_by(F.struct(*dealt.columns), "_number").alias("_last"))
+    edges = last.select("_range", F.lag(F.struct(*[F.col(f"_last.{c}") for c in carried])).over(Window.orderBy("_range")).alias("_edge"))
+    before = F.lag(F.struct(*carried)).over(Window.partitionBy("_range").orderBy("_number"))
+    joined = dealt.withColumn("_before", before).join(F.broadcast(edges), "_range", "left")
+    return joined.withColumn("previous", F.coalesce("_before", "_edge")).drop("_range", "_number", "_before", "_edge")
 
 
 def document_changes(raw: DataFrame, path: str) -> DataFrame:
@@ -50,11 +57,15 @@ def document_changes(raw: DataFrame, path: str) -> DataFrame:
     """
     size = raw.agg(F.sum(F.coalesce(F.octet_length("data"), F.lit(0)) + 200)).first()[0] or 0
     ranges = max(raw.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
-    rows = raw.repartition(ranges, *raw.columns).distinct().withColumn("_rank", version_rank(F.col("_deleted"))).withColumn("_text", F.when(~F.col("_deleted"), F.col("data")))
+    rows = raw.repartition(ranges, *raw.columns).distinct().withColumn("_rank", version_rank(F.col("_deleted")))
     names = [n for n in PAYLOAD_KEYS if n != "_id"]
     document = F.struct(*[F.col(f"{PARSED}.{n}").cast("string").alias(n) for n in names])
-    versions = with_payload(rows, "_text").select("_id", "_synced_at", "_rank", "data", F.when(~F.col("_deleted"), document).alias("document"))
-    compared = with_previous(versions, ["_id", "_synced_at", "_rank", "data"], ["_id", "document"], path, ranges)
+
+    def parsed(versions: DataFrame) -> DataFrame:
+        texts = versions.withColumn("_text", F.when(~F.col("_deleted"), F.col("data")))
+        return with_payload(texts, "_text").select("_id", "_synced_at", F.when(~F.col("_deleted"), document).alias("document"))
+
+    compared = with_previous(rows, ["_id", "_synced_at", "_rank", "data"], ["_id", "document"], path, ranges, parsed)
     compared = compared.select("_id", "_synced_at", "document", F.when(F.col("previous._id") == F.col("_id"), F.col("previous.document")).alias("old"))
 
     def change(kind: str, field=None, old=None, new=None):
