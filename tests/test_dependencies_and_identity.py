@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from wardline.operators.dependencies import column_dependencies
+from wardline.operators.dependencies import _counted, column_dependencies
 from wardline.operators.identity import _matches, _profiles, person_groups
 
 
@@ -60,3 +60,17 @@ def test_keys_of_names_are_never_broadcast(spark, tmp_path, capsys):
     _matches(_profiles(spark.read.parquet(f"{tmp_path}/people"), ["id"])).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_rows_are_counted_with_the_first_answers(spark):
+    hashed = spark.createDataFrame([([1, 5],), ([2, 5],), ([3, 6],)], "hashes array<long>")
+    assert _counted(hashed, [(0,), (1,)]) == ({((), 0): 2, ((), 1): 1}, 3)
+    assert _counted(hashed, [(0, 1)]) == ({((0,), 1): 0, ((1,), 0): 1}, 3)
+    assert _counted(hashed.limit(0), [(0,), (1,)]) == ({}, 0)
+
+
+def test_a_table_with_keys_and_repeated_rows(spark):
+    rows = [(k, k % 5 if k % 7 else None, None) for k in range(60)] * 2
+    table = spark.createDataFrame(rows, "id long, town long, note string")
+    for block in (15, 1000):
+        assert {tuple(r) for r in column_dependencies(table, block=block).collect()} == _expected(rows, ["id", "town", "note"], 0.05)

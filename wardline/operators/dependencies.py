@@ -20,9 +20,11 @@ BLOCK, LARGEST = 100_000, 1_000_000
 FIRST = 4
 
 
-def _counted(hashed: DataFrame, sets: list[tuple[int, ...]]) -> dict[tuple[tuple[int, ...], int], int]:
+def _counted(hashed: DataFrame, sets: list[tuple[int, ...]]) -> tuple[dict[tuple[tuple[int, ...], int], int], int]:
     """For each set of columns and each member: the rows to remove before the other members determine it.
 
+    Every set meets all rows, so their number comes with the answers.
+
     Rows are counted per distinct combination of a set first. From these counts
     every member's question is answered, so large groups shrink in the tasks that
     read them.
@@ -32,9 +34,9 @@ def _counted(hashed: DataFrame, sets: list[tuple[int, ...]]) -> dict[tuple[tuple
     combined = rows.groupBy("columns", F.transform("columns", lambda i: F.get("hashes", i)).alias("values")).agg(F.count(F.lit(1)).alias("n"))
     members = combined.select("columns", "values", "n", F.explode(F.sequence(F.lit(0), F.size("columns") - 1)).alias("at"))
     others = F.filter("values", lambda _, i: i != F.col("at"))
-    groups = members.groupBy("columns", "at", F.xxhash64(others).alias("others")).agg((F.sum("n") - F.max("n")).alias("extra"))
-    found = groups.groupBy("columns", "at").agg(F.sum("extra").alias("rows"))
-    return {(tuple(r.columns[: r.at] + r.columns[r.at + 1 :]), r.columns[r.at]): r.rows for r in found.collect()}
+    groups = members.groupBy("columns", "at", F.xxhash64(others).alias("others")).agg((F.sum("n") - F.max("n")).alias("extra"), F.sum("n").alias("n"))
+    found = groups.groupBy("columns", "at").agg(F.sum("extra").alias("rows"), F.sum("n").alias("total")).collect()
+    return {(tuple(r.columns[: r.at] + r.columns[r.at + 1 :]), r.columns[r.at]): r.rows for r in found}, max((r.total for r in found), default=0)
 
 
 def _coded(rows: pa.Table) -> pa.Table:
@@ -103,7 +105,7 @@ def column_dependencies(table: DataFrame, tolerance: float = TOLERANCE, block: i
     path, blocks = layout.path("rows", "hashed"), layout.path("rows", "blocks")
     table.distinct().select(F.array(*[F.xxhash64(F.col(f"`{c}`")) for c in names]).alias("hashes")).write.parquet(path)
     hashed = table.sparkSession.read.parquet(path)
-    total = hashed.count()
+    constant, total = _counted(hashed, [(a,) for a in columns])
     holds: dict[int, dict[frozenset[int], int]] = {a: {} for a in columns}
     fails: dict[int, list[frozenset[int]]] = {a: [] for a in columns}
 
@@ -133,7 +135,6 @@ def column_dependencies(table: DataFrame, tolerance: float = TOLERANCE, block: i
         return rows
 
     if total:
-        constant = _counted(hashed, [(a,) for a in columns])
         settle(constant)
         most = {a: total - rows for (_, a), rows in constant.items()}
         dealing = [c for c in columns if most[c] <= largest]
@@ -149,7 +150,7 @@ def column_dependencies(table: DataFrame, tolerance: float = TOLERANCE, block: i
         for size in range(1, len(names)):
             asked = unsettled(combinations([c for c in columns if c not in dealing], size))
             if asked:
-                answers = _counted(hashed, sorted({tuple(sorted((*x, a))) for x, dependents in asked.items() for a in dependents}))
+                answers, _ = _counted(hashed, sorted({tuple(sorted((*x, a))) for x, dependents in asked.items() for a in dependents}))
                 settle({(x, a): answers[x, a] for x, dependents in asked.items() for a in dependents})
     out = [
         (",".join(names[i] for i in sorted(x)), names[a], rows, rows / total)
