@@ -192,6 +192,17 @@ def test_reject_reasons(spark):
     }
 
 
+def test_quarantine_parses_each_text_once(spark, sf001):
+    from wardline.operators.refine import classify_live
+    from wardline.sources import read_envelope
+
+    raw = read_envelope(spark, sf001)
+    parses = lambda df: df._jdf.queryExecution().executedPlan().toString().count("from_json")
+    assert parses(reject_corrupt(raw)) == parses(classify_live(raw)) > 0
+    reasons = classify_live(raw).select("_id", "data", "_synced_at", "reason").collect()
+    assert sorted(map(str, reject_corrupt(raw).collect())) == sorted(str(r) for r in reasons if r.reason is not None)
+
+
 def test_rejects_plus_accepted_equal_live(spark, sf001):
     from wardline.operators.refine import accepted_of, classify_live
     from wardline.sources import read_envelope

patient_erasure: parse each text once when bad rows are quarantined

Symptom: Filling the quarantine took twice as long as filling silver from the same rows, in patient_erasure and in reject_corrupt.
Evidence: The filter on the reject reason was moved below the JSON parse, so the plan of reject_corrupt held 80 from_json calls instead of 4. Over 840,000 envelope rows the quarantine took 36 of the 97 task seconds of patient_erasure.
Fix: reject_corrupt makes one row for each reason there is, which Spark does not move below the parse, so each text is parsed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1089 -> 748 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.60 -> 6.59 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 3867 -> 2670 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 39.60 -> 39.50 GB, longest task 41 -> 23 s, peak JVM execution memory of a task 145 -> 145 MB; with hot keys, at 1 GB of input CPU 946 -> 687 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.60 -> 6.59 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -97,7 +97,9 @@ def accepted_of(classified: DataFrame, standardize: bool = True) -> DataFrame:
 
 def reject_corrupt(raw: DataFrame) -> DataFrame:
     """Live rows whose payload is missing, corrupt or lacks a patient id, with the reason."""
-    return rejects_of(classify_live(raw))
+    # A row for each reason there is: a filter on the reason alone would move below the parse and repeat it.
+    reasons = F.explode(F.array_compact(F.array("reason")))
+    return rejects_of(classify_live(raw).withColumn("reason", reasons))
 
 
 def reject_summary(raw: DataFrame) -> DataFrame:
