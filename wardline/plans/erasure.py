patient_erasure: work out the requests and the erased ids once

Symptom: patient_erasure ran the query for the requested patients twice and made the list of erased documents distinct again in every step that used it.
Evidence: Both stayed lazy. Over 840,000 envelope rows the 330,000 rows behind the requests were read twice, and the plan had 27 exchanges.
Fix: Requests and document ids are stored once, beside the pairs that already were. Patients named in texts are joined with the requests before they are made distinct, so only requested ones are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1089 -> 748 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.60 -> 6.59 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 3867 -> 2670 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 39.60 -> 39.50 GB, longest task 41 -> 23 s, peak JVM execution memory of a task 145 -> 145 MB; with hot keys, at 1 GB of input CPU 946 -> 687 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.60 -> 6.59 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -23,9 +23,10 @@ NAMED = r'"patient_id"\s*:\s*"?([0-9]+)[^0-9]'
 
 def naming_documents(bronze: DataFrame, patients: DataFrame) -> DataFrame:
     """Pairs of a requested ``patient_id`` and the ``_id`` of a document that names it."""
-    named = bronze.select("_id", F.explode(F.array_distinct(F.regexp_extract_all("data", F.lit(NAMED), F.lit(1)))).alias("number")).distinct()
+    named = bronze.select("_id", F.explode(F.array_distinct(F.regexp_extract_all("data", F.lit(NAMED), F.lit(1)))).alias("number"))
     wanted = patients.select(F.col("patient_id").cast("long").alias("patient_id"), F.col("patient_id").cast("string").alias("number")).distinct()
-    return named.join(wanted, "number").select("patient_id", "_id")
+    # Joined first: only what was asked for is left to be made distinct.
+    return named.join(wanted, "number").distinct().select("patient_id", "_id")
 
 
 def erase_patients(refresh: Refresh, patients: DataFrame) -> DataFrame:
@@ -39,14 +40,15 @@ def erase_patients(refresh: Refresh, patients: DataFrame) -> DataFrame:
     number = dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
 
     def aside(df: DataFrame, name: str) -> DataFrame:
-        """Stored under a name of its own: a table can't be replaced while it is being read."""
+        """Stored under a name of its own: a table can't be replaced while it is being read, and what several steps need is made once."""
         path = layout.path("erasures", f"{number}/{name}")
         df.write.format(layout.fmt).save(path)
         return spark.read.format(layout.fmt).schema(df.schema).load(path)
 
     bronze = refresh.bronze_table()
+    patients = aside(patients.select("patient_id").distinct(), "patients")
     pairs = aside(naming_documents(bronze, patients), "pairs")
-    ids = pairs.select("_id").distinct()
+    ids = aside(pairs.select("_id").distinct(), "documents")
     quarantine = refresh.table(SILVER_SCHEMA_NAME, REJECT_TABLE) if layout.exists(spark, SILVER_SCHEMA_NAME, REJECT_TABLE) else None
 
     removed = bronze.join(ids, "_id", "left_semi").groupBy("_id").agg(
